@@ -1,0 +1,153 @@
+"""L1-penalised logistic regression: fit, tuning by ROC AUC, and model reports.
+
+The fit minimises ``mean(log-loss) + reg_param * sum_j s_j |b_j|`` with s_j the
+sample deviation of feature j: Spark's LogisticRegression with pure L1
+(``elasticNetParam=1``) and internal standardisation. The intercept is not
+penalised and a constant feature gets coefficient 0. Gradients are summed on
+the executors (tree aggregation); only coefficients travel to the driver.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.tuning import CrossValidator, CrossValidatorModel, ParamGridBuilder
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+# The classifier's fixed settings; only reg_param is tuned.
+LOGISTIC_SETTINGS = {
+    "elasticNetParam": 1.0,
+    "tol": 1e-5,
+    "maxIter": 300,
+    "fitIntercept": True,
+    "standardization": True,
+    "threshold": 0.5,
+}
+
+
+def logistic(reg_param: float = 1e-5, features: str = "features", label: str = "label", **params) -> LogisticRegression:
+    """The binary L1 logistic-regression estimator with the fixed settings."""
+    settings = {**LOGISTIC_SETTINGS, **params}
+    return LogisticRegression(
+        featuresCol=features, labelCol=label, family="binomial", regParam=reg_param, **settings
+    )
+
+
+def auc_evaluator(label: str = "label", raw: str = "rawPrediction") -> BinaryClassificationEvaluator:
+    """Exact (unbinned) ROC AUC of the margin, the tuning metric."""
+    return BinaryClassificationEvaluator(rawPredictionCol=raw, labelCol=label, metricName="areaUnderROC", numBins=0)
+
+
+def fit_logistic(df: DataFrame, reg_param: float = 1e-5, **params) -> LogisticRegressionModel:
+    """Fit on ``(features vector, label)`` rows at one penalty."""
+    return logistic(reg_param, **params).fit(df)
+
+
+def cross_validator(
+    reg_params: Sequence[float], fold_col: str = "fold", folds: int = 3, seed: int = 1, parallelism: int = 2, **params
+) -> CrossValidator:
+    """Grid search over ``reg_params`` by mean fold ROC AUC, folds given by ``fold_col``.
+
+    The best grid point (the first one on a tie) is refitted on all rows.
+    """
+    lr = logistic(**params)
+    grid = ParamGridBuilder().addGrid(lr.regParam, [float(r) for r in reg_params]).build()
+    return CrossValidator(
+        estimator=lr,
+        estimatorParamMaps=grid,
+        evaluator=auc_evaluator(),
+        numFolds=folds,
+        seed=seed,
+        foldCol=fold_col,
+        parallelism=parallelism,
+    )
+
+
+def tuned_pipeline(stages: Sequence, tuner) -> Pipeline:
+    """A pipeline of preparation stages followed by a tuner, saved and loaded as one model."""
+    return Pipeline(stages=[*stages, tuner])
+
+
+def tuner_of(model) -> CrossValidatorModel:
+    """The tuning stage of a fitted pipeline (or the tuner itself)."""
+    if isinstance(model, PipelineModel):
+        return model.stages[-1]
+    return model
+
+
+def best_model(model) -> LogisticRegressionModel:
+    """The refitted winner inside a tuned model."""
+    t = tuner_of(model)
+    return t.bestModel if hasattr(t, "bestModel") else t
+
+
+def tuning_metrics(spark: SparkSession, model) -> DataFrame:
+    """Per grid point: ``(grid_index, reg_param, mean_auc, is_best)``; the first best wins a tie."""
+    t = tuner_of(model)
+    metrics = list(t.avgMetrics) if hasattr(t, "avgMetrics") else list(t.validationMetrics)
+    maps = t.getEstimatorParamMaps()
+    regs = [float(next(v for p, v in m.items() if p.name == "regParam")) for m in maps]
+    best = max(range(len(metrics)), key=lambda i: (metrics[i], -i))
+    rows = [(i, regs[i], float(metrics[i]), i == best) for i in range(len(metrics))]
+    return spark.createDataFrame(rows, "grid_index int, reg_param double, mean_auc double, is_best boolean")
+
+
+def best_params(spark: SparkSession, model) -> DataFrame:
+    """One typed row with the parameters of the winning fit."""
+    m = best_model(model)
+    row = (
+        float(m.getRegParam()),
+        float(m.getElasticNetParam()),
+        float(m.getTol()),
+        int(m.getMaxIter()),
+        bool(m.getFitIntercept()),
+        bool(m.getStandardization()),
+        float(m.getThreshold()),
+    )
+    return spark.createDataFrame(
+        [row],
+        "reg_param double, elastic_net_param double, tol double, max_iter int, "
+        "fit_intercept boolean, standardization boolean, threshold double",
+    )
+
+
+def coefficients(spark: SparkSession, model, feature_names: Sequence[str]) -> DataFrame:
+    """``(term, coefficient)``: one row per feature and one for the intercept."""
+    m = best_model(model)
+    values = m.coefficients.toArray().tolist()
+    rows = [(n, float(v)) for n, v in zip(feature_names, values)] + [("intercept", float(m.intercept))]
+    return spark.createDataFrame(rows, "term string, coefficient double")
+
+
+def holdout_search(
+    train: DataFrame,
+    reg_params: Sequence[float],
+    is_fit_row,
+    score_auc,
+    **params,
+):
+    """Choose the penalty by ROC AUC on one held-out part, then refit on all rows.
+
+    ``is_fit_row`` is a boolean Column marking the fitting part; ``score_auc``
+    maps a scored validation DataFrame to its AUC. Returns ``(model, metrics)``
+    with metrics ``[(grid_index, reg_param, auc)]``.
+    """
+    fit_part = train.where(is_fit_row)
+    val_part = train.where(~is_fit_row)
+    metrics = []
+    for i, r in enumerate(reg_params):
+        scored = fit_logistic(fit_part, r, **params).transform(val_part)
+        metrics.append((i, float(r), score_auc(scored)))
+    best = max(metrics, key=lambda m: (m[2] if m[2] is not None else float("-inf"), -m[0]))
+    return fit_logistic(train, best[1], **params), metrics
+
+
+def margin(df: DataFrame, raw: str = "rawPrediction", out: str = "margin") -> DataFrame:
+    """The fitted margin (log-odds of label 1) as a double column."""
+    from pyspark.ml.functions import vector_to_array
+
+    return df.withColumn(out, vector_to_array(F.col(raw))[1])

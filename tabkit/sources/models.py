@@ -1,0 +1,15 @@
+"""Saving and loading fitted models."""
+
+from __future__ import annotations
+
+from pyspark.ml import PipelineModel
+
+
+def save_model(model, path: str) -> None:
+    """Save a fitted model (with its tuning grid, folds and metrics), replacing earlier output."""
+    model.write().overwrite().save(path)
+
+
+def load_model(path: str) -> PipelineModel:
+    """Load a model saved by ``save_model``."""
+    return PipelineModel.load(path)
