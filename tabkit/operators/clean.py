@@ -83,3 +83,16 @@ def add_error_bounds(df: DataFrame, value: str, err_low: str, err_high: str) ->
             f"{value}_max": col(value) + col(err_high),
         }
     )
+
+
+def constant_column_rows(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
+    """``(column_name)`` for each constant column, as a DataFrame computed by one aggregation."""
+    names = list(df.columns if cols is None else cols)
+    n_rows = F.count(F.lit(1))
+    agg = df.agg(*[_is_constant(col(c), n_rows).alias(f"c{i}") for i, c in enumerate(names)])
+    pairs = agg.select(
+        F.inline(
+            F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"c{i}").alias("constant")) for i, c in enumerate(names)])
+        )
+    )
+    return pairs.where(F.col("constant")).select("column_name")

@@ -139,7 +139,8 @@ def running_counts(df: DataFrame, score: str, label: str, groups: Sequence[str]
     """Per group and distinct score, in descending score order:
 
     ``score, p, n`` (rows at this score), ``tp, fp`` (rows at or above it),
-    ``point`` (1-based rank of the score) and the group totals ``P, N, D``.
+    ``point`` (1-based rank of the score) and the group totals ``pos_total``,
+    ``neg_total`` and ``n_scores``.
     """
     shared_root(df.sparkSession)
     counts = _score_counts(df, score, label, groups).checkpoint(eager=True)
@@ -157,11 +158,18 @@ def running_counts(df: DataFrame, score: str, label: str, groups: Sequence[str]
         F.coalesce(F.sum("bp").over(before), F.lit(0)).alias("op"),
         F.coalesce(F.sum("bn").over(before), F.lit(0)).alias("on"),
         F.coalesce(F.sum("bk").over(before), F.lit(0)).alias("ok"),
-        F.sum("bp").over(whole).alias("P"),
-        F.sum("bn").over(whole).alias("N"),
-        F.sum("bk").over(whole).alias("D"),
+        F.sum("bp").over(whole).alias("pos_total"),
+        F.sum("bn").over(whole).alias("neg_total"),
+        F.sum("bk").over(whole).alias("n_scores"),
     )
-    joined = bucketed.join(offsets, [*groups, "bucket"])
+    # Null-safe on the group keys: a NULL group is a group of its own.
+    keyed = offsets.select(
+        *[col(x).alias(f"_g{i}") for i, x in enumerate(groups)],
+        F.col("bucket").alias("_bucket"),
+        "op", "on", "ok", "pos_total", "neg_total", "n_scores",
+    )
+    cond = [F.col("bucket") == F.col("_bucket")] + [col(x).eqNullSafe(F.col(f"_g{i}")) for i, x in enumerate(groups)]
+    joined = bucketed.join(keyed, cond, "inner")
     inside = (
         Window.partitionBy(*g, "bucket")
         .orderBy(F.desc("score"))
@@ -175,9 +183,9 @@ def running_counts(df: DataFrame, score: str, label: str, groups: Sequence[str]
         (F.col("op") + F.sum("p").over(inside)).alias("tp"),
         (F.col("on") + F.sum("n").over(inside)).alias("fp"),
         (F.col("ok") + F.row_number().over(inside)).cast("bigint").alias("point"),
-        "P",
-        "N",
-        "D",
+        "pos_total",
+        "neg_total",
+        "n_scores",
     )
 
 
@@ -185,7 +193,7 @@ def _auc_from_running(running: DataFrame, groups: Sequence[str]) -> DataFrame:
     g = [col(x) for x in groups]
     pairs = F.col("n").cast("double") * (F.col("tp") - F.col("p") / 2.0)
     agg = running.groupBy(*g).agg(
-        F.sum(pairs).alias("num"), F.first("P").alias("n_pos"), F.first("N").alias("n_neg")
+        F.sum(pairs).alias("num"), F.first("pos_total").alias("n_pos"), F.first("neg_total").alias("n_neg")
     )
     auc = F.when(
         (F.col("n_pos") > 0) & (F.col("n_neg") > 0),
@@ -220,8 +228,8 @@ def roc_curve(df: DataFrame, score: str, label: str = "label") -> DataFrame:
     inner = run.select(
         F.col("point"),
         F.col("score").alias("threshold"),
-        _safe_ratio(F.col("fp"), F.col("N")).alias("fpr"),
-        _safe_ratio(F.col("tp"), F.col("P")).alias("tpr"),
+        _safe_ratio(F.col("fp"), F.col("neg_total")).alias("fpr"),
+        _safe_ratio(F.col("tp"), F.col("pos_total")).alias("tpr"),
     )
     spark = df.sparkSession
     n_points = run.agg(F.count(F.lit(1)).alias("d"))
@@ -284,9 +292,40 @@ def binned_roc_auc(df: DataFrame, score: str, label: str = "label", n_bins: int
     run = per_bin.select("p", "n", F.sum("p").over(order).alias("tp"))
     agg = run.agg(
         F.sum(F.col("n").cast("double") * (F.col("tp") - F.col("p") / 2.0)).alias("num"),
-        F.sum("p").alias("P"),
-        F.sum("n").alias("N"),
+        F.sum("p").alias("pos_total"),
+        F.sum("n").alias("neg_total"),
+    )
+    pos, neg = F.col("pos_total").cast("double"), F.col("neg_total").cast("double")
+    return agg.select(F.when((pos > 0) & (neg > 0), F.col("num") / (pos * neg)).alias("auc"))
+
+
+def binary_report(df: DataFrame, score: str, label: str = "label", cut: float = 0.5) -> DataFrame:
+    """One row: tn, fp, fn, tp at ``score > cut``, the exact ROC area and the hard-label area.
+
+    Everything comes from the per-score counts of one pass, so the scored
+    rows are read once however many figures are reported.
+    """
+    counts = _score_counts(df, score, label, [])
+    above = F.col("score") > F.lit(float(cut))
+    order = Window.orderBy(F.desc("score")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # One row per distinct score: small next to the rows, but ordered globally, so
+    # very many distinct scores should go through ``roc_auc`` instead.
+    run = counts.select("score", "p", "n", F.sum("p").over(order).alias("tp_run"))
+    agg = run.agg(
+        F.sum(F.when(above, F.col("p")).otherwise(0)).alias("tp"),
+        F.sum(F.when(~above, F.col("p")).otherwise(0)).alias("fn"),
+        F.sum(F.when(~above, F.col("n")).otherwise(0)).alias("tn"),
+        F.sum(F.when(above, F.col("n")).otherwise(0)).alias("fp"),
+        F.sum(F.col("n").cast("double") * (F.col("tp_run") - F.col("p") / 2.0)).alias("num"),
     )
+    tn, fp, fn, tp = [F.coalesce(F.col(c), F.lit(0)).cast("bigint") for c in ("tn", "fp", "fn", "tp")]
+    n_pos, n_neg = tp + fn, tn + fp
+    auc = F.when((n_pos > 0) & (n_neg > 0), F.col("num") / (n_pos.cast("double") * n_neg.cast("double")))
     return agg.select(
-        F.when((F.col("P") > 0) & (F.col("N") > 0), F.col("num") / (F.col("P") * F.col("N"))).alias("auc")
+        tn.alias("tn"),
+        fp.alias("fp"),
+        fn.alias("fn"),
+        tp.alias("tp"),
+        auc.alias("auc"),
+        hard_label_auc_expr(tn, fp, fn, tp).alias("hard_label_auc"),
     )

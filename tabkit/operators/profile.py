@@ -74,28 +74,35 @@ def distinct_counts(df: DataFrame, cols: Sequence[str] | None = None) -> DataFra
 def approx_distinct_counts(df: DataFrame, cols: Sequence[str] | None = None, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct non-NULL values per column (HyperLogLog++), cheap on wide tables.
 
-    Counts of 0 and 1 are exact: they are read from ``count``, ``min`` and ``max``
-    of the same pass, and an estimate below 2 for a varying column becomes 2.
+    Every non-NULL cell becomes a ``(column, 64-bit hash of its value)`` pair
+    and one grouped aggregation keeps a sketch per column, so each task ships
+    one small sketch per column whatever the data size. Counts of 0 and 1 are
+    exact: they come from the count and the least and greatest hash.
     """
     names = list(df.columns if cols is None else cols)
-    exprs = []
-    for i, c in enumerate(names):
-        x = col(c)
-        est = F.approx_count_distinct(x, rsd)
-        exprs.append(
-            F.when(F.count(x) == 0, F.lit(0))
-            .when(F.min(x) == F.max(x), F.lit(1))
-            .otherwise(F.greatest(est, F.lit(2)))
-            .alias(f"c{i}")
+    cells = df.select(
+        F.inline(
+            F.array(
+                *[
+                    F.struct(F.lit(i).alias("c"), F.when(col(c).isNotNull(), F.xxhash64(col(c))).alias("h"))
+                    for i, c in enumerate(names)
+                ]
+            )
         )
-    agg = df.agg(*exprs)
-    return _rows_from_columns(
-        agg,
-        [
-            F.struct(F.lit(c).alias("column_name"), F.col(f"c{i}").cast("bigint").alias("n_distinct"))
-            for i, c in enumerate(names)
-        ],
     )
+    per_column = cells.groupBy("c").agg(
+        F.count("h").alias("n"),
+        F.min("h").alias("lo"),
+        F.max("h").alias("hi"),
+        F.approx_count_distinct("h", rsd).alias("est"),
+    )
+    estimate = (
+        F.when(F.col("n") == 0, F.lit(0))
+        .when(F.col("lo") == F.col("hi"), F.lit(1))
+        .otherwise(F.greatest(F.col("est"), F.lit(2)))
+    )
+    name_of = F.element_at(F.array(*[F.lit(c) for c in names]), F.col("c") + 1)
+    return per_column.select(name_of.alias("column_name"), estimate.cast("bigint").alias("n_distinct"))
 
 
 def _valid(df: DataFrame, name: str) -> Column:

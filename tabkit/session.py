@@ -40,3 +40,8 @@ def run_dir(spark: SparkSession, job: str) -> str:
 def table(spark: SparkSession, table_dir: str, name: str):
     """Read the Parquet table ``name`` stored in ``table_dir``."""
     return spark.read.parquet(f"{table_dir}/{name}.parquet")
+
+
+def quarantine_dir(spark: SparkSession, job: str) -> str:
+    """A new folder under the shared root for the rows a run of ``job`` sets aside."""
+    return run_dir(spark, f"{job}-quarantine")

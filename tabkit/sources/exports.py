@@ -34,7 +34,7 @@ def _convert(text: Column, dtype: str) -> Column:
     if dtype == "string":
         return text
     if dtype == "date":
-        return F.try_to_date(text, F.lit("yyyy-MM-dd"))
+        return F.try_to_date(text, "yyyy-MM-dd")
     return text.try_cast(dtype)
 
 
@@ -47,11 +47,10 @@ def classify_lines(
 ) -> DataFrame:
     """Add ``kind`` (skipped, row or malformed) and the typed fields to each line.
 
-    Output: ``path, line_no, line, kind`` and one column per declared field
-    (NULL unless the line is a row).
+    Output: ``path, line_no, line, kind`` and one column per declared field,
+    meaningful only where ``kind`` is ``row``.
     """
-    names = [n for n, _ in columns]
-    header = ",".join(names)
+    header = ",".join(n for n, _ in columns)
     text = strip_line_end(col(line))
     text = F.when(col(line_no) == 1, F.regexp_replace(text, "^﻿", "")).otherwise(text)
     skipped = text.startswith("#") | (text == "") | (text == header)
@@ -95,14 +94,7 @@ def classify_lines(
         .when(~F.col("_shape") | any_bad, F.lit("malformed"))
         .otherwise(F.lit("row"))
     )
-    typed = staged.select("path", "line_no", "line", kind.alias("kind"), *fields)
-    return typed.select(
-        "path",
-        "line_no",
-        "line",
-        "kind",
-        *[F.when(F.col("kind") == "row", F.col(n)).alias(n) for n in names],
-    )
+    return staged.select("path", "line_no", "line", kind.alias("kind"), *fields)
 
 
 def export_rows(classified: DataFrame, columns: Sequence[tuple[str, str]]) -> DataFrame:
