@@ -142,9 +142,14 @@ def running_counts(df: DataFrame, score: str, label: str, groups: Sequence[str]
     ``point`` (1-based rank of the score) and the group totals ``pos_total``,
     ``neg_total`` and ``n_scores``.
     """
-    shared_root(df.sparkSession)
-    counts = _score_counts(df, score, label, groups).checkpoint(eager=True)
-    bucketed = _with_buckets(counts, counts.count())
+    counts = _score_counts(df, score, label, groups)
+    n_distinct = counts.count()
+    if n_distinct > SCORES_PER_BUCKET:
+        # Several buckets: the counts feed a quantile pass and the final plan, so
+        # they are written once to the shared checkpoint folder.
+        shared_root(df.sparkSession)
+        counts = counts.checkpoint(eager=True)
+    bucketed = _with_buckets(counts, n_distinct)
 
     g = [col(x) for x in groups]
     totals = bucketed.groupBy(*g, "bucket").agg(

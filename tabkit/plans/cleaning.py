@@ -36,7 +36,7 @@ from tabkit.plans.catalogue import (
     catalogue,
 )
 from tabkit.session import run_dir
-from tabkit.sources import exports, files
+from tabkit.sources import files
 
 
 def clean_table(
@@ -143,15 +143,15 @@ CLEAN_CATALOGUE_SQL = clean_rows_sql("koi_cumulative", CLEAN_CATALOGUE_SURVIVORS
 def run_clean_exports(lines: DataFrame, out: str) -> DataFrame:
     """The whole job from raw export lines: ingest with the schema, quarantine, clean, one CSV file.
 
-    Malformed lines go to ``out/quarantine`` with their path, line number and
-    text; the well-formed rows, without path and line number, are cleaned
-    like the catalogue and written to ``out/clean``.
+    Every line is classified once and stored under ``out/lines`` by kind:
+    the quarantine of malformed lines and the well-formed rows. The stored
+    rows, without path and line number, are cleaned like the catalogue and
+    written to ``out/clean``. Each step replaces its own earlier output, so a rerun
+    after a stop gives the same result.
     """
-    from tabkit.plans.exports import EXPORT_COLUMNS
+    from tabkit.plans.exports import ingest_exports
 
-    classified = exports.classify_lines(lines, EXPORT_COLUMNS)
-    exports.malformed_lines(classified).write.mode("overwrite").parquet(f"{out}/quarantine")
-    rows = exports.export_rows(classified, EXPORT_COLUMNS).drop("path", "line_no")
+    rows = ingest_exports(lines, f"{out}/lines").drop("path", "line_no")
     return write_clean_csv(clean_catalogue(rows), f"{out}/clean")
 
 
@@ -194,3 +194,30 @@ def clean_revised_catalogue_job(spark: SparkSession, table_dir: str) -> DataFram
 def learnable_label(class_col: str = CLASS):
     """1.0 for CONFIRMED, 0.0 for FALSE POSITIVE."""
     return F.when(col(class_col) == "CONFIRMED", F.lit(1.0)).when(col(class_col) == "FALSE POSITIVE", F.lit(0.0))
+
+CLEAN_CATALOGUE_JOB_SQL = CLEAN_CATALOGUE_SQL
+
+
+def _clean_exports_sql() -> str:
+    from tabkit.plans.exports import CSV_EXPORT_INGEST_SQL
+
+    return clean_rows_sql(f"({CSV_EXPORT_INGEST_SQL})", CLEAN_EXPORTS_SURVIVORS)
+
+
+CLEAN_EXPORTS_JOB_SQL = _clean_exports_sql()
+
+# With current classes only koi_eccen is constant over the learnable rows, so koi_ldm_coeff4 stays.
+CLEAN_REVISED_CATALOGUE_SURVIVORS = (
+    *CLEAN_CATALOGUE_SURVIVORS[: CLEAN_CATALOGUE_SURVIVORS.index("koi_ldm_coeff3")],
+    "koi_ldm_coeff4",
+    "koi_ldm_coeff3",
+)
+
+
+def _clean_revised_sql() -> str:
+    from tabkit.plans.revisions import APPLY_LATEST_REVISIONS_SQL
+
+    return clean_rows_sql(f"({APPLY_LATEST_REVISIONS_SQL})", CLEAN_REVISED_CATALOGUE_SURVIVORS)
+
+
+CLEAN_REVISED_CATALOGUE_JOB_SQL = _clean_revised_sql()

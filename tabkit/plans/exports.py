@@ -9,9 +9,10 @@ projection with no shuffle, whatever the size of a file.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tabkit.plans.catalogue import catalogue
-from tabkit.session import quarantine_dir, run_dir
+from tabkit.session import run_dir
 from tabkit.session import table as read_table
 from tabkit.sources import exports, files
 
@@ -31,20 +32,34 @@ def export_lines(spark: SparkSession, table_dir: str) -> DataFrame:
     return read_table(spark, table_dir, EXPORT_LINES)
 
 
-def ingest_exports(lines: DataFrame, quarantine: str) -> DataFrame:
-    """Well-formed export rows with their path and line number; malformed lines go to ``quarantine``.
+def ingest_exports(lines: DataFrame, out: str) -> DataFrame:
+    """Classify every export line once and store it; return the well-formed rows.
 
-    Types are declared, never inferred. The quarantine (path, line_no, line)
-    is written as Parquet, replacing earlier output.
+    All lines are written in one pass to ``out`` partitioned by ``kind``
+    (replacing earlier output): ``kind=row`` holds the typed rows and
+    ``kind=malformed`` is the quarantine of malformed lines with their path,
+    line number and text. Types are declared, never inferred. Returns the
+    rows ``(path, line_no, <declared fields>)`` read back from storage.
     """
     classified = exports.classify_lines(lines, EXPORT_COLUMNS)
-    exports.malformed_lines(classified).write.mode("overwrite").parquet(quarantine)
-    return exports.export_rows(classified, EXPORT_COLUMNS)
+    classified.write.mode("overwrite").partitionBy("kind").parquet(out)
+    return stored_rows(lines.sparkSession, out)
+
+
+def stored_rows(spark: SparkSession, out: str) -> DataFrame:
+    """Well-formed rows of a folder written by ``ingest_exports``."""
+    stored = spark.read.parquet(out).where(F.col("kind") == "row")
+    return stored.select("path", "line_no", *[n for n, _ in EXPORT_COLUMNS])
+
+
+def quarantined_lines(spark: SparkSession, out: str) -> DataFrame:
+    """Malformed lines ``(path, line_no, line)`` of a folder written by ``ingest_exports``."""
+    return spark.read.parquet(out).where(F.col("kind") == "malformed").select("path", "line_no", "line")
 
 
 def csv_export_ingest(spark: SparkSession, table_dir: str) -> DataFrame:
     """Ingest the stored export lines with the catalogue schema, quarantining malformed lines."""
-    return ingest_exports(export_lines(spark, table_dir), quarantine_dir(spark, "csv_export_ingest"))
+    return ingest_exports(export_lines(spark, table_dir), run_dir(spark, "csv_export_ingest"))
 
 
 def export_ingest_report(spark: SparkSession, table_dir: str) -> DataFrame:

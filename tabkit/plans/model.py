@@ -9,9 +9,11 @@ binary L1 logistic regression with the fixed settings of
 ``tabkit.operators.train``; the penalty is tuned by mean fold ROC AUC of the
 margin, and the winner is refitted on all training rows.
 
-The tuned model is a ``PipelineModel`` of the label indexer, the feature
-assembler (feature order saved with it) and the fitted ``CrossValidatorModel``
-(grid, folds and metrics saved with it), so it scores cleaned rows directly.
+The fits solve the penalised objective to its optimum by distributed
+proximal Newton steps (``tabkit.operators.l1_logistic``). The tuned model
+keeps the label mapping, the feature order, the grid with every fold's AUC,
+and the refitted winner; it is saved as small Parquet tables and scores rows
+with native column expressions.
 """
 
 from __future__ import annotations
@@ -19,19 +21,17 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark import StorageLevel
-from pyspark.ml import PipelineModel
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabkit.functions import col, hash_bucket
-from tabkit.operators import evaluate, features, train
-from tabkit.plans.catalogue import CLASS, KEY, NOT_FEATURES, RATIO, RATIO_ERR_HIGH, RATIO_ERR_LOW, catalogue
+from tabkit.operators import evaluate, features
+from tabkit.operators.l1_logistic import L1LogisticModel, fit_l1_logistic as fit_l1
+from tabkit.plans.catalogue import CLASS, KEY, RATIO, RATIO_ERR_HIGH, RATIO_ERR_LOW, catalogue
 from tabkit.plans.cleaning import clean_catalogue
 from tabkit.session import run_dir
-from tabkit.sources import models
 
 # The penalties compared by the tuning: no effective fit, and the light penalty 1e-5.
 REG_GRID = (1.0, 1e-5)
@@ -42,16 +42,25 @@ TEST_SHARE = 0.1
 HOLDOUT_TRAIN_RATIO = 0.7
 # Thirteen log-spaced penalties from 1e-6 to 1: 10 ** (-6 + 0.5 i).
 SWEEP_GRID = tuple(10 ** (-6 + 0.5 * i) for i in range(13))
+# The classifier's fixed settings: pure L1, solver tolerance and step cap, intercept,
+# standardised penalty, and the probability above which a row is class 1.
+SETTINGS = {
+    "elastic_net_param": 1.0,
+    "tol": 1e-5,
+    "max_iter": 300,
+    "fit_intercept": True,
+    "standardization": True,
+    "threshold": 0.5,
+}
 
 
 @dataclass
 class Prepared:
-    """Cleaned rows with labels, feature vectors, split and fold."""
+    """Cleaned rows as ``(rowid, features array<double>, label, split, fold)``, persisted."""
 
     rows: DataFrame
     labels: list[str]
     feature_names: list[str]
-    stages: list
 
     @property
     def train(self) -> DataFrame:
@@ -61,29 +70,24 @@ class Prepared:
     def test(self) -> DataFrame:
         return self.rows.where(F.col("split") == "test")
 
-
-def featurizer(labels: Sequence[str], feature_names: Sequence[str]) -> list:
-    """Label indexer (unknown classes get the next index) and feature assembler."""
-    indexer = features.label_indexer(labels, CLASS, "label")
-    indexer.setHandleInvalid("keep")
-    assembler = VectorAssembler(inputCols=list(feature_names), outputCol="features", handleInvalid="error")
-    return [indexer, assembler]
+    def release(self) -> None:
+        self.rows.unpersist()
 
 
 def prepare(cleaned: DataFrame) -> Prepared:
-    """Labels, features, split and fold of cleaned rows; the row table is persisted.
+    """Labels, features, split and fold of cleaned rows; the narrow row table is persisted.
 
-    Every tuning fit scans the training rows many times, so the narrow table
-    ``(rowid, features, label, split, fold)`` is kept (memory, spilling to
-    disk) instead of re-running the cleaning for each pass.
+    Every fit scans the training rows once per Newton step, so the table is
+    kept (memory, spilling to disk) instead of re-running the cleaning.
     """
     labels = features.label_order(cleaned, CLASS)
     names = features.feature_columns(cleaned, [KEY, CLASS])
-    stages = featurizer(labels, names)
-    vectors = PipelineModel(stages=stages).transform(cleaned)
-    split = features.with_split(vectors, KEY, TEST_SHARE, SEED)
-    rows = features.with_fold(split, KEY, FOLDS, SEED).select(col(KEY), "features", "label", "split", "fold")
-    return Prepared(rows.persist(StorageLevel.MEMORY_AND_DISK), labels, names, stages)
+    framed = cleaned.select(
+        col(KEY), features.feature_array(names).alias("features"), features.label_column(CLASS, labels).alias("label")
+    )
+    split = features.with_split(framed, KEY, TEST_SHARE, SEED)
+    rows = features.with_fold(split, KEY, FOLDS, SEED)
+    return Prepared(rows.persist(StorageLevel.MEMORY_AND_DISK), labels, names)
 
 
 def prepared(spark: SparkSession, table_dir: str) -> Prepared:
@@ -91,11 +95,118 @@ def prepared(spark: SparkSession, table_dir: str) -> Prepared:
     return prepare(clean_catalogue(catalogue(spark, table_dir)))
 
 
-def tune(prep: Prepared, grid: Sequence[float] = REG_GRID, parallelism: int = 2) -> PipelineModel:
-    """Grid search by mean three-fold ROC AUC, winner refitted on all training rows."""
-    cv = train.cross_validator(grid, fold_col="fold", folds=FOLDS, seed=SEED, parallelism=parallelism)
-    fitted = cv.fit(prep.train)
-    return PipelineModel(stages=[*prep.stages, fitted])
+@dataclass
+class TunedModel:
+    """A tuned classifier: the grid with its fold AUCs, and the winner refitted on all training rows."""
+
+    labels: list[str]
+    feature_names: list[str]
+    grid: list[float]
+    fold_aucs: list[list[float | None]]
+    best_index: int
+    best: L1LogisticModel
+
+    @property
+    def mean_aucs(self) -> list[float | None]:
+        return [None if any(a is None for a in f) else float(np.mean(f)) for f in self.fold_aucs]
+
+    def transform(self, rows: DataFrame) -> DataFrame:
+        """Score rows with an ``array<double>`` features column (feature order of ``feature_names``)."""
+        return self.best.transform(rows)
+
+
+def _best_index(means: list[float | None]) -> int:
+    ranked = [(m if m is not None else float("-inf"), -i) for i, m in enumerate(means)]
+    return -max(ranked)[1]
+
+
+def _auc(scored: DataFrame) -> float | None:
+    return evaluate.roc_auc(scored, "margin", "label").first()["auc"]
+
+
+def fit(rows: DataFrame, reg_param: float, names, start: L1LogisticModel | None = None) -> L1LogisticModel:
+    """Fit the classifier at one penalty on ``(features, label)`` rows, optionally from a warm start."""
+    return fit_l1(rows, reg_param, feature_names=names, tol=SETTINGS["tol"], max_iter=SETTINGS["max_iter"], start=start)
+
+
+def tune(prep: Prepared, grid: Sequence[float] = REG_GRID) -> TunedModel:
+    """Choose the penalty by mean three-fold ROC AUC of the margin; refit the winner on all training rows.
+
+    For each fold and grid point the fit uses the training rows outside the
+    fold and scores the fold's rows; on a tie the lower grid index wins.
+    """
+    train_rows = prep.train
+    fold_aucs: list[list[float | None]] = [[] for _ in grid]
+    last: list[L1LogisticModel | None] = [None for _ in grid]
+    for f in range(FOLDS):
+        fitting = train_rows.where(F.col("fold") != f)
+        held = train_rows.where(F.col("fold") == f)
+        for i, reg in enumerate(grid):
+            # The fit of the previous fold at the same penalty is a close warm start.
+            last[i] = fit(fitting, reg, prep.feature_names, start=last[i])
+            fold_aucs[i].append(_auc(last[i].transform(held)))
+    means = [None if any(a is None for a in f) else float(np.mean(f)) for f in fold_aucs]
+    best = _best_index(means)
+    refit = fit(train_rows, grid[best], prep.feature_names, start=last[best])
+    return TunedModel(prep.labels, prep.feature_names, [float(g) for g in grid], fold_aucs, best, refit)
+
+
+def tuning_metrics(spark: SparkSession, tuned: TunedModel) -> DataFrame:
+    """Per grid point: ``(grid_index, reg_param, mean_auc, is_best)``."""
+    rows = [(i, r, m, i == tuned.best_index) for i, (r, m) in enumerate(zip(tuned.grid, tuned.mean_aucs))]
+    return spark.createDataFrame(rows, "grid_index int, reg_param double, mean_auc double, is_best boolean")
+
+
+def coefficient_table(spark: SparkSession, model: L1LogisticModel) -> DataFrame:
+    """``(term, coefficient)``: one row per feature and one for the intercept."""
+    rows = [(n, float(v)) for n, v in zip(model.feature_names, model.coefficients)]
+    rows.append(("intercept", float(model.intercept)))
+    return spark.createDataFrame(rows, "term string, coefficient double")
+
+
+def best_params_table(spark: SparkSession, tuned: TunedModel) -> DataFrame:
+    """One typed row: the winning penalty and the fixed settings."""
+    s = SETTINGS
+    row = (tuned.best.reg_param, s["elastic_net_param"], s["tol"], s["max_iter"], s["fit_intercept"], s["standardization"], s["threshold"])
+    return spark.createDataFrame(
+        [row],
+        "reg_param double, elastic_net_param double, tol double, max_iter int, "
+        "fit_intercept boolean, standardization boolean, threshold double",
+    )
+
+
+def save_tuned(spark: SparkSession, tuned: TunedModel, path: str) -> None:
+    """Save the tuned model under ``path`` as Parquet tables, replacing earlier output.
+
+    ``coefficients`` (term, coefficient), ``tuning`` (grid point, penalty,
+    fold AUCs, mean AUC, winner), ``labels`` (class, label) and ``settings``.
+    """
+    coefficient_table(spark, tuned.best).write.mode("overwrite").parquet(f"{path}/coefficients")
+    tuning = [(i, r, [None if a is None else float(a) for a in f], m, i == tuned.best_index)
+              for i, (r, f, m) in enumerate(zip(tuned.grid, tuned.fold_aucs, tuned.mean_aucs))]
+    spark.createDataFrame(
+        tuning, "grid_index int, reg_param double, fold_aucs array<double>, mean_auc double, is_best boolean"
+    ).write.mode("overwrite").parquet(f"{path}/tuning")
+    spark.createDataFrame([(c, float(i)) for i, c in enumerate(tuned.labels)], f"{CLASS} string, label double").write.mode(
+        "overwrite"
+    ).parquet(f"{path}/labels")
+    best_params_table(spark, tuned).withColumn("folds", F.lit(FOLDS)).withColumn("seed", F.lit(SEED)).write.mode(
+        "overwrite"
+    ).parquet(f"{path}/settings")
+
+
+def load_tuned(spark: SparkSession, path: str) -> TunedModel:
+    """Load a model saved by ``save_tuned``; it scores rows exactly as the saved one."""
+    terms = {r["term"]: r["coefficient"] for r in spark.read.parquet(f"{path}/coefficients").collect()}
+    names = [n for n in spark.read.parquet(f"{path}/coefficients").select("term").toPandas()["term"] if n != "intercept"]
+    tuning = sorted(spark.read.parquet(f"{path}/tuning").collect(), key=lambda r: r["grid_index"])
+    labels = [r[CLASS] for r in sorted(spark.read.parquet(f"{path}/labels").collect(), key=lambda r: r["label"])]
+    settings = spark.read.parquet(f"{path}/settings").first()
+    best = next(i for i, r in enumerate(tuning) if r["is_best"])
+    model = L1LogisticModel(
+        np.array([terms[n] for n in names]), terms["intercept"], settings["reg_param"], names, 0, settings["threshold"]
+    )
+    return TunedModel(labels, names, [r["reg_param"] for r in tuning], [list(r["fold_aucs"]) for r in tuning], best, model)
 
 
 def index_labels(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -150,28 +261,27 @@ def fit_l1_logistic(spark: SparkSession, table_dir: str) -> DataFrame:
     """Coefficients (original feature scale) and intercept of the fit at penalty 1e-5 on the training rows."""
     prep = prepared(spark, table_dir)
     try:
-        model = train.fit_logistic(prep.train, CHOSEN_PENALTY)
-        return train.coefficients(spark, model, prep.feature_names)
+        return coefficient_table(spark, fit(prep.train, CHOSEN_PENALTY, prep.feature_names))
     finally:
-        prep.rows.unpersist()
+        prep.release()
 
 
 def cross_validate(spark: SparkSession, table_dir: str) -> DataFrame:
     """Mean three-fold ROC AUC of each penalty of the grid 1.0, 1e-5, and the winner."""
     prep = prepared(spark, table_dir)
     try:
-        return train.tuning_metrics(spark, tune(prep, REG_GRID))
+        return tuning_metrics(spark, tune(prep, REG_GRID))
     finally:
-        prep.rows.unpersist()
+        prep.release()
 
 
 def regularization_sweep(spark: SparkSession, table_dir: str) -> DataFrame:
     """Mean three-fold ROC AUC of thirteen log-spaced penalties from 1e-6 to 1."""
     prep = prepared(spark, table_dir)
     try:
-        return train.tuning_metrics(spark, tune(prep, SWEEP_GRID, parallelism=4))
+        return tuning_metrics(spark, tune(prep, SWEEP_GRID))
     finally:
-        prep.rows.unpersist()
+        prep.release()
 
 
 def holdout_validate(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -184,56 +294,49 @@ def holdout_validate(spark: SparkSession, table_dir: str) -> DataFrame:
     prep = prepared(spark, table_dir)
     try:
         cut = int(round(HOLDOUT_TRAIN_RATIO * 10000))
-        fit_rows = hash_bucket(col(KEY), "holdout", SEED, 10000) < cut
-        evaluator = train.auc_evaluator()
-        model, metrics = train.holdout_search(prep.train, REG_GRID, fit_rows, evaluator.evaluate)
-        best = max(metrics, key=lambda m: (m[2], -m[0]))[0]
-        nonzero = int(sum(1 for v in model.coefficients.toArray() if v != 0.0))
-        rows = [(i, r, float(a), i == best, float(model.intercept), nonzero) for i, r, a in metrics]
+        in_fit = hash_bucket(col(KEY), "holdout", SEED, 10000) < cut
+        fitting, held = prep.train.where(in_fit), prep.train.where(~in_fit)
+        aucs = [_auc(fit(fitting, r, prep.feature_names).transform(held)) for r in REG_GRID]
+        best = _best_index(aucs)
+        refit = fit(prep.train, REG_GRID[best], prep.feature_names)
+        nonzero = int(np.count_nonzero(refit.coefficients))
+        rows = [(i, float(r), a, i == best, float(refit.intercept), nonzero) for i, (r, a) in enumerate(zip(REG_GRID, aucs))]
         return spark.createDataFrame(
             rows,
             "grid_index int, reg_param double, auc double, is_best boolean, refit_intercept double, refit_nonzero int",
         )
     finally:
-        prep.rows.unpersist()
+        prep.release()
 
 
 def best_params(spark: SparkSession, table_dir: str) -> DataFrame:
     """Parameters of the fit chosen by the cross-validation."""
     prep = prepared(spark, table_dir)
     try:
-        return train.best_params(spark, tune(prep, REG_GRID))
+        return best_params_table(spark, tune(prep, REG_GRID))
     finally:
-        prep.rows.unpersist()
-
-
-def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    """``rowid, label, probability`` (of label 1.0) and ``prediction`` of rows with features."""
-    stage = train.best_model(model.stages[-1])
-    scored = stage.transform(rows)
-    return scored.select(
-        col(KEY),
-        "label",
-        vector_to_array(F.col("probability"))[1].alias("probability"),
-        F.col("prediction").cast("double").alias("prediction"),
-    )
+        prep.release()
+
+
+def scored_rows(tuned: TunedModel, rows: DataFrame) -> DataFrame:
+    """``rowid, label, probability`` (of label 1.0) and ``prediction`` of prepared rows."""
+    return tuned.transform(rows).select(col(KEY), "label", "probability", "prediction")
 
 
 def score_test_rows(spark: SparkSession, table_dir: str) -> DataFrame:
     """The held-out test rows scored by the tuned classifier, written to a table and read back."""
     prep = prepared(spark, table_dir)
+    out = run_dir(spark, "score_test_rows")
     try:
-        model = tune(prep, REG_GRID)
-        out = run_dir(spark, "score_test_rows")
-        score(model, prep.test).write.mode("overwrite").parquet(out)
+        scored_rows(tune(prep, REG_GRID), prep.test).write.mode("overwrite").parquet(out)
     finally:
-        prep.rows.unpersist()
+        prep.release()
     return spark.read.parquet(out)
 
 
 def model_test_metrics(spark: SparkSession, table_dir: str) -> DataFrame:
     """Confusion counts, ROC AUC and hard-label AUC of the tuned classifier on the test rows."""
-    return evaluate.binary_report(score_test_rows(spark, table_dir), "probability", "label", 0.5)
+    return evaluate.binary_report(score_test_rows(spark, table_dir), "probability", "label", SETTINGS["threshold"])
 
 
 def clean_like(df: DataFrame, cleaned_columns: Sequence[str]) -> DataFrame:
@@ -246,28 +349,19 @@ def clean_like(df: DataFrame, cleaned_columns: Sequence[str]) -> DataFrame:
     return clean.add_error_bounds(filled, RATIO, RATIO_ERR_LOW, RATIO_ERR_HIGH)
 
 
-def score_rows_with(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    """``rowid, probability, prediction`` of cleaned-like rows under a tuned pipeline."""
-    scored = model.transform(rows)
-    return scored.select(
-        col(KEY),
-        vector_to_array(F.col("probability"))[1].alias("probability"),
-        F.col("prediction").cast("double").alias("prediction"),
-    )
-
-
 def score_candidates(spark: SparkSession, table_dir: str) -> DataFrame:
     """Classify the CANDIDATE rows with the tuned classifier; the scores are written to a table."""
     raw = catalogue(spark, table_dir)
     cleaned = clean_catalogue(raw)
     prep = prepare(cleaned)
-    model = tune(prep, REG_GRID)
-    candidates = clean_like(raw.where(col(CLASS) == "CANDIDATE"), cleaned.columns)
     out = run_dir(spark, "score_candidates")
     try:
-        score_rows_with(model, candidates).write.mode("overwrite").parquet(out)
+        tuned = tune(prep, REG_GRID)
+        candidates = clean_like(raw.where(col(CLASS) == "CANDIDATE"), cleaned.columns)
+        framed = candidates.select(col(KEY), features.feature_array(tuned.feature_names).alias("features"))
+        tuned.transform(framed).select(col(KEY), "probability", "prediction").write.mode("overwrite").parquet(out)
     finally:
-        prep.rows.unpersist()
+        prep.release()
     return spark.read.parquet(out)
 
 
@@ -282,17 +376,16 @@ def train_and_evaluate(raw: DataFrame, out: str) -> DataFrame:
     spark = raw.sparkSession
     prep = prepare(clean_catalogue(raw))
     try:
-        model = tune(prep, REG_GRID)
-        models.save_model(model, f"{out}/model")
-        best = train.tuning_metrics(spark, model).where("is_best").first()
+        tuned = tune(prep, REG_GRID)
+        save_tuned(spark, tuned, f"{out}/model")
         sizes = prep.rows.agg(
             F.count_if(F.col("split") == "train").alias("n_train"),
             F.count_if(F.col("split") == "test").alias("n_test"),
         ).first()
-        report = evaluate.binary_report(score(model, prep.test), "probability", "label", 0.5).first()
+        report = evaluate.binary_report(scored_rows(tuned, prep.test), "probability", "label", SETTINGS["threshold"]).first()
     finally:
-        prep.rows.unpersist()
-    row = (best["reg_param"], best["mean_auc"], sizes["n_train"], sizes["n_test"], *report)
+        prep.release()
+    row = (tuned.grid[tuned.best_index], tuned.mean_aucs[tuned.best_index], sizes["n_train"], sizes["n_test"], *report)
     summary = spark.createDataFrame(
         [row],
         "reg_param double, mean_auc double, n_train bigint, n_test bigint, tn bigint, fp bigint, fn bigint, "
@@ -308,34 +401,59 @@ def train_evaluate_job(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def model_save_reload(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Save the tuned model (replacing earlier output), load it back and score the test rows with both.
+    """Save the tuned model (twice, the second replacing the first), load it and score the test rows with both.
 
     Output per test row: the probability and prediction of the fitted model
     and of the reloaded one, and whether they are identical. Both models
     score the same rows in one pass.
     """
     prep = prepared(spark, table_dir)
+    out = run_dir(spark, "model_save_reload")
     try:
-        model = tune(prep, REG_GRID)
-        path = f"{run_dir(spark, 'model_save_reload')}/model"
-        models.save_model(model, path)
-        models.save_model(model, path)
-        reloaded = train.best_model(models.load_model(path).stages[-1])
-        reloaded.setRawPredictionCol("_raw2").setProbabilityCol("_prob2").setPredictionCol("_pred2")
-        both = reloaded.transform(train.best_model(model.stages[-1]).transform(prep.test))
-        p1 = vector_to_array(F.col("probability"))[1]
-        p2 = vector_to_array(F.col("_prob2"))[1]
-        scored = both.select(
+        tuned = tune(prep, REG_GRID)
+        save_tuned(spark, tuned, f"{out}/model")
+        save_tuned(spark, tuned, f"{out}/model")
+        reloaded = load_tuned(spark, f"{out}/model")
+        m1, m2 = tuned.best.margin(), reloaded.best.margin()
+        p1 = F.lit(1.0) / (F.lit(1.0) + F.exp(-m1))
+        p2 = F.lit(1.0) / (F.lit(1.0) + F.exp(-m2))
+        t = SETTINGS["threshold"]
+        scored = prep.test.select(
             col(KEY),
             "label",
             p1.alias("probability"),
-            F.col("prediction").alias("prediction"),
+            F.when(p1 > t, 1.0).otherwise(0.0).alias("prediction"),
             p2.alias("reloaded_probability"),
-            F.col("_pred2").alias("reloaded_prediction"),
-            ((p1 == p2) & (F.col("prediction") == F.col("_pred2"))).alias("identical"),
+            F.when(p2 > t, 1.0).otherwise(0.0).alias("reloaded_prediction"),
+        ).withColumn(
+            "identical",
+            (F.col("probability") == F.col("reloaded_probability"))
+            & (F.col("prediction") == F.col("reloaded_prediction")),
         )
-        out = run_dir(spark, "model_save_reload_scores")
-        scored.write.mode("overwrite").parquet(out)
+        scored.write.mode("overwrite").parquet(f"{out}/scores")
     finally:
-        prep.rows.unpersist()
-    return spark.read.parquet(out)
+        prep.release()
+    return spark.read.parquet(f"{out}/scores")
+
+
+def _training_frame_sql() -> str:
+    from tabkit.plans.cleaning import CLEAN_CATALOGUE_SQL, CLEAN_CATALOGUE_SURVIVORS
+
+    names = [*CLEAN_CATALOGUE_SURVIVORS, "koi_ror_min", "koi_ror_max"]
+    feats = ", ".join(f'CAST("{n}" AS DOUBLE)' for n in names)
+    return (
+        f"SELECT rowid, [{feats}] AS features, "
+        "CASE WHEN koi_disposition = 'CONFIRMED' THEN 1.0 ELSE 0.0 END AS label "
+        f"FROM ({CLEAN_CATALOGUE_SQL})"
+    )
+
+
+TRAINING_FRAME_SQL = _training_frame_sql()
+
+STANDARDIZE_FEATURES_SQL = (
+    f"WITH t AS (SELECT row_number() OVER () AS r, * FROM ({TRAINING_FRAME_SQL})), "
+    "e AS (SELECT r, rowid, label, unnest(features) AS x, generate_subscripts(features, 1) AS j FROM t), "
+    "s AS (SELECT j, avg(x) AS m, stddev_samp(x) AS sd FROM e GROUP BY j) "
+    "SELECT rowid, list(CASE WHEN sd = 0 THEN 0.0 ELSE (x - m) / sd END ORDER BY j) AS features, label "
+    "FROM e JOIN s USING (j) GROUP BY r, rowid, label"
+)

@@ -26,8 +26,9 @@ from pyspark.sql import functions as F
 
 from tabkit.functions import col, strip_line_end
 
-# A quoted CSV section: a quote, then non-quotes or doubled quotes, then a quote.
-_QUOTED = r'"(?:[^"]|"")*"'
+# A quoted CSV section: a quote, then runs of non-quotes or doubled quotes, then a
+# quote. Possessive quantifiers keep Java's matcher from recursing once per character.
+_QUOTED = r'"(?:[^"]++|"")*+"'
 
 
 def _convert(text: Column, dtype: str) -> Column:
