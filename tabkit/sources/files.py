@@ -55,19 +55,20 @@ def write_text_files(
     )
 
 
-def read_numbered_lines(spark: SparkSession, folder: str, path: str = "path", strip_cr: bool = True) -> DataFrame:
-    """Read a folder written by ``write_text_files``: ``(path, line_no, line)``, line numbers 1-based.
-
-    Lines end at a newline only; a carriage return before it is removed when
-    ``strip_cr`` is set.
+def number_lines(raw: DataFrame, path: str = "path", strip_cr: bool = True) -> DataFrame:
+    """Number the lines of a text scan ``(value, path)``: ``(path, line_no, line)``, 1-based per file.
+
+    Must be applied directly to a file scan: each block of a file is read in
+    order by one task, so a line's number is the lines of the file's earlier
+    blocks plus its place in its block. Only the table of block line counts,
+    one row per block, is ordered. A carriage return before the newline is
+    removed when ``strip_cr`` is set.
     """
-    schema = T.StructType([T.StructField("value", T.StringType()), T.StructField(path, T.StringType())])
-    raw = spark.read.schema(schema).option("lineSep", "\n").text(folder)
     tagged = raw.select(
         col(path),
         F.col("value"),
-        F.col("_metadata.file_path").alias("_file"),
-        F.col("_metadata.file_block_start").alias("_block"),
+        F.input_file_name().alias("_file"),
+        F.input_file_block_start().alias("_block"),
         F.monotonically_increasing_id().alias("_row"),
     )
     blocks = tagged.groupBy("_file", "_block").agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_n"))
@@ -83,6 +84,17 @@ def read_numbered_lines(spark: SparkSession, folder: str, path: str = "path", st
     )
 
 
+def read_numbered_lines(spark: SparkSession, folder: str, path: str = "path", strip_cr: bool = True) -> DataFrame:
+    """Read a folder written by ``write_text_files``: ``(path, line_no, line)``, line numbers 1-based.
+
+    Lines end at a newline only; a carriage return before it is removed when
+    ``strip_cr`` is set.
+    """
+    schema = T.StructType([T.StructField("value", T.StringType()), T.StructField(path, T.StringType())])
+    raw = spark.read.schema(schema).option("lineSep", "\n").text(folder)
+    return number_lines(raw, path, strip_cr)
+
+
 def read_csv(
     spark: SparkSession, path: str, schema: T.StructType | str | None = None, comment: str | None = "#", **options
 ) -> DataFrame:
