@@ -178,10 +178,14 @@ def best_params_table(spark: SparkSession, tuned: TunedModel) -> DataFrame:
 def save_tuned(spark: SparkSession, tuned: TunedModel, path: str) -> None:
     """Save the tuned model under ``path`` as Parquet tables, replacing earlier output.
 
-    ``coefficients`` (term, coefficient), ``tuning`` (grid point, penalty,
+    ``coefficients`` (position, term, coefficient), ``tuning`` (grid point, penalty,
     fold AUCs, mean AUC, winner), ``labels`` (class, label) and ``settings``.
     """
-    coefficient_table(spark, tuned.best).write.mode("overwrite").parquet(f"{path}/coefficients")
+    coefficients = [(i, n, float(v)) for i, (n, v) in enumerate(zip(tuned.best.feature_names, tuned.best.coefficients))]
+    coefficients.append((len(coefficients), "intercept", float(tuned.best.intercept)))
+    spark.createDataFrame(coefficients, "position int, term string, coefficient double").write.mode("overwrite").parquet(
+        f"{path}/coefficients"
+    )
     tuning = [(i, r, [None if a is None else float(a) for a in f], m, i == tuned.best_index)
               for i, (r, f, m) in enumerate(zip(tuned.grid, tuned.fold_aucs, tuned.mean_aucs))]
     spark.createDataFrame(
@@ -197,8 +201,9 @@ def save_tuned(spark: SparkSession, tuned: TunedModel, path: str) -> None:
 
 def load_tuned(spark: SparkSession, path: str) -> TunedModel:
     """Load a model saved by ``save_tuned``; it scores rows exactly as the saved one."""
-    terms = {r["term"]: r["coefficient"] for r in spark.read.parquet(f"{path}/coefficients").collect()}
-    names = [n for n in spark.read.parquet(f"{path}/coefficients").select("term").toPandas()["term"] if n != "intercept"]
+    stored = sorted(spark.read.parquet(f"{path}/coefficients").collect(), key=lambda r: r["position"])
+    terms = {r["term"]: r["coefficient"] for r in stored}
+    names = [r["term"] for r in stored if r["term"] != "intercept"]
     tuning = sorted(spark.read.parquet(f"{path}/tuning").collect(), key=lambda r: r["grid_index"])
     labels = [r[CLASS] for r in sorted(spark.read.parquet(f"{path}/labels").collect(), key=lambda r: r["label"])]
     settings = spark.read.parquet(f"{path}/settings").first()

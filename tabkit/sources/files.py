@@ -18,11 +18,10 @@ from pyspark.sql import types as T
 from tabkit.functions import col, strip_line_end
 
 # CSV options that make a write/read round trip exact: NULL is written as \N
-# (so it stays apart from the empty string), quotes are doubled, spaces are
-# kept, and a value may span lines.
+# (so it stays apart from the empty string, which Spark writes as ""), quotes
+# are doubled, spaces are kept, and a value may span lines.
 LOSSLESS_CSV = {
     "nullValue": "\\N",
-    "emptyValue": '""',
     "quote": '"',
     "escape": '"',
     "ignoreLeadingWhiteSpace": False,
