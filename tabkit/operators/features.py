@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.feature import StandardScaler, StringIndexerModel, VectorAssembler
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.feature import StringIndexerModel, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -76,13 +75,34 @@ def assemble_features(df: DataFrame, cols: Sequence[str], out: str = "features")
 def standardize_features(df: DataFrame, features: str = "features", with_mean: bool = True, with_std: bool = True) -> DataFrame:
     """Centre each element of an ``array<double>`` feature column and divide by its sample deviation.
 
-    Means and deviations come from one distributed summary (``StandardScaler``);
-    a feature with deviation 0 becomes 0.
+    Means and deviations come from grouped aggregations over the element
+    positions, combined map-side, so only one row per feature reaches the
+    driver. A first pass gives a rough mean per feature; a second takes ``avg``
+    and ``stddev_samp`` of the values shifted by it, which keeps the rounding
+    error of large, tightly spread features away from the result. A feature
+    with deviation 0 becomes 0.
     """
-    vec = df.withColumn("_vec", array_to_vector(col(features)))
-    model = StandardScaler(inputCol="_vec", outputCol="_scaled", withMean=with_mean, withStd=with_std).fit(vec)
-    scaled = model.transform(vec).withColumn(features, vector_to_array("_scaled"))
-    return scaled.drop("_vec", "_scaled")
+    def position_stats(shift: list[float]) -> dict:
+        shift_arr = F.array(*[F.lit(v) for v in shift]) if shift else None
+        exploded = df.select(F.posexplode(col(features)).alias("_j", "_x"))
+        x = F.col("_x") - shift_arr[F.col("_j")] if shift_arr is not None else F.col("_x")
+        rows = exploded.groupBy("_j").agg(F.avg(x).alias("m"), F.stddev_samp(x).alias("s")).collect()
+        return {r["_j"]: r for r in rows}
+
+    rough = position_stats([])
+    shift = [float(rough[j]["m"]) if rough[j]["m"] is not None else 0.0 for j in range(len(rough))]
+    by_pos = position_stats(shift)
+    means = [
+        shift[j] + float(by_pos[j]["m"]) if with_mean and by_pos[j]["m"] is not None else 0.0 for j in range(len(by_pos))
+    ]
+    devs = [float(by_pos[j]["s"]) if with_std and by_pos[j]["s"] is not None else 1.0 for j in range(len(by_pos))]
+    mean_arr = F.array(*[F.lit(m) for m in means]) if means else F.array().cast("array<double>")
+    dev_arr = F.array(*[F.lit(d) for d in devs]) if devs else F.array().cast("array<double>")
+    scaled = F.transform(
+        col(features),
+        lambda x, j: F.when(dev_arr[j] == 0, F.lit(0.0)).otherwise((x - mean_arr[j]) / dev_arr[j]),
+    )
+    return df.withColumn(features, scaled)
 
 
 def split_assignment(df: DataFrame, key: str, test_share: float = 0.1, seed: int = 1, salt: str = "split") -> DataFrame:

@@ -458,7 +458,8 @@ TRAINING_FRAME_SQL = _training_frame_sql()
 STANDARDIZE_FEATURES_SQL = (
     f"WITH t AS (SELECT row_number() OVER () AS r, * FROM ({TRAINING_FRAME_SQL})), "
     "e AS (SELECT r, rowid, label, unnest(features) AS x, generate_subscripts(features, 1) AS j FROM t), "
-    "s AS (SELECT j, avg(x) AS m, stddev_samp(x) AS sd FROM e GROUP BY j) "
+    "m AS (SELECT j, fsum(x) / count(x) AS m FROM e GROUP BY j), "
+    "s AS (SELECT j, m, sqrt(fsum((x - m) * (x - m)) / (count(x) - 1)) AS sd FROM e JOIN m USING (j) GROUP BY j, m) "
     "SELECT rowid, list(CASE WHEN sd = 0 THEN 0.0 ELSE (x - m) / sd END ORDER BY j) AS features, label "
     "FROM e JOIN s USING (j) GROUP BY r, rowid, label"
 )
