@@ -11,7 +11,6 @@ def test_class_counts_survive_a_restart(spark, tmp_path):
     first = [(1, "CONFIRMED"), (2, None), (2, None), (3, "CANDIDATE")]
     second = [(4, "CONFIRMED"), (5, None), (6, "confirmed")]
     landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
-    spark.createDataFrame(first, schema).coalesce(1).write.parquet(f"{landing}/a")
     df_schema = spark.createDataFrame(first, schema).schema
     stream_dir = f"{landing}/files"
     spark.createDataFrame(first, schema).coalesce(1).write.parquet(stream_dir)
