@@ -66,6 +66,7 @@ STORED_ONLY = [
     (cleaning.clean_catalogue_job, cleaning.CLEAN_CATALOGUE_JOB_SQL),
     (cleaning.clean_exports_job, cleaning.CLEAN_EXPORTS_JOB_SQL),
     (model.training_frame, model.TRAINING_FRAME_SQL),
+    (model.standardize_features, model.STANDARDIZE_FEATURES_SQL),
 ]
 
 
