@@ -130,6 +130,8 @@ def fit_model(texts: list[str], labels: list[str], seed: int = 7) -> LanguageMod
     languages = sorted(set(labels))
     size = len(languages)
     model = LanguageModel(languages, np.zeros((1 << FEATURE_BITS, size), np.float32), np.zeros((size, size), np.float32))
+    if not languages:
+        return model
     squares, step_squares = np.full_like(model.weights, 1e-6), np.full_like(model.transitions, 1e-6)
     rng = np.random.default_rng(seed)
     label = np.array([languages.index(x) for x in labels])
@@ -160,7 +162,10 @@ def fit_model(texts: list[str], labels: list[str], seed: int = 7) -> LanguageMod
 
 
 def fit(docs: DataFrame) -> LanguageModel:
-    """Learn from a bounded sample of ``text`` and ``lang``; rows with a null in either are left out."""
+    """Learn from a bounded sample of ``text`` and ``lang``; rows with a null in either are left out.
+
+    Without any such row, the model finds every text unknown.
+    """
     known = docs.where("text is not null and lang is not null")
     share = min(1.0, TRAINING_DOCS / max(known.count(), 1))
     sample = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000)).select("text", "lang").toPandas()
