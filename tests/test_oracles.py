@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from conftest import assert_matches_sql
+from table_checks import assert_matches_sql
 from tabkit.plans import catalogue, cleaning, exports, model, revisions, scoring, words
 
 # (query, its SQL); all of them are checked on the small tables and on the odd tables
