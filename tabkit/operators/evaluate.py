@@ -4,10 +4,11 @@ The exact ROC curve needs, for every distinct score, the number of positives
 and negatives scoring at or above it. A global ordered window would run in
 one task, so the running sums are computed in three distributed steps:
 
-1. count positives ``p`` and negatives ``n`` per distinct score (map-side
-   partial aggregation, so a score shared by a third of all rows is one row);
-2. cut the distinct scores into ordered buckets at approximate quantiles and
-   prefix-sum the small table of bucket totals;
+1. cut the scores into ordered buckets at approximate quantiles of the rows,
+   one bucket for each shuffle partition, and count positives ``p`` and
+   negatives ``n`` per distinct score (map-side partial aggregation, so a score
+   shared by a third of all rows is one row);
+2. prefix-sum the small table of bucket totals;
 3. add a running sum inside each bucket, partitioned by bucket.
 
 The area is ``sum(n * (tp - p / 2)) / (P * N)``: the share of (positive,
@@ -20,21 +21,10 @@ import math
 from collections.abc import Sequence
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabkit.functions import col
-from tabkit.session import shared_root
-
-# Distinct scores per bucket of the running-sum step; bounded below by one bucket.
-SCORES_PER_BUCKET = 250_000
-MAX_BUCKETS = 4096
-
-
-def positive_probability(df: DataFrame, prob_col: str = "probability", out: str = "probability") -> DataFrame:
-    """Replace a probability vector by P(label = 1), its element 1, without a Python UDF."""
-    return df.withColumn(out, vector_to_array(col(prob_col))[1])
 
 
 def predict_at(score: Column, threshold: float = 0.5) -> Column:
@@ -115,24 +105,13 @@ def threshold_metrics(df: DataFrame, score: str, label: str, thresholds: Sequenc
     )
 
 
-def _score_counts(df: DataFrame, score: str, label: str, groups: Sequence[str]) -> DataFrame:
-    y = col(label)
-    return df.groupBy(*[col(g) for g in groups], col(score).cast("double").alias("score")).agg(
-        F.count_if(y == 1.0).alias("p"), F.count_if(y == 0.0).alias("n")
-    )
-
-
-def _with_buckets(counts: DataFrame, n_distinct: int) -> DataFrame:
-    n_buckets = min(MAX_BUCKETS, max(1, math.ceil(n_distinct / SCORES_PER_BUCKET)))
-    if n_buckets == 1:
-        return counts.withColumn("bucket", F.lit(0.0))
-    probs = [i / n_buckets for i in range(1, n_buckets)]
-    edges = sorted(set(e for e in counts.approxQuantile("score", probs, 1.0 / (4 * n_buckets)) if not math.isnan(e)))
-    splits = [-math.inf] + edges + [math.inf]
-    if len(splits) < 3:
-        return counts.withColumn("bucket", F.lit(0.0))
-    # NaN scores sort above every number and go to the extra top bucket.
-    return Bucketizer(splits=splits, inputCol="score", outputCol="bucket", handleInvalid="keep").transform(counts)
+def _with_buckets(scored: DataFrame, n_buckets: int, error: float) -> DataFrame:
+    """Add ``bucket``, ordered like ``score``: about equally many rows each, equal scores together, NaN on top, NULL below."""
+    probabilities = [i / n_buckets for i in range(1, n_buckets)]
+    edges = {e for e in scored.approxQuantile("score", probabilities, error) if math.isfinite(e)} or {0.0}
+    splits = [-math.inf, *sorted(edges), math.inf]
+    cut = Bucketizer(splits=splits, inputCol="score", outputCol="bucket", handleInvalid="keep").transform(scored)
+    return cut.withColumn("bucket", F.when(F.col("score").isNull(), -1.0).otherwise(F.col("bucket")))
 
 
 def running_counts(df: DataFrame, score: str, label: str, groups: Sequence[str] = ()) -> DataFrame:
@@ -142,16 +121,12 @@ def running_counts(df: DataFrame, score: str, label: str, groups: Sequence[str]
     ``point`` (1-based rank of the score) and the group totals ``pos_total``,
     ``neg_total`` and ``n_scores``.
     """
-    counts = _score_counts(df, score, label, groups)
-    n_distinct = counts.count()
-    if n_distinct > SCORES_PER_BUCKET:
-        # Several buckets: the counts feed a quantile pass and the final plan, so
-        # they are written once to the shared checkpoint folder.
-        shared_root(df.sparkSession)
-        counts = counts.checkpoint(eager=True)
-    bucketed = _with_buckets(counts, n_distinct)
-
     g = [col(x) for x in groups]
+    n_buckets = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    scored = df.select(*g, col(score).cast("double").alias("score"), col(label).alias("_label"))
+    bucketed = _with_buckets(scored, n_buckets, 1.0 / (4 * n_buckets)).groupBy(*g, "bucket", "score").agg(
+        F.count_if(F.col("_label") == 1.0).alias("p"), F.count_if(F.col("_label") == 0.0).alias("n")
+    )
     totals = bucketed.groupBy(*g, "bucket").agg(
         F.sum("p").alias("bp"), F.sum("n").alias("bn"), F.count(F.lit(1)).alias("bk")
     )
@@ -216,9 +191,9 @@ def roc_auc(df: DataFrame, score: str, label: str = "label") -> DataFrame:
     return result.select("auc").unionByName(empty).agg(F.max("auc").alias("auc"))
 
 
-def auc_by_group(df: DataFrame, score: str, label: str, group: str) -> DataFrame:
-    """Exact ROC area within each group: ``group, n_pos, n_neg, auc`` (NULL group is a group)."""
-    return _auc_from_running(running_counts(df, score, label, [group]), [group])
+def auc_by_group(df: DataFrame, score: str, label: str, *groups: str) -> DataFrame:
+    """Exact ROC area within each group: the group columns, ``n_pos, n_neg, auc`` (NULL is a group)."""
+    return _auc_from_running(running_counts(df, score, label, groups), groups)
 
 
 def roc_curve(df: DataFrame, score: str, label: str = "label") -> DataFrame:
@@ -279,17 +254,8 @@ def binned_roc_auc(df: DataFrame, score: str, label: str = "label", n_bins: int
     inside a bin as one half, which bounds the error by about 1/(2 n_bins).
     Only the bin table, at most n_bins rows, is ordered.
     """
-    s = col(score).cast("double")
-    scored = df.select(s.alias("score"), col(label).alias("label"))
-    probs = [i / n_bins for i in range(1, n_bins)]
-    edges = sorted(set(e for e in scored.approxQuantile("score", probs, 0.1 / n_bins) if not math.isnan(e)))
-    splits = [-math.inf] + edges + [math.inf]
-    if len(splits) < 3:
-        binned = scored.withColumn("bucket", F.lit(0.0))
-    else:
-        binned = Bucketizer(splits=splits, inputCol="score", outputCol="bucket", handleInvalid="keep").transform(
-            scored
-        )
+    scored = df.select(col(score).cast("double").alias("score"), col(label).alias("label"))
+    binned = _with_buckets(scored, n_bins, 0.1 / n_bins)
     per_bin = binned.groupBy("bucket").agg(
         F.count_if(F.col("label") == 1.0).alias("p"), F.count_if(F.col("label") == 0.0).alias("n")
     )
@@ -305,23 +271,15 @@ def binned_roc_auc(df: DataFrame, score: str, label: str = "label", n_bins: int
 
 
 def binary_report(df: DataFrame, score: str, label: str = "label", cut: float = 0.5) -> DataFrame:
-    """One row: tn, fp, fn, tp at ``score > cut``, the exact ROC area and the hard-label area.
-
-    Everything comes from the per-score counts of one pass, so the scored
-    rows are read once however many figures are reported.
-    """
-    counts = _score_counts(df, score, label, [])
+    """One row: tn, fp, fn, tp at ``score > cut``, the exact ROC area and the hard-label area."""
+    run = running_counts(df, score, label)
     above = F.col("score") > F.lit(float(cut))
-    order = Window.orderBy(F.desc("score")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    # One row per distinct score: small next to the rows, but ordered globally, so
-    # very many distinct scores should go through ``roc_auc`` instead.
-    run = counts.select("score", "p", "n", F.sum("p").over(order).alias("tp_run"))
     agg = run.agg(
         F.sum(F.when(above, F.col("p")).otherwise(0)).alias("tp"),
-        F.sum(F.when(~above, F.col("p")).otherwise(0)).alias("fn"),
-        F.sum(F.when(~above, F.col("n")).otherwise(0)).alias("tn"),
+        F.sum(F.when(above, 0).otherwise(F.col("p"))).alias("fn"),
+        F.sum(F.when(above, 0).otherwise(F.col("n"))).alias("tn"),
         F.sum(F.when(above, F.col("n")).otherwise(0)).alias("fp"),
-        F.sum(F.col("n").cast("double") * (F.col("tp_run") - F.col("p") / 2.0)).alias("num"),
+        F.sum(F.col("n").cast("double") * (F.col("tp") - F.col("p") / 2.0)).alias("num"),
     )
     tn, fp, fn, tp = [F.coalesce(F.col(c), F.lit(0)).cast("bigint") for c in ("tn", "fp", "fn", "tp")]
     n_pos, n_neg = tp + fn, tn + fp

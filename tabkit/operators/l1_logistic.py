@@ -1,40 +1,42 @@
 """L1-penalised binary logistic regression by distributed proximal Newton steps.
 
-The fit minimises, over an intercept ``c`` and coefficients ``b``::
+A fit minimises, over an intercept ``c`` and coefficients ``b``::
 
     mean_i log(1 + exp(-y'_i (c + b . x_i))) + reg_param * sum_j s_j |b_j|
 
 with ``s_j`` the sample deviation of feature j over the fitted rows: pure L1
 on the standardised scale, the intercept unpenalised, coefficients reported
-on the original scale, and a feature with ``s_j = 0`` held at 0. This is the
-objective of Spark's ``LogisticRegression`` with ``elasticNetParam=1``,
-``standardization=True`` and ``fitIntercept=True``.
-
-Each outer step needs the mean loss, gradient and Hessian of the smooth part
-at the current point. They are sums over rows, computed in one pass: every
-task adds up its rows with numpy inside ``mapInPandas`` and emits one row of
-partial sums; a grouped sum over the ``(d + 1)^2 + d + 2`` positions merges
-them. Only those model-sized sums reach the driver, which solves the
-``d``-dimensional penalised quadratic step by coordinate descent and backtracks
-until the objective falls. Newton steps converge in a few tens of passes where
-first-order methods need hundreds, and each pass is a full scan at scale.
-
-Work happens on centred, scaled features; the result is mapped back.
+on the original scale, and a feature with ``s_j = 0`` held at 0.
+
+Many fits on folds of the same rows advance together: each pass over the rows
+sums the loss, gradient and Hessian of every unfinished fit at the point it
+wants to try next. Only those sums, as large as a model squared, reach the
+driver, where each fit takes its next step.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Generator, Iterator, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabkit.functions import col
 
+Sums = tuple[float, np.ndarray, np.ndarray]  # mean loss, its gradient and Hessian
+
+
+@dataclass(frozen=True)
+class Problem:
+    """One fit: its penalty, and the fold whose rows it must not see."""
+
+    reg_param: float
+    left_out: int | None = None
+
 
 @dataclass
 class L1LogisticModel:
@@ -46,6 +48,7 @@ class L1LogisticModel:
     feature_names: list[str] = field(default_factory=list)
     iterations: int = 0
     threshold: float = 0.5
+    deviations: np.ndarray | None = None
 
     def margin(self, features: str = "features") -> Column:
         """The margin ``c + b . x`` of an ``array<double>`` feature column, as a native expression."""
@@ -66,177 +69,203 @@ class L1LogisticModel:
         )
 
 
-def _moment_sums(features: str, label: str):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        n, ys, xs, xx = 0.0, 0.0, None, None
-        for batch in batches:
-            if batch.empty:
-                continue
-            x = np.stack(batch[features].to_numpy())
-            if xs is None:
-                xs, xx = np.zeros(x.shape[1]), np.zeros(x.shape[1])
-            n += len(x)
-            ys += float(batch[label].to_numpy(dtype=float).sum())
-            xs += x.sum(axis=0)
-            xx += (x * x).sum(axis=0)
-        if xs is not None:
-            yield pd.DataFrame({"v": [np.concatenate([[n, ys], xs, xx])]})
-
-    return run
-
-
-def _moments(df: DataFrame, features: str, label: str, d: int) -> tuple[int, float, np.ndarray, np.ndarray]:
-    """Row count, label mean, feature means and sample deviations from one distributed pass of sums."""
-    partial = df.mapInPandas(_moment_sums(features, label), "v array<double>")
-    summed = partial.select(F.posexplode("v").alias("pos", "x")).groupBy("pos").agg(F.sum("x").alias("x"))
-    values = np.zeros(2 + 2 * d)
-    for r in summed.collect():
-        values[r["pos"]] = r["x"]
-    n = int(values[0])
-    if n == 0:
-        return 0, 0.0, np.zeros(d), np.zeros(d)
-    mean = values[2 : 2 + d] / n
-    var = (values[2 + d :] - n * mean * mean) / max(n - 1, 1)
-    std = np.sqrt(np.maximum(var, 0.0)) if n > 1 else np.zeros(d)
-    # Sums of squares lose digits to cancellation; a deviation below that noise is a constant feature.
-    std[std <= 1e-12 * np.maximum(np.abs(mean), 1.0)] = 0.0
-    return n, float(values[1] / n), mean, std
-
-
-def _partial_sums(mean: np.ndarray, scale: np.ndarray, active: np.ndarray, theta: np.ndarray, features: str, label: str):
-    k = len(theta)
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        loss, grad, hess = 0.0, np.zeros(k), np.zeros((k, k))
+@dataclass
+class Moments:
+    """Rows, share of label 1, and each feature's mean and sample deviation; 0 for a constant one."""
+
+    n: int
+    positive: float
+    mean: np.ndarray
+    deviation: np.ndarray
+
+
+def _fold_moments(rows: DataFrame, d: int) -> list:
+    """Per fold: its size, labels, and the mean, variance, least and greatest value of each feature."""
+    figures = (("mean", F.avg), ("variance", F.var_pop), ("low", F.min), ("high", F.max))
+    arrays = (F.array(*(f(F.col("features")[j]) for j in range(d))).alias(name) for name, f in figures)
+    return rows.groupBy("fold").agg(F.count("*").alias("n"), F.sum("label").alias("positive"), *arrays).collect()
+
+
+def _moments(folds: list, left_out: int | None) -> Moments:
+    parts = [f for f in folds if f["fold"] != left_out]
+    if not parts:
+        raise ValueError("no rows to fit")
+    n = np.array([[f["n"]] for f in parts], float)
+    mean, variance, low, high = (np.array([f[c] for f in parts], float) for c in ("mean", "variance", "low", "high"))
+    total = n.sum()
+    middle = (n * mean).sum(0) / total
+    squares = (n * (variance + (mean - middle) ** 2)).sum(0)
+    deviation = np.where(low.min(0) == high.max(0), 0.0, np.sqrt(squares / max(total - 1, 1)))
+    return Moments(int(total), sum(f["positive"] for f in parts) / total, middle, deviation)
+
+
+def _measure(rows: DataFrame, scaling: Moments, points: np.ndarray, left_out: list[int | None]) -> np.ndarray:
+    """Sums of loss, gradient and upper Hessian triangle at each point, from one pass over the rows."""
+    active = scaling.deviation > 0
+    mean, scale = scaling.mean[active], scaling.deviation[active]
+    skipped = np.array([-1 if f is None else f for f in left_out])
+    size = points.shape[1]
+    upper = np.triu_indices(size)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((len(points), 1 + size + len(upper[0])))
         for batch in batches:
-            if batch.empty:
+            if not batch.num_rows:
                 continue
-            x = np.stack(batch[features].to_numpy())[:, active]
-            z = np.hstack([np.ones((len(x), 1)), (x - mean) / scale])
-            y = batch[label].to_numpy(dtype=float)
-            eta = z @ theta
-            p = 0.5 * (1.0 + np.tanh(0.5 * eta))
-            loss += float(np.sum(np.logaddexp(0.0, eta) - y * eta))
-            grad += z.T @ (p - y)
-            hess += (z * (p * (1.0 - p))[:, None]).T @ z
-        yield pd.DataFrame({"v": [np.concatenate([[loss], grad, hess.ravel()])]})
-
-    return run
-
-
-def _pass(rows: DataFrame, mean, scale, active, theta, features: str, label: str, n: int):
-    """Mean loss, gradient and Hessian of the smooth part at ``theta``, from one distributed pass."""
-    k = len(theta)
-    partial = rows.mapInPandas(_partial_sums(mean, scale, active, theta, features, label), "v array<double>")
-    summed = partial.select(F.posexplode("v").alias("pos", "x")).groupBy("pos").agg(F.sum("x").alias("x"))
-    values = np.zeros(1 + k + k * k)
-    for r in summed.collect():
-        values[r["pos"]] = r["x"]
-    return values[0] / n, values[1 : 1 + k] / n, values[1 + k :].reshape(k, k) / n
-
-
-def _newton_direction(theta: np.ndarray, grad: np.ndarray, hess: np.ndarray, lam: float) -> np.ndarray:
-    """Minimise ``grad.(u - theta) + (u - theta)' hess (u - theta) / 2 + lam * |u[1:]|_1`` by coordinate descent.
-
-    The residual ``grad + hess (u - theta)`` is updated in place after each
-    coordinate move, so a sweep costs ``k^2`` flops; the problem is model-sized.
+            x = batch.column("features").flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, -1)[:, active]
+            y, fold = (batch.column(c).to_numpy(zero_copy_only=False)[:, None] for c in ("label", "fold"))
+            z = np.column_stack((np.ones(len(x)), (x - mean) / scale))
+            used = fold != skipped
+            margin = z @ points.T
+            p = 0.5 * (1.0 + np.tanh(0.5 * margin))
+            sums[:, 0] += np.where(used, np.logaddexp(0.0, margin) - y * margin, 0.0).sum(0)
+            sums[:, 1 : 1 + size] += (used * (p - y)).T @ z
+            for own, weight in zip(sums, (used * p * (1.0 - p)).T):
+                own[1 + size :] += ((z * weight[:, None]).T @ z)[upper]
+        yield pa.RecordBatch.from_pydict({"point": pa.array(range(len(points)), pa.int32()), "sums": pa.array(list(sums))})
+
+    partial = rows.mapInArrow(add_up, "point int, sums array<double>")
+    cells = partial.select("point", F.posexplode("sums").alias("place", "x"))
+    total = np.zeros((len(points), 1 + size + len(upper[0])))
+    for r in cells.groupBy("point", "place").agg(F.sum("x").alias("x")).collect():
+        total[r["point"], r["place"]] = r["x"]
+    return total
+
+
+def _unpack(sums: np.ndarray, n: int, size: int) -> Sums:
+    hessian = np.zeros((size, size))
+    hessian[np.triu_indices(size)] = sums[1 + size :]
+    hessian += np.triu(hessian, 1).T
+    return sums[0] / n, sums[1 : 1 + size] / n, hessian / n
+
+
+def _quadratic_minimum(slope: np.ndarray, hessian: np.ndarray, weights: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """Minimise ``slope . u + u' hessian u / 2 + weights . |u|`` from ``start``.
+
+    The terms that are not zero are solved for at once, given their signs. If
+    some change sign on the way, the best of the points where one is zero is
+    taken. Then the zero term with the steepest slope joins, until none gains.
+    """
+    size = len(start)
+    curved = hessian + 1e-12 * max(np.trace(hessian), 1e-300) / size * np.eye(size)
+    u, sign = start.copy(), np.sign(start)
+    active, settled = (u != 0) | (weights == 0), False
+    for _ in range(50 * size):
+        if settled:
+            steepness = slope + curved @ u
+            gain = np.where(active, 0.0, np.abs(steepness) - weights)
+            best = int(gain.argmax())
+            if gain[best] <= 1e-13:
+                break
+            active[best], sign[best] = True, -np.sign(steepness[best])
+        on = np.flatnonzero(active)
+        goal = np.zeros(size)
+        goal[on] = np.linalg.solve(curved[np.ix_(on, on)], -(slope + weights * sign)[on])
+        crossing = np.flatnonzero((u * goal < 0) & (weights > 0))
+        points = np.vstack((u + (u[crossing] / (u - goal)[crossing])[:, None] * (goal - u), goal))
+        points[np.arange(len(crossing)), crossing] = 0.0
+        values = points @ slope + ((points @ curved) * points).sum(1) / 2 + np.abs(points) @ weights
+        u = points[values.argmin()]
+        settled = np.array_equal(np.sign(u)[weights > 0], np.where(active, sign, 0.0)[weights > 0])
+        sign, active = np.sign(u), (u != 0) | (weights == 0)
+    return u
+
+
+def _violation(theta: np.ndarray, gradient: np.ndarray, weights: np.ndarray) -> float:
+    """Largest breach of the optimality conditions: a gradient of at most the weight at 0, else of exactly minus it by sign."""
+    fixed = (theta != 0) | (weights == 0)
+    return float(np.where(fixed, np.abs(gradient + weights * np.sign(theta)), np.abs(gradient) - weights).max())
+
+
+def _solve(start: np.ndarray, weights: np.ndarray, free: np.ndarray, tol: float, max_iter: int) -> Generator[np.ndarray, Sums, tuple[np.ndarray, int]]:
+    """Newton steps of one fit: yields the points to measure, returns the optimum and the steps taken.
+
+    Only the ``free`` terms move. Raises RuntimeError if the optimum is not reached.
     """
-    k = len(theta)
-    h = hess.tolist()
-    u = theta.tolist()
-    r = grad.tolist()
-    diag = [max(h[j][j], 1e-300) for j in range(k)]
-    for _ in range(2000):
-        biggest = 0.0
-        for j in range(k):
-            old = u[j]
-            if j == 0:
-                new = old - r[0] / diag[0]
-            else:
-                z = diag[j] * old - r[j]
-                new = (z - lam if z > lam else z + lam if z < -lam else 0.0) / diag[j]
-            delta = new - old
-            if delta != 0.0:
-                row = h[j]
-                for i in range(k):
-                    r[i] += row[i] * delta
-                u[j] = new
-                biggest = max(biggest, abs(delta))
-        if biggest <= 1e-10:
-            break
-    return np.array(u) - theta
-
-
-def _violation(theta: np.ndarray, grad: np.ndarray, lam: float) -> float:
-    """Largest breach of the optimality conditions (intercept gradient 0; |g_j| <= lam, or g_j = -lam sign)."""
-    worst = abs(grad[0])
-    for j in range(1, len(theta)):
-        if theta[j] != 0.0:
-            worst = max(worst, abs(grad[j] + lam * math.copysign(1.0, theta[j])))
-        else:
-            worst = max(worst, abs(grad[j]) - lam)
-    return worst
-
-
-def fit_l1_logistic(
+    theta = start
+    loss, gradient, hessian = yield theta
+    for steps in range(max_iter):
+        breach = _violation(theta[free], gradient[free], weights[free])
+        if breach <= tol:
+            return theta, steps
+        own = hessian[np.ix_(free, free)]
+        target = theta.copy()
+        target[free] = _quadratic_minimum(gradient[free] - own @ theta[free], own, weights[free], theta[free])
+        move = target - theta
+        gain = float(gradient @ move + weights @ (np.abs(target) - np.abs(theta)))
+        current, part = loss + float(weights @ np.abs(theta)), 1.0
+        while True:
+            trial = theta + part * move
+            loss, gradient, hessian = yield trial
+            if loss + weights @ np.abs(trial) <= current + 1e-4 * part * gain + 1e-13 * abs(current):
+                theta = trial
+                break
+            part /= 2
+            if part < 1e-10:
+                raise RuntimeError(f"the fit is stuck {breach:.1e} from the optimality conditions")
+    raise RuntimeError(f"the fit is not finished after {max_iter} steps")
+
+
+def fit_l1_logistic_grid(
     df: DataFrame,
-    reg_param: float,
+    problems: Sequence[Problem],
+    feature_names: Sequence[str],
     features: str = "features",
     label: str = "label",
-    feature_names: Sequence[str] = (),
+    fold: str | None = None,
     tol: float = 1e-5,
     max_iter: int = 300,
     start: L1LogisticModel | None = None,
-) -> L1LogisticModel:
-    """Fit on ``(features array<double>, label 0/1)`` rows at one penalty.
-
-    Stops when the optimality conditions hold within ``tol * 1e-4`` on the
-    standardised scale (so within ``tol`` with a wide margin), after
-    ``max_iter`` Newton steps, or when a step no longer lowers the objective.
-    ``start``, a fit on similar rows, is a warm start. Cache ``df`` when
-    fitting it several times.
+) -> list[L1LogisticModel]:
+    """Fit all ``problems`` on ``(features array<double>, label 0/1, fold)`` rows together.
+
+    ``fold`` names a column of non-negative integers, needed only by problems
+    that leave a fold out. Every fit ends when its optimality conditions hold
+    within ``tol * 1e-4`` on the standardised scale; one that takes over
+    ``max_iter`` steps raises RuntimeError. ``start`` is a fit on similar rows.
+    Persist ``df``: each step reads it once.
     """
-    d = len(df.select(col(features)).first()[0]) if feature_names == () else len(feature_names)
-    rows = df.select(col(features).alias("features"), col(label).cast("double").alias("label"))
-    n, y_mean, mean, std = _moments(rows, "features", "label", d)
-    if n == 0:
-        raise ValueError("no rows to fit")
-    active = std > 0.0
-    m, s = mean[active], std[active]
-    k = int(active.sum()) + 1
-    theta = np.zeros(k)
-    if start is not None:
-        theta[1:] = start.coefficients[active] * s
-        theta[0] = start.intercept + float(np.sum(start.coefficients[active] * m))
-    elif 0.0 < y_mean < 1.0:
-        theta[0] = math.log(y_mean / (1.0 - y_mean))
-    lam = float(reg_param)
-
-    def objective(loss: float, t: np.ndarray) -> float:
-        return loss + lam * float(np.sum(np.abs(t[1:])))
-
-    loss, grad, hess = _pass(rows, m, s, active, theta, "features", "label", n)
-    steps = 0
-    for steps in range(1, max_iter + 1):
-        if _violation(theta, grad, lam) <= tol * 1e-4:
-            break
-        direction = _newton_direction(theta, grad, hess, lam)
-        decrease = float(grad @ direction) + lam * (np.sum(np.abs(theta[1:] + direction[1:])) - np.sum(np.abs(theta[1:])))
-        if decrease >= 0.0:
-            break
-        current = objective(loss, theta)
-        t, accepted = 1.0, False
-        while t > 1e-10:
-            trial = theta + t * direction
-            t_loss, t_grad, t_hess = _pass(rows, m, s, active, trial, "features", "label", n)
-            if objective(t_loss, trial) <= current + 1e-4 * t * decrease:
-                theta, loss, grad, hess, accepted = trial, t_loss, t_grad, t_hess, True
-                break
-            t *= 0.5
-        if not accepted:
-            break
-
-    beta = np.zeros(d)
-    beta[active] = theta[1:] / s
-    intercept = float(theta[0] - np.sum(theta[1:] * m / s))
-    return L1LogisticModel(beta, intercept, lam, list(feature_names), steps)
+    number = F.lit(0) if fold is None else col(fold)
+    rows = df.select(col(features).alias("features"), col(label).cast("double").alias("label"), number.cast("int").alias("fold"))
+    folds = _fold_moments(rows, len(feature_names))
+    scaling = _moments(folds, None)
+    own = [_moments(folds, p.left_out) for p in problems]
+    active = scaling.deviation > 0
+    mean, scale = scaling.mean[active], scaling.deviation[active]
+
+    solvers = []
+    for problem, moments in zip(problems, own):
+        theta = np.zeros(1 + len(scale))
+        free = np.append(True, moments.deviation[active] > 0)
+        if start is not None:
+            theta[1:] = np.where(free[1:], start.coefficients[active] * scale, 0.0)
+            theta[0] = start.intercept + float(start.coefficients[active] @ mean)
+        elif 0 < moments.positive < 1:
+            theta[0] = math.log(moments.positive / (1 - moments.positive))
+        weights = problem.reg_param * np.append(0.0, moments.deviation[active] / scale)
+        solvers.append(_solve(theta, weights, free, tol * 1e-4, max_iter))
+
+    trials, fitted = {i: next(s) for i, s in enumerate(solvers)}, {}
+    while trials:
+        order = list(trials)
+        sums = _measure(rows, scaling, np.array([trials[i] for i in order]), [problems[i].left_out for i in order])
+        for i, found in zip(order, sums):
+            try:
+                trials[i] = solvers[i].send(_unpack(found, own[i].n, 1 + len(scale)))
+            except StopIteration as finished:
+                fitted[i] = finished.value
+                del trials[i]
+
+    models = []
+    for i, problem in enumerate(problems):
+        theta, steps = fitted[i]
+        beta = np.zeros(len(feature_names))
+        beta[active] = theta[1:] / scale
+        intercept = float(theta[0] - theta[1:] @ (mean / scale))
+        models.append(L1LogisticModel(beta, intercept, float(problem.reg_param), list(feature_names), steps, deviations=own[i].deviation))
+    return models
+
+
+def fit_l1_logistic(df: DataFrame, reg_param: float, feature_names: Sequence[str], **options) -> L1LogisticModel:
+    """One fit on all rows; ``options`` as in ``fit_l1_logistic_grid``."""
+    return fit_l1_logistic_grid(df, [Problem(reg_param)], feature_names, **options)[0]

@@ -52,23 +52,20 @@ def value_counts(df: DataFrame, cols: str | Sequence[str]) -> DataFrame:
 def distinct_counts(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     """Exact distinct values per column, NULL counting as one value when present.
 
-    NaN is one value and 0.0 equals -0.0 (Spark normalises floating keys).
-    All columns share one aggregation, which Spark plans as one expand and a
-    two-level partial aggregation.
+    NaN is one value and 0.0 equals -0.0. Every cell becomes a narrow
+    ``(column, value as text)`` pair; pairs are made distinct before and after
+    one shuffle and then counted.
     """
     names = list(df.columns if cols is None else cols)
-    exprs = []
-    for i, c in enumerate(names):
-        has_null = F.max(F.when(col(c).isNull(), 1).otherwise(0))
-        exprs.append((F.count_distinct(col(c)) + has_null).alias(f"c{i}"))
-    agg = df.agg(*exprs)
-    return _rows_from_columns(
-        agg,
-        [
-            F.struct(F.lit(c).alias("column_name"), F.col(f"c{i}").cast("bigint").alias("n_distinct"))
-            for i, c in enumerate(names)
-        ],
-    )
+
+    def text(name: str) -> Column:
+        value = col(name)
+        if isinstance(df.schema[name].dataType, (T.FloatType, T.DoubleType)):
+            value = F.when(value == 0, F.lit(0).cast(df.schema[name].dataType)).otherwise(value)
+        return value.cast("string")
+
+    cells = df.select(F.inline(F.array(*(F.struct(F.lit(c).alias("column_name"), text(c).alias("value")) for c in names))))
+    return cells.distinct().groupBy("column_name").agg(F.count("*").alias("n_distinct"))
 
 
 def approx_distinct_counts(df: DataFrame, cols: Sequence[str] | None = None, rsd: float = 0.01) -> DataFrame:

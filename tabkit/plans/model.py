@@ -4,14 +4,12 @@ Labels come from class frequency over all cleaned rows before any split: the
 commoner class is 0.0, so the rarer one is positive (ties alphabetical).
 Rows are split 90/10 and the training rows cut into three folds by salted MD5
 buckets of the row key, so copies of a row always fall on the same side and
-the assignment never depends on partitioning. The classifier is Spark's
-binary L1 logistic regression with the fixed settings of
-``tabkit.operators.train``; the penalty is tuned by mean fold ROC AUC of the
-margin, and the winner is refitted on all training rows.
-
-The fits solve the penalised objective to its optimum by distributed
-proximal Newton steps (``tabkit.operators.l1_logistic``). The tuned model
-keeps the label mapping, the feature order, the grid with every fold's AUC,
+the assignment never depends on partitioning. The penalty of the L1 logistic
+regression is tuned by mean fold ROC AUC of the margin, and the winner is
+refitted on all training rows.
+
+The fits of all folds and penalties advance together, by distributed proximal
+Newton steps (``tabkit.operators.l1_logistic``). The tuned model keeps the label mapping, the feature order, the grid with every fold's AUC,
 and the refitted winner; it is saved as small Parquet tables and scores rows
 with native column expressions.
 """
@@ -28,8 +26,8 @@ from pyspark.sql import functions as F
 
 from tabkit.functions import col, hash_bucket
 from tabkit.operators import evaluate, features
-from tabkit.operators.l1_logistic import L1LogisticModel, fit_l1_logistic as fit_l1
-from tabkit.plans.catalogue import CLASS, KEY, RATIO, RATIO_ERR_HIGH, RATIO_ERR_LOW, catalogue
+from tabkit.operators.l1_logistic import L1LogisticModel, Problem, fit_l1_logistic_grid
+from tabkit.plans.catalogue import CLASS, KEY, RATIO, RATIO_ERR_HIGH, RATIO_ERR_LOW, catalogue, learnable_rows
 from tabkit.plans.cleaning import clean_catalogue
 from tabkit.session import run_dir
 
@@ -120,13 +118,22 @@ def _best_index(means: list[float | None]) -> int:
     return -max(ranked)[1]
 
 
-def _auc(scored: DataFrame) -> float | None:
-    return evaluate.roc_auc(scored, "margin", "label").first()["auc"]
+def fit_grid(rows: DataFrame, problems: Sequence[Problem], names: Sequence[str], start: L1LogisticModel | None = None) -> list[L1LogisticModel]:
+    """Fit the classifier for every problem on ``(features, label, fold)`` rows."""
+    return fit_l1_logistic_grid(rows, problems, names, fold="fold", tol=SETTINGS["tol"], max_iter=SETTINGS["max_iter"], start=start)
+
+
+def fit(rows: DataFrame, reg_param: float, names: Sequence[str], start: L1LogisticModel | None = None) -> L1LogisticModel:
+    """Fit the classifier at one penalty, optionally from a warm start."""
+    return fit_grid(rows, [Problem(reg_param)], names, start)[0]
 
 
-def fit(rows: DataFrame, reg_param: float, names, start: L1LogisticModel | None = None) -> L1LogisticModel:
-    """Fit the classifier at one penalty on ``(features, label)`` rows, optionally from a warm start."""
-    return fit_l1(rows, reg_param, feature_names=names, tol=SETTINGS["tol"], max_iter=SETTINGS["max_iter"], start=start)
+def held_out_aucs(rows: DataFrame, models: dict[int, list[L1LogisticModel]]) -> list[list[float | None]]:
+    """ROC AUC per grid point and fold: each fold's rows scored by the models that left it out."""
+    margins = F.coalesce(*(F.when(F.col("fold") == f, F.array(*(m.margin() for m in fits))) for f, fits in models.items()))
+    scored = rows.where(F.col("fold").isin(list(models))).select("fold", "label", F.posexplode(margins).alias("grid_index", "margin"))
+    found = {(r["grid_index"], r["fold"]): r["auc"] for r in evaluate.auc_by_group(scored, "margin", "label", "grid_index", "fold").collect()}
+    return [[found.get((i, f)) for f in models] for i in range(len(next(iter(models.values()))))]
 
 
 def tune(prep: Prepared, grid: Sequence[float] = REG_GRID) -> TunedModel:
@@ -135,19 +142,13 @@ def tune(prep: Prepared, grid: Sequence[float] = REG_GRID) -> TunedModel:
     For each fold and grid point the fit uses the training rows outside the
     fold and scores the fold's rows; on a tie the lower grid index wins.
     """
-    train_rows = prep.train
-    fold_aucs: list[list[float | None]] = [[] for _ in grid]
-    last: list[L1LogisticModel | None] = [None for _ in grid]
-    for f in range(FOLDS):
-        fitting = train_rows.where(F.col("fold") != f)
-        held = train_rows.where(F.col("fold") == f)
-        for i, reg in enumerate(grid):
-            # The fit of the previous fold at the same penalty is a close warm start.
-            last[i] = fit(fitting, reg, prep.feature_names, start=last[i])
-            fold_aucs[i].append(_auc(last[i].transform(held)))
+    problems = [Problem(reg, fold) for fold in range(FOLDS) for reg in grid]
+    fits = fit_grid(prep.train, problems, prep.feature_names)
+    models = {fold: fits[fold * len(grid) : (fold + 1) * len(grid)] for fold in range(FOLDS)}
+    fold_aucs = held_out_aucs(prep.train, models)
     means = [None if any(a is None for a in f) else float(np.mean(f)) for f in fold_aucs]
     best = _best_index(means)
-    refit = fit(train_rows, grid[best], prep.feature_names, start=last[best])
+    refit = fit(prep.train, grid[best], prep.feature_names, start=models[0][best])
     return TunedModel(prep.labels, prep.feature_names, [float(g) for g in grid], fold_aucs, best, refit)
 
 
@@ -216,7 +217,7 @@ def load_tuned(spark: SparkSession, path: str) -> TunedModel:
 
 def index_labels(spark: SparkSession, table_dir: str) -> DataFrame:
     """The two classes with their numeric label and row count, over all cleaned rows."""
-    return features.index_labels(clean_catalogue(catalogue(spark, table_dir)), CLASS)
+    return features.index_labels(learnable_rows(catalogue(spark, table_dir)), CLASS)
 
 
 INDEX_LABELS_SQL = (
@@ -238,7 +239,7 @@ def standardize_features(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def train_test_split(spark: SparkSession, table_dir: str) -> DataFrame:
     """Per distinct cleaned rowid: its hash bucket and side (train or test)."""
-    return features.split_assignment(clean_catalogue(catalogue(spark, table_dir)), KEY, TEST_SHARE, SEED)
+    return features.split_assignment(learnable_rows(catalogue(spark, table_dir)), KEY, TEST_SHARE, SEED)
 
 
 TRAIN_TEST_SPLIT_SQL = (
@@ -250,8 +251,8 @@ TRAIN_TEST_SPLIT_SQL = (
 
 def fold_assignment(spark: SparkSession, table_dir: str) -> DataFrame:
     """Per distinct training rowid: its cross-validation fold."""
-    cleaned = clean_catalogue(catalogue(spark, table_dir))
-    training = features.with_split(cleaned.select(col(KEY)), KEY, TEST_SHARE, SEED).where(F.col("split") == "train")
+    rows = learnable_rows(catalogue(spark, table_dir))
+    training = features.with_split(rows.select(col(KEY)), KEY, TEST_SHARE, SEED).where(F.col("split") == "train")
     keys = training.select(col(KEY)).distinct()
     return keys.select(col(KEY), hash_bucket(col(KEY), "fold", SEED, FOLDS).cast("int").alias("fold"))
 
@@ -299,9 +300,10 @@ def holdout_validate(spark: SparkSession, table_dir: str) -> DataFrame:
     prep = prepared(spark, table_dir)
     try:
         cut = int(round(HOLDOUT_TRAIN_RATIO * 10000))
-        in_fit = hash_bucket(col(KEY), "holdout", SEED, 10000) < cut
-        fitting, held = prep.train.where(in_fit), prep.train.where(~in_fit)
-        aucs = [_auc(fit(fitting, r, prep.feature_names).transform(held)) for r in REG_GRID]
+        held = hash_bucket(col(KEY), "holdout", SEED, 10000) >= cut
+        rows = prep.train.withColumn("fold", held.cast("int"))
+        fits = fit_grid(rows, [Problem(r, 1) for r in REG_GRID], prep.feature_names)
+        aucs = [auc for (auc,) in held_out_aucs(rows, {1: fits})]
         best = _best_index(aucs)
         refit = fit(prep.train, REG_GRID[best], prep.feature_names)
         nonzero = int(np.count_nonzero(refit.coefficients))
