@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.feature import StringIndexerModel, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,11 +20,6 @@ def label_order(df: DataFrame, class_col: str) -> list[str]:
     return [r["c"] for r in counts.orderBy(F.desc("count"), F.asc("c")).collect()]
 
 
-def label_indexer(labels: Sequence[str], class_col: str, out: str = "label") -> StringIndexerModel:
-    """A fitted indexer mapping ``labels[i]`` to ``float(i)``, usable in a saved pipeline."""
-    return StringIndexerModel.from_labels(list(labels), inputCol=class_col, outputCol=out, handleInvalid="error")
-
-
 def index_labels(df: DataFrame, class_col: str, labels: Sequence[str] | None = None) -> DataFrame:
     """Per class present: ``(class, label, n)``; labels by frequency unless pinned by ``labels``."""
     order = list(labels) if labels is not None else label_order(df, class_col)
@@ -67,37 +61,25 @@ def training_frame(df: DataFrame, key: str, class_col: str, labels: Sequence[str
     )
 
 
-def assemble_features(df: DataFrame, cols: Sequence[str], out: str = "features") -> DataFrame:
-    """Pack the columns into an ML vector column, in the order given."""
-    return VectorAssembler(inputCols=list(cols), outputCol=out, handleInvalid="error").transform(df)
-
-
 def standardize_features(df: DataFrame, features: str = "features", with_mean: bool = True, with_std: bool = True) -> DataFrame:
     """Centre each element of an ``array<double>`` feature column and divide by its sample deviation.
 
-    Means and deviations come from grouped aggregations over the element
-    positions, combined map-side, so only one row per feature reaches the
-    driver. A first pass gives a rough mean per feature; a second takes ``avg``
-    and ``stddev_samp`` of the values shifted by it, which keeps the rounding
-    error of large, tightly spread features away from the result. A feature
-    with deviation 0 becomes 0.
+    A first pass gives a rough mean per feature; a second takes the mean and
+    deviation of the values shifted by it, which keeps the rounding error of
+    large, tightly spread features away from the result. A feature with
+    deviation 0 becomes 0. No rows give no rows.
     """
-    def position_stats(shift: list[float]) -> dict:
-        shift_arr = F.array(*[F.lit(v) for v in shift]) if shift else None
-        exploded = df.select(F.posexplode(col(features)).alias("_j", "_x"))
-        x = F.col("_x") - shift_arr[F.col("_j")] if shift_arr is not None else F.col("_x")
-        rows = exploded.groupBy("_j").agg(F.avg(x).alias("m"), F.stddev_samp(x).alias("s")).collect()
-        return {r["_j"]: r for r in rows}
-
-    rough = position_stats([])
-    shift = [float(rough[j]["m"]) if rough[j]["m"] is not None else 0.0 for j in range(len(rough))]
-    by_pos = position_stats(shift)
-    means = [
-        shift[j] + float(by_pos[j]["m"]) if with_mean and by_pos[j]["m"] is not None else 0.0 for j in range(len(by_pos))
-    ]
-    devs = [float(by_pos[j]["s"]) if with_std and by_pos[j]["s"] is not None else 1.0 for j in range(len(by_pos))]
-    mean_arr = F.array(*[F.lit(m) for m in means]) if means else F.array().cast("array<double>")
-    dev_arr = F.array(*[F.lit(d) for d in devs]) if devs else F.array().cast("array<double>")
+    x = col(features)
+    size = df.select(F.size(x)).first()
+    places = range(size[0] if size else 0)
+    if not places:
+        return df
+    shift = [m or 0.0 for m in df.agg(*(F.avg(x[j]) for j in places)).first()]
+    shifted = [x[j] - F.lit(m) for j, m in enumerate(shift)]
+    found = df.agg(F.array(*map(F.avg, shifted)), F.array(*map(F.stddev_samp, shifted))).first()
+    means = [m + (rest or 0.0) if with_mean else 0.0 for m, rest in zip(shift, found[0])]
+    devs = [s if with_std and s is not None else 1.0 for s in found[1]]
+    mean_arr, dev_arr = (F.array(*map(F.lit, v)) for v in (means, devs))
     scaled = F.transform(
         col(features),
         lambda x, j: F.when(dev_arr[j] == 0, F.lit(0.0)).otherwise((x - mean_arr[j]) / dev_arr[j]),

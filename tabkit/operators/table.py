@@ -1,10 +1,10 @@
-"""Projections, row filters, joins, ordering and derived columns."""
+"""Projections, row filters, joins, ordering and removal of copies."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabkit.functions import col
@@ -75,22 +75,6 @@ def rank_top_k_per_group(
     return ranked.where(F.col(rank_col) <= k)
 
 
-def preview(df: DataFrame, n: int = 20, order_by: Sequence[str] | None = None) -> DataFrame:
-    """The first ``n`` rows; deterministic only with ``order_by``."""
-    if order_by:
-        df = df.orderBy(*[col(c) for c in order_by])
-    return df.limit(n)
-
-
-def derive_column(df: DataFrame, name: str, fn: Callable[..., Column], cols: Sequence[str]) -> DataFrame:
-    """Add ``name`` computed by ``fn`` from other columns.
-
-    ``fn`` receives the columns and returns a Column: a native expression
-    (kept inside whole-stage code generation) or a ``pandas_udf``.
-    """
-    return df.withColumn(name, fn(*[col(c) for c in cols]))
-
-
 def dedup_on_key(df: DataFrame, key: str) -> DataFrame:
     """One row per distinct ``key``, for tables where equal keys mean identical rows.
 

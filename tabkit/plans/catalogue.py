@@ -358,7 +358,7 @@ def catalogue_row_checks(spark: SparkSession, table_dir: str, quarantine: str |
     broken = row_rule_violations(df).checkpoint(eager=True)
     per_row = broken.groupBy(col(KEY)).agg(F.sort_array(F.collect_set("rule")).alias("rules"))
     target = quarantine or quarantine_dir(spark, "catalogue_row_checks")
-    table.dedup_on_key(df, KEY).join(per_row, KEY, "inner").write.mode("overwrite").parquet(target)
+    table.dedup_on_key(df.join(per_row, KEY), KEY).write.mode("overwrite").parquet(target)
     return broken
 
 

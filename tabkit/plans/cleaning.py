@@ -18,7 +18,7 @@ All other steps are projections and filters that Spark fuses into the scan.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,8 +35,9 @@ from tabkit.plans.catalogue import (
     RATIO_ERR_LOW,
     catalogue,
 )
-from tabkit.session import run_dir
+from tabkit.session import output_dir
 from tabkit.sources import files
+from tabkit.sources.versions import publish
 
 
 def clean_table(
@@ -86,30 +87,29 @@ def write_reports(reports: dict[str, DataFrame], folder: str) -> None:
         report.coalesce(1).write.mode("overwrite").parquet(f"{folder}/{name}")
 
 
-def write_clean_csv(cleaned: DataFrame, folder: str) -> DataFrame:
-    """Write the cleaned table as one CSV file with a header (replacing earlier output) and read it back.
-
-    The single file is made by a final shuffle into one partition, so all
-    work before it stays parallel. Reading back with the known schema avoids
-    an inference pass.
-    """
-    files.write_csv(cleaned, folder, single_file=True)
-    return files.read_csv(cleaned.sparkSession, folder, schema=cleaned.schema, comment=None)
+def read_clean_csv(cleaned: DataFrame, folder: str) -> DataFrame:
+    """Read back the table ``cleaned`` from a version's CSV file; its known schema avoids an inference pass."""
+    return files.read_csv(cleaned.sparkSession, f"{folder}/clean", schema=cleaned.schema, comment=None)
 
 
 def run_clean_catalogue(raw: DataFrame, out: str) -> DataFrame:
     """The whole cleaning job on a raw catalogue: reports, cleaning and a single CSV file.
 
-    Reruns write the same files to the same places, replacing what a stopped
-    run may have left, so a rerun after a stop gives the same output.
+    Everything is published as one new version of ``out``, so readers never
+    see a half-written one, and a rerun after a stop gives the same output.
     """
-    write_reports(profile_reports(raw), f"{out}/reports")
-    return write_clean_csv(clean_catalogue(raw), f"{out}/clean")
+    cleaned = clean_catalogue(raw)
+
+    def write(folder: str) -> None:
+        write_reports(profile_reports(raw), f"{folder}/reports")
+        files.write_csv(cleaned, f"{folder}/clean", single_file=True)
+
+    return read_clean_csv(cleaned, publish(raw.sparkSession, out, write))
 
 
 def clean_catalogue_job(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Clean the stored catalogue into a new run folder and return the written table."""
-    return run_clean_catalogue(catalogue(spark, table_dir), run_dir(spark, "clean_catalogue"))
+    """Clean the stored catalogue, replacing the output of earlier runs, and return the written table."""
+    return run_clean_catalogue(catalogue(spark, table_dir), output_dir(spark, "clean_catalogue"))
 
 
 def clean_rows_sql(source: str, survivors: Sequence[str]) -> str:
@@ -143,23 +143,33 @@ CLEAN_CATALOGUE_SQL = clean_rows_sql("koi_cumulative", CLEAN_CATALOGUE_SURVIVORS
 def run_clean_exports(lines: DataFrame, out: str) -> DataFrame:
     """The whole job from raw export lines: ingest with the schema, quarantine, clean, one CSV file.
 
-    Every line is classified once and stored under ``out/lines`` by kind:
-    the quarantine of malformed lines and the well-formed rows. The stored
-    rows, without path and line number, are cleaned like the catalogue and
-    written to ``out/clean``. Each step replaces its own earlier output, so a rerun
-    after a stop gives the same result.
+    Every line is classified once and stored by kind: the quarantine of
+    malformed lines and the well-formed rows. The stored rows, without path and
+    line number, are cleaned like the catalogue. All of it is published as one
+    new version of ``out``.
     """
     from tabkit.plans.exports import ingest_exports
 
-    rows = ingest_exports(lines, f"{out}/lines").drop("path", "line_no")
-    return write_clean_csv(clean_catalogue(rows), f"{out}/clean")
+    return _publish_cleaned(lines.sparkSession, out, lambda folder: ingest_exports(lines, f"{folder}/lines").drop("path", "line_no"))
+
+
+def _publish_cleaned(spark: SparkSession, out: str, prepare: Callable[[str], DataFrame]) -> DataFrame:
+    """Publish the rows that ``prepare`` stores in a version's folder, cleaned into one CSV file beside them."""
+    cleaned = []
+
+    def write(folder: str) -> None:
+        cleaned.append(clean_catalogue(prepare(folder)))
+        files.write_csv(cleaned[0], f"{folder}/clean", single_file=True)
+
+    folder = publish(spark, out, write)
+    return read_clean_csv(cleaned[0], folder)
 
 
 def clean_exports_job(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Ingest and clean the stored raw export lines into a new run folder."""
+    """Ingest and clean the stored raw export lines, replacing the output of earlier runs."""
     from tabkit.plans.exports import export_lines
 
-    return run_clean_exports(export_lines(spark, table_dir), run_dir(spark, "clean_exports"))
+    return run_clean_exports(export_lines(spark, table_dir), output_dir(spark, "clean_exports"))
 
 
 # Header columns of the exports that survive their cleaning on the stored tables.
@@ -169,32 +179,29 @@ CLEAN_EXPORTS_SURVIVORS = ("koi_score", "koi_period", "koi_time0_err1", "koi_ror
 def run_clean_revised_catalogue(raw: DataFrame, revisions: DataFrame, out: str) -> DataFrame:
     """Merge the latest revisions into the catalogue, store it, then clean it into one CSV file.
 
-    The merged catalogue is written to ``out/catalogue`` (replacing earlier
-    output) and the cleaning reads that stored table, so the cleaning's scans
-    do not redo the merge.
+    The cleaning reads the stored catalogue, so its scans do not redo the
+    merge. Both are published as one new version of ``out``.
     """
     from tabkit.plans.revisions import merge_latest_revisions
 
     spark = raw.sparkSession
-    merged = merge_latest_revisions(raw, revisions)
-    merged.write.mode("overwrite").parquet(f"{out}/catalogue")
-    stored = spark.read.parquet(f"{out}/catalogue")
-    return write_clean_csv(clean_catalogue(stored), f"{out}/clean")
+
+    def merge(folder: str) -> DataFrame:
+        merge_latest_revisions(raw, revisions).write.parquet(f"{folder}/catalogue")
+        return spark.read.parquet(f"{folder}/catalogue")
+
+    return _publish_cleaned(spark, out, merge)
 
 
 def clean_revised_catalogue_job(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Clean the catalogue with current classes into a new run folder."""
+    """Clean the catalogue with current classes, replacing the output of earlier runs."""
     from tabkit.plans.revisions import revisions
 
     return run_clean_revised_catalogue(
-        catalogue(spark, table_dir), revisions(spark, table_dir), run_dir(spark, "clean_revised_catalogue")
+        catalogue(spark, table_dir), revisions(spark, table_dir), output_dir(spark, "clean_revised_catalogue")
     )
 
 
-def learnable_label(class_col: str = CLASS):
-    """1.0 for CONFIRMED, 0.0 for FALSE POSITIVE."""
-    return F.when(col(class_col) == "CONFIRMED", F.lit(1.0)).when(col(class_col) == "FALSE POSITIVE", F.lit(0.0))
-
 CLEAN_CATALOGUE_JOB_SQL = CLEAN_CATALOGUE_SQL
 
 

@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from tabkit.functions import col
 from tabkit.operators import table
 from tabkit.plans.catalogue import CLASS, KEY, SCORE, VALID_CLASSES, catalogue
-from tabkit.session import quarantine_dir, shared_root
+from tabkit.session import output_dir, quarantine_dir, shared_root
 from tabkit.session import table as read_table
+from tabkit.sources.versions import publish_table
 
 REVISIONS = "koi_revisions"
 REVISION = "revision_id"
@@ -105,8 +106,17 @@ def merge_latest_revisions(cat: DataFrame, revs: DataFrame) -> DataFrame:
 
 
 def apply_latest_revisions(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The catalogue, one row per rowid, with each row's latest revised class and score."""
-    return merge_latest_revisions(catalogue(spark, table_dir), revisions(spark, table_dir))
+    """Merge the latest revisions into the stored catalogue, one row per rowid, and return the stored table."""
+    return store_merged(catalogue(spark, table_dir), revisions(spark, table_dir), output_dir(spark, "current_catalogue"))
+
+
+def store_merged(cat: DataFrame, revs: DataFrame, stored: str) -> DataFrame:
+    """Publish the merged catalogue as the new version of the table ``stored``.
+
+    A run that stops midway leaves the earlier version in place, and running
+    it again gives the same table.
+    """
+    return publish_table(merge_latest_revisions(cat, revs), stored)
 
 
 APPLY_LATEST_REVISIONS_SQL = (
@@ -156,7 +166,7 @@ def revision_checks(spark: SparkSession, table_dir: str, quarantine: str | None
     broken = revision_rule_violations(revs, catalogue(spark, table_dir)).checkpoint(eager=True)
     per_revision = broken.groupBy(col(REVISION)).agg(F.sort_array(F.collect_set("rule")).alias("rules"))
     target = quarantine or quarantine_dir(spark, "revision_checks")
-    dedup_revision_rows(revs).join(per_revision, REVISION, "inner").write.mode("overwrite").parquet(target)
+    dedup_revision_rows(revs.join(per_revision, REVISION)).write.mode("overwrite").parquet(target)
     return broken
 
 

@@ -37,6 +37,11 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark)}/tabkit/{job}-{uuid.uuid4().hex[:12]}"
 
 
+def output_dir(spark: SparkSession, job: str) -> str:
+    """The folder that every run of ``job`` publishes its output in, under the configured shared folder."""
+    return f"{spark.conf.get('spark.checkpoint.dir', None) or shared_root(spark)}/tabkit-output/{job}"
+
+
 def table(spark: SparkSession, table_dir: str, name: str):
     """Read the Parquet table ``name`` stored in ``table_dir``."""
     return spark.read.parquet(f"{table_dir}/{name}.parquet")

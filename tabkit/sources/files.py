@@ -19,7 +19,8 @@ from tabkit.functions import col, strip_line_end
 
 # CSV options that make a write/read round trip exact: NULL is written as \N
 # (so it stays apart from the empty string, which Spark writes as ""), quotes
-# are doubled, spaces are kept, and a value may span lines.
+# are doubled, spaces are kept, and a value may span lines. Text that begins with
+# a backslash gets one more, so that it is never taken for NULL.
 LOSSLESS_CSV = {
     "nullValue": "\\N",
     "quote": '"',
@@ -123,14 +124,20 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False, mode: str = "
     writer.csv(path)
 
 
+def _text_columns(df: DataFrame) -> list[str]:
+    return [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
+
+
 def write_csv_lossless(df: DataFrame, path: str, single_file: bool = False, mode: str = "overwrite") -> None:
     """``write_csv`` with the options of an exact round trip."""
-    write_csv(df, path, single_file=single_file, mode=mode, **LOSSLESS_CSV)
+    marked = {c: F.when(col(c).startswith("\\"), F.concat(F.lit("\\"), col(c))).otherwise(col(c)) for c in _text_columns(df)}
+    write_csv(df.withColumns(marked), path, single_file=single_file, mode=mode, **LOSSLESS_CSV)
 
 
 def read_csv_lossless(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
     """Read back a folder written by ``write_csv_lossless`` with the given schema."""
-    return read_csv(spark, path, schema=schema, comment=None, mode="FAILFAST", **LOSSLESS_CSV)
+    df = read_csv(spark, path, schema=schema, comment=None, mode="FAILFAST", **LOSSLESS_CSV)
+    return df.withColumns({c: F.when(col(c).startswith("\\"), F.substring(col(c), 2, F.length(col(c)))).otherwise(col(c)) for c in _text_columns(df)})
 
 
 def columns_schema(columns: Sequence[tuple[str, str]]) -> str:

@@ -2,14 +2,11 @@
 
 Every job reads a landing folder as a file stream, so each file is taken
 once: progress lives in the query's checkpoint folder, and a restart resumes
-after the last committed batch, neither losing nor repeating files. Sinks are
-written from ``foreachBatch`` so that re-running a batch after a failure
-writes the same result again:
-
-- aggregates keyed by a column are upserted into a table bucketed by a hash
-  of the key; only the buckets a batch touches are rewritten (dynamic
-  partition overwrite), and a replayed batch writes the same rows;
-- appended rows go to a folder named after the batch, replaced on replay.
+after the last committed batch. A batch only ever writes its own folder, so one
+that stops midway loses nothing of the others, and its repetition replaces just
+what it had written itself. Batches store partial results: counts that add up,
+or the latest revision so far of each row. They are merged when the result is
+read, which needs no state between batches and rewrites no table.
 
 ``run`` starts the query, processes everything available and stops
 (``availableNow``); call it again when more files arrive.
@@ -25,145 +22,86 @@ from pyspark.sql import types as T
 
 from tabkit.functions import col
 from tabkit.operators import text
-from tabkit.plans.catalogue import CLASS, KEY, SCORE, learnable_rows, feature_candidates
+from tabkit.plans.catalogue import CLASS, feature_candidates, learnable_rows
 from tabkit.plans.cleaning import clean_catalogue
-from tabkit.plans.exports import EXPORT_COLUMNS
+from tabkit.plans.exports import EXPORT_COLUMNS, stored_rows
 from tabkit.plans.revisions import latest_per_row
-from tabkit.session import shared_root
 from tabkit.sources import exports, files
+from tabkit.sources.versions import publish_table
+
+# Bytes of files taken per batch; a batch holds at least one file.
+BATCH_BYTES = 8 << 30
+
+
+def run(stream: DataFrame, partial: Callable[[DataFrame], DataFrame], out: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
+    """Store ``partial`` of every batch available now under ``out/batches`` and return what all batches so far stored."""
 
-# Hash buckets of an upserted table: a batch rewrites only the buckets its keys fall in.
-UPSERT_BUCKETS = 32
-# Text files taken per batch; they are small, so a batch takes many.
-TEXT_FILES_PER_BATCH = 64
-
-
-def run(stream: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint: str, mode: str = "update") -> None:
-    """Process every file available now through ``sink`` and stop; progress is kept in ``checkpoint``."""
-    query = (
-        stream.writeStream.outputMode(mode)
-        .foreachBatch(sink)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        partial(batch).write.mode("overwrite").partitionBy(*partition_by).parquet(f"{out}/batches/batch={batch_id}")
+
+    query = stream.writeStream.foreachBatch(sink).option("checkpointLocation", f"{out}/checkpoint").trigger(availableNow=True).start()
     query.awaitTermination()
+    return stream.sparkSession.read.parquet(f"{out}/batches").drop("batch")
 
 
-def upsert_by_key(batch: DataFrame, table: str, key: str, buckets: int = UPSERT_BUCKETS) -> None:
-    """Replace or insert ``batch`` rows into ``table`` by ``key`` (one row per key in both; NULL is a key).
+def _rows(spark: SparkSession, landing: str, schema: T.StructType) -> DataFrame:
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", BATCH_BYTES).parquet(landing)
 
-    The table is partitioned by ``bucket = pmod(xxhash64(key), buckets)``. The
-    touched buckets are read, merged with the batch, materialised in the
-    shared checkpoint folder (so the write does not read what it replaces)
-    and overwritten partition by partition.
-    """
-    spark = batch.sparkSession
-    updates = batch.withColumn("bucket", F.pmod(F.xxhash64(col(key)), F.lit(buckets)).cast("int"))
-    touched = [r["bucket"] for r in updates.select("bucket").distinct().collect()]
-    if not touched:
-        return
-    try:
-        existing = spark.read.parquet(table).where(F.col("bucket").isin(touched))
-        keys = updates.select(col(key).alias("_key"))
-        kept = existing.join(keys, col(key).eqNullSafe(F.col("_key")), "left_anti")
-        merged = kept.unionByName(updates)
-    except Exception as missing:
-        if "PATH_NOT_FOUND" not in str(missing) and "UNABLE_TO_INFER_SCHEMA" not in str(missing):
-            raise
-        merged = updates
-    shared_root(spark)
-    merged = merged.checkpoint(eager=True)
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(table)
-    )
-
-
-def read_upserted(spark: SparkSession, table: str) -> DataFrame:
-    """An upserted table without its bucket column."""
-    return spark.read.parquet(table).drop("bucket")
-
-
-def append_batch(batch: DataFrame, folder: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> None:
-    """Write one batch to ``folder/batch=<id>``, replacing what an earlier attempt of it left."""
-    writer = batch.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(f"{folder}/batch={batch_id}")
+
+def _text_lines(spark: SparkSession, landing: str, path: str) -> DataFrame:
+    """Lines of text files under ``<path>=<name>`` folders, as ``tabkit.sources.files.write_text_files`` writes them."""
+    schema = T.StructType([T.StructField("value", T.StringType()), T.StructField(path, T.StringType())])
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", BATCH_BYTES).option("lineSep", "\n").text(landing)
 
 
 def class_counts(spark: SparkSession, landing: str, schema: T.StructType, out: str) -> DataFrame:
-    """Rows per class value (NULL a group) over all catalogue files that arrived in ``landing``.
-
-    The running counts are the stream's state; each batch upserts the
-    classes it changed into ``out/counts``.
-    """
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(landing)
-    counts = stream.groupBy(col(CLASS)).count()
-    run(counts, lambda b, _: upsert_by_key(b, f"{out}/counts", CLASS), f"{out}/checkpoint")
-    return read_upserted(spark, f"{out}/counts")
+    """Rows per class value (NULL a group) over all catalogue files that arrived in ``landing``."""
+    counts = run(_rows(spark, landing, schema), lambda b: b.groupBy(col(CLASS)).count(), out)
+    return counts.groupBy(col(CLASS)).agg(F.sum("count").alias("count"))
 
 
 def latest_disposition(spark: SparkSession, landing: str, schema: T.StructType, out: str) -> DataFrame:
     """Each revised row's latest revision over all revision files that arrived in ``landing``.
 
-    The stream keeps, per rowid, the greatest ``(revised_at, revision_id)``
-    revision seen; there is no watermark, so a revision however late still
-    replaces an older one, and a late older one changes nothing. Changed rows
-    are upserted into ``out/latest`` keyed by rowid.
+    A revision however late still replaces an older one, and a late older one
+    changes nothing. The result is published as the new version of the table
+    ``out/latest``, which has one row per rowid.
     """
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(landing)
-    run(latest_per_row(stream), lambda b, _: upsert_by_key(b, f"{out}/latest", KEY), f"{out}/checkpoint")
-    return read_upserted(spark, f"{out}/latest").select(KEY, "revision_id", CLASS, SCORE, "revised_at")
+    return publish_table(latest_per_row(run(_rows(spark, landing, schema), latest_per_row, out)), f"{out}/latest")
 
 
 def word_counts(spark: SparkSession, landing: str, out: str, path: str = "path") -> DataFrame:
-    """Occurrences of every word over all text files that arrived in ``landing``.
+    """Occurrences of every word over all text files that arrived in ``landing``."""
 
-    ``landing`` holds text files under ``<path>=<name>`` folders, as written
-    by ``tabkit.sources.files.write_text_files``. The counts are the stream's
-    state; each batch upserts the words it changed into ``out/counts``.
-    """
-    schema = T.StructType([T.StructField("value", T.StringType()), T.StructField(path, T.StringType())])
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", TEXT_FILES_PER_BATCH).option("lineSep", "\n").text(landing)
-    counts = text.words(stream.select(F.col("value").alias("line"))).groupBy("word").count()
-    run(counts, lambda b, _: upsert_by_key(b, f"{out}/counts", "word"), f"{out}/checkpoint")
-    return read_upserted(spark, f"{out}/counts")
+    def count(batch: DataFrame) -> DataFrame:
+        return text.words(batch.select(F.col("value").alias("line"))).groupBy("word").count()
+
+    counts = run(_text_lines(spark, landing, path), count, out)
+    return counts.groupBy("word").agg(F.sum("count").alias("count"))
 
 
 def export_ingest(spark: SparkSession, landing: str, out: str, path: str = "path") -> DataFrame:
     """Ingest the raw CSV export files that arrived in ``landing`` with the catalogue schema.
 
     Each batch numbers the lines of its files, classifies them like the
-    batch ingest and appends them to ``out/lines/batch=<id>`` by kind:
-    ``kind=row`` is the table of well-formed rows, ``kind=malformed`` the
-    quarantine. Returns the rows of every batch so far.
+    batch ingest and stores them by kind: ``kind=row`` is the table of
+    well-formed rows, ``kind=malformed`` the quarantine. Returns the rows of
+    every batch so far.
     """
-    schema = T.StructType([T.StructField("value", T.StringType()), T.StructField(path, T.StringType())])
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", TEXT_FILES_PER_BATCH).option("lineSep", "\n").text(landing)
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        lines = files.number_lines(batch, path)
-        classified = exports.classify_lines(lines, EXPORT_COLUMNS)
-        append_batch(classified, f"{out}/lines", batch_id, ("kind",))
+    def classify(batch: DataFrame) -> DataFrame:
+        return exports.classify_lines(files.number_lines(batch, path), EXPORT_COLUMNS)
 
-    run(stream, sink, f"{out}/checkpoint", mode="append")
-    stored = spark.read.parquet(f"{out}/lines")
-    return stored.where(F.col("kind") == "row").select("path", "line_no", *[n for n, _ in EXPORT_COLUMNS])
+    run(_text_lines(spark, landing, path), classify, out, ("kind",))
+    return stored_rows(spark, f"{out}/batches")
 
 
 def clean_catalogue_stream(spark: SparkSession, landing: str, schema: T.StructType, out: str) -> DataFrame:
     """Clean catalogue rows as their files arrive in ``landing``; the result equals the batch cleaning.
 
-    Each batch keeps the learnable rows without the listed columns and
-    appends them to ``out/rows``. Which columns are constant depends on all
-    rows, so the remaining steps (constants, fill, bounds) run over the
-    appended rows when the result is read: one aggregation and a projection.
+    Each batch stores the learnable rows without the listed columns. Which
+    columns are constant depends on all rows, so the remaining steps (constants,
+    fill, bounds) run over the stored rows when the result is read: one
+    aggregation and a projection.
     """
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(landing)
-    narrowed = feature_candidates(learnable_rows(stream))
-    run(narrowed, lambda b, i: append_batch(b, f"{out}/rows", i), f"{out}/checkpoint", mode="append")
-    return clean_catalogue(spark.read.parquet(f"{out}/rows").drop("batch"))
+    return clean_catalogue(run(_rows(spark, landing, schema), lambda b: feature_candidates(learnable_rows(b)), out))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tabkit.operators.l1_logistic import fit_l1_logistic
 from tabkit.plans import model
+from tabkit.plans.catalogue import catalogue
 
 
 @pytest.fixture(scope="module")
@@ -74,3 +75,32 @@ def test_test_rows_are_scored_once_each(prep, tuned):
     assert scored.count() == prep.test.count()
     bad = scored.where((F.col("probability") < 0) | (F.col("probability") > 1)).count()
     assert bad == 0
+
+
+def test_constant_features_get_no_coefficient(spark):
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=600)
+    y = (x + rng.normal(size=600) > 0).astype(float)
+    rows = [([5777.3, float(a), 0.1], float(b)) for a, b in zip(x, y)]
+    fitted = fit_l1_logistic(spark.createDataFrame(rows, "features array<double>, label double"), 1e-3, ["a", "b", "c"])
+    assert fitted.coefficients[0] == 0 and fitted.coefficients[2] == 0 and fitted.coefficients[1] > 0.5
+
+
+def test_an_unfinished_fit_raises(prep):
+    with pytest.raises(RuntimeError, match="not finished"):
+        fit_l1_logistic(prep.train, 1e-5, prep.feature_names, max_iter=2)
+
+
+def test_tuning_jobs_report_every_grid_point(spark, small):
+    sweep = sorted(model.regularization_sweep(spark, small).collect())
+    assert [r["grid_index"] for r in sweep] == list(range(13)) and sweep[12]["mean_auc"] == 0.5
+    assert sum(r["is_best"] for r in sweep) == 1
+    held = sorted(model.holdout_validate(spark, small).collect())
+    assert held[0]["auc"] == 0.5 and held[1]["auc"] > 0.5 and held[1]["is_best"]
+
+
+def test_whole_job_and_candidate_scores(spark, small):
+    report = model.train_evaluate_job(spark, small).first()
+    assert report["tn"] + report["fp"] + report["fn"] + report["tp"] == report["n_test"]
+    candidates = catalogue(spark, small).where("koi_disposition = 'CANDIDATE'").count()
+    assert model.score_candidates(spark, small).where("probability between 0 and 1").count() == candidates

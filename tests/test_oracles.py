@@ -65,6 +65,7 @@ ORACLES = [
 STORED_ONLY = [
     (cleaning.clean_catalogue_job, cleaning.CLEAN_CATALOGUE_JOB_SQL),
     (cleaning.clean_exports_job, cleaning.CLEAN_EXPORTS_JOB_SQL),
+    (cleaning.clean_revised_catalogue_job, cleaning.CLEAN_REVISED_CATALOGUE_JOB_SQL),
     (model.training_frame, model.TRAINING_FRAME_SQL),
     (model.standardize_features, model.STANDARDIZE_FEATURES_SQL),
 ]

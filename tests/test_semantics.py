@@ -97,8 +97,8 @@ def test_split_ignores_partitioning_and_copies_share_a_side(spark):
 
 
 def test_csv_round_trip_keeps_awkward_text(spark, tmp_path):
-    # Made-up values: NULL next to empty text, spaces, tabs, commas, quotes, a newline, NaN.
-    rows = [(1, None, float("nan")), (2, "", 0.5), (3, '  a, "b"\tc  ', -1e-300), (4, "two\nlines", None)]
+    # Made-up values: NULL next to empty text and its own mark, spaces, tabs, commas, quotes, a newline, NaN.
+    rows = [(1, None, float("nan")), (2, "", 0.5), (3, '  a, "b"\tc  ', -1e-300), (4, "two\nlines", None), (5, "\\N", 1.0), (6, "\\\\N", 2.0)]
     df = spark.createDataFrame(rows, "k bigint, s string, x double")
     files.write_csv_lossless(df, str(tmp_path / "out"))
     back = files.read_csv_lossless(spark, str(tmp_path / "out"), df.schema)
@@ -141,3 +141,29 @@ def test_approximate_counts_stay_within_their_bounds(spark):
     assert abs(distinct["n_distinct"] - len(exact)) <= 0.02 * len(exact)
     est = {r["column_name"]: r["n_distinct"] for r in profile.approx_distinct_counts(df.select(F.col("line"), F.lit(1).alias("one"), F.lit(None).cast("int").alias("none"))).collect()}
     assert est["one"] == 1 and est["none"] == 0
+
+
+def test_read_csv_infers_types_and_skips_comments(spark, tmp_path):
+    # Made-up file with comments before and between the rows.
+    (tmp_path / "export.csv").write_text("# made on a Monday\nid,ratio,day,name\n1,0.5,2010-01-02,a\n# note\n2,,2011-02-03,b\n")
+    df = files.read_csv(spark, str(tmp_path / "export.csv"))
+    assert dict(df.dtypes) == {"id": "int", "ratio": "double", "day": "date", "name": "string"}
+    assert [(r["id"], r["ratio"]) for r in df.orderBy("id").collect()] == [(1, 0.5), (2, None)]
+
+
+def test_distinct_counts_take_null_and_nan_as_values(spark):
+    rows = [(0.0, None, "a"), (-0.0, None, "A"), (float("nan"), None, "a "), (float("nan"), None, None), (None, None, "a")]
+    df = spark.createDataFrame(rows, "x double, y int, s string")
+    assert {r["column_name"]: r["n_distinct"] for r in profile.distinct_counts(df).collect()} == {"x": 3, "y": 1, "s": 4}
+
+
+def test_running_counts_with_many_buckets_ties_and_groups(spark):
+    rng = random.Random(11)
+    data = [(rng.choice("ab"), rng.choice([0.0, rng.gauss(0, 1), float(rng.randint(0, 9))]), float(rng.random() < 0.3)) for _ in range(1500)]
+    df = spark.createDataFrame(data, "g string, score double, label double")
+    got = {r["g"]: r["auc"] for r in evaluate.auc_by_group(df, "score", "label", "g").collect()}
+    for g in "ab":
+        assert got[g] == pytest.approx(_pair_auc(*zip(*[(s, y) for h, s, y in data if h == g])), abs=1e-12)
+    report = evaluate.binary_report(df, "score", "label", 0.5).first()
+    assert report["auc"] == pytest.approx(_pair_auc(*zip(*[(s, y) for _, s, y in data])), abs=1e-12)
+    assert report["tp"] == sum(s > 0.5 and y == 1 for _, s, y in data)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from tabkit.streaming import jobs
 
 
@@ -48,3 +50,21 @@ def test_latest_revision_wins_however_late(spark, tmp_path):
     spark.createDataFrame(late, schema).coalesce(1).write.mode("append").parquet(landing)
     got = {r["rowid"]: (r["revision_id"], r["koi_disposition"]) for r in jobs.latest_disposition(spark, landing, frame.schema, out).collect()}
     assert got == {1: (11, "CONFIRMED"), 2: (21, "CONFIRMED")}
+
+
+def test_a_batch_that_stops_midway_loses_nothing(spark, tmp_path, monkeypatch):
+    # Made-up catalogue rows in two deliveries; the second batch fails after its rows are stored.
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    frame = spark.createDataFrame([(1, "CONFIRMED"), (2, None)], "rowid bigint, koi_disposition string")
+    frame.coalesce(1).write.parquet(landing)
+    jobs.class_counts(spark, landing, frame.schema, out)
+    frame.coalesce(1).write.mode("append").parquet(landing)
+
+    def fail_late(batch):
+        batch.write.mode("overwrite").parquet(f"{out}/batches/batch=1")
+        raise OSError("stopped")
+
+    with pytest.raises(Exception, match="stopped"):
+        jobs.run(spark.readStream.schema(frame.schema).parquet(landing), fail_late, out)
+    got = {r["koi_disposition"]: r["count"] for r in jobs.class_counts(spark, landing, frame.schema, out).collect()}
+    assert got == {"CONFIRMED": 2, None: 2}
