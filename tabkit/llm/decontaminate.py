@@ -26,7 +26,7 @@ WINDOW_WORDS = 10
 #: Characters of benchmark text that executors hold at a time; a larger benchmark is looked up in several passes.
 BLOCK_CHARS = 32_000_000
 #: Characters of the documents that share an index.
-SHARD_CHARS = 16_000_000
+SHARD_CHARS = 4_000_000
 
 WORD = re.compile(r"[^\x00-\x2f\x3a-\x40\x5b-\x60\x7b-\x7f]+")
 _BLANKED = bytes(b if b > 0x7F or chr(b).isalnum() else 0x20 for b in range(256))
@@ -55,13 +55,14 @@ class Windows:
 
     def find(self, texts: list[str | None]) -> Iterator[tuple[int, list, list, str | None]]:
         """Per text: its number of words, covered spans (first word, word after the last), items found, and the text without the spans."""
-        found = [words_of(t) for t in texts]
-        ends = np.cumsum([len(w) for w in found], dtype=np.int64)
+        # A separator follows each text, so that no window crosses from one to the next.
+        coded = [np.fromiter((*map(self.ids.get, words_of(t), repeat(1)), 1), np.int64) for t in texts]
+        sizes = [len(c) - 1 for c in coded]
+        ends = np.cumsum(sizes, dtype=np.int64)
         total = int(ends[-1]) if len(ends) else 0
         covered, items = np.zeros(total + 1, np.int64), [set() for _ in texts]
-        if self.by_length:
-            # A separator follows each text, so that no window crosses from one to the next.
-            symbols = np.fromiter((s for w in found for s in (*map(self.ids.get, w, repeat(1)), 1)), np.int64, total + len(texts))
+        if self.by_length and coded:
+            symbols = np.concatenate(coded)
             breaks = np.append(np.flatnonzero(symbols == 1), len(symbols))
             run = np.diff(breaks, prepend=-1) - 1
             keep = np.repeat(run >= min(self.by_length), run + 1)[: len(symbols)]
@@ -77,13 +78,13 @@ class Windows:
                 for pair in np.unique(text * len(phrases) + which).tolist():
                     items[pair // len(phrases)] |= owners[pair % len(phrases)]
         hit = np.cumsum(covered[:-1]) > 0
-        for text, words, end, own in zip(texts, found, ends.tolist(), items):
+        for text, size, end, own in zip(texts, sizes, ends.tolist(), items):
             if not own:
-                yield len(words), [], [], text
+                yield size, [], [], text
                 continue
-            edge = np.flatnonzero(np.diff(hit[end - len(words) : end].astype(np.int8), prepend=0, append=0))
+            edge = np.flatnonzero(np.diff(hit[end - size : end].astype(np.int8), prepend=0, append=0))
             spans = edge.reshape(-1, 2).tolist()
-            yield len(words), spans, sorted(x for x in own if x is not None), _cut(text, spans)
+            yield size, spans, sorted(x for x in own if x is not None), _cut(text, spans)
 
 
 def _cut(text: str, spans: list[list[int]]) -> str:
