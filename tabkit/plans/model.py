@@ -36,6 +36,7 @@ REG_GRID = (1.0, 1e-5)
 CHOSEN_PENALTY = 1e-5
 FOLDS = 3
 SEED = 1
+DELIVERY = "koi_tce_delivname"
 TEST_SHARE = 0.1
 HOLDOUT_TRAIN_RATIO = 0.7
 # Thirteen log-spaced penalties from 1e-6 to 1: 10 ** (-6 + 0.5 i).
@@ -372,6 +373,53 @@ def score_candidates(spark: SparkSession, table_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def feature_importance(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The measurements that drive the tuned classifier, ranked by absolute weight on the standardised scale.
+
+    Only non-zero coefficients have a row; a positive weight favours label 1.0.
+    """
+    prep = prepared(spark, table_dir)
+    try:
+        best = tune(prep, REG_GRID).best
+    finally:
+        prep.release()
+    found = [(n, float(c * s), float(c)) for n, c, s in zip(prep.feature_names, best.coefficients, best.deviations) if c]
+    ranked = sorted(found, key=lambda r: (-abs(r[1]), r[0]))
+    return spark.createDataFrame([(i, *r) for i, r in enumerate(ranked, 1)], "rank int, feature string, weight double, coefficient double")
+
+
+def score_drift_by_delivery(spark: SparkSession, table_dir: str) -> DataFrame:
+    """How the tuned classifier scores all rows of each delivery, whatever their class.
+
+    Quartiles are scores that at least that share of the rows does not exceed,
+    to five decimals, so that a delivery of any size needs a bounded table of counts.
+    """
+    raw = catalogue(spark, table_dir)
+    cleaned = clean_catalogue(raw)
+    prep = prepare(cleaned)
+    try:
+        tuned = tune(prep, REG_GRID)
+    finally:
+        prep.release()
+    carried = raw.withColumn("_delivery", F.struct(DELIVERY))  # not among the columns that are filled
+    rows = clean_like(carried, [*cleaned.columns, "_delivery"])
+    framed = rows.select(f"_delivery.{DELIVERY}", features.feature_array(tuned.feature_names).alias("features"))
+    score = F.col("probability")
+    low, high = F.min(score), F.max(score)
+    quartiles = {
+        name: F.greatest(low, F.least(high, F.expr(f"percentile_disc({share}) WITHIN GROUP (ORDER BY rounded)")))
+        for name, share in (("q25", 0.25), ("median", 0.5), ("q75", 0.75))
+    }
+    return tuned.transform(framed).withColumn("rounded", F.round(score, 5)).groupBy(DELIVERY).agg(
+        F.count("*").alias("n_rows"),
+        F.avg(score).alias("mean"),
+        F.stddev_samp(score).alias("stddev"),
+        low.alias("min"),
+        *(q.alias(name) for name, q in quartiles.items()),
+        high.alias("max"),
+    )
+
+
 def train_and_evaluate(raw: DataFrame, out: str) -> DataFrame:
     """The whole model job: clean, split, tune, save the tuned model under ``out`` and report.
 

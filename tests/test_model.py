@@ -104,3 +104,16 @@ def test_whole_job_and_candidate_scores(spark, small):
     assert report["tn"] + report["fp"] + report["fn"] + report["tp"] == report["n_test"]
     candidates = catalogue(spark, small).where("koi_disposition = 'CANDIDATE'").count()
     assert model.score_candidates(spark, small).where("probability between 0 and 1").count() == candidates
+
+
+def test_importance_and_drift_describe_the_tuned_model(spark, data_root, small, tuned):
+    ranked = model.feature_importance(spark, os.path.join(data_root, "sf0.01")).collect()
+    assert [r["rank"] for r in ranked] == list(range(1, len(ranked) + 1))
+    assert [abs(r.weight) for r in ranked] == sorted((abs(r.weight) for r in ranked), reverse=True)
+    assert {r.feature for r in ranked} == {n for n, c in zip(tuned.feature_names, tuned.best.coefficients) if c}
+
+    drift = model.score_drift_by_delivery(spark, small).collect()
+    raw = spark.read.parquet(f"{small}/koi_cumulative.parquet")
+    assert {r.koi_tce_delivname: r.n_rows for r in drift} == {r.koi_tce_delivname: r["count"] for r in raw.groupBy("koi_tce_delivname").count().collect()}
+    for r in drift:
+        assert 0 <= r["min"] <= r.q25 <= r.median <= r.q75 <= r["max"] <= 1
