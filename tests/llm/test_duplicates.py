@@ -13,7 +13,7 @@ import xxhash
 
 from tabkit.llm.components import connected_components
 from tabkit.llm.exact_dedup import exact_duplicates, frequent_digests
-from tabkit.llm.line_dedup import line_classes
+from tabkit.llm.line_dedup import line_classes, line_membership
 from tabkit.llm.simhash import near_duplicates, spanning_links
 
 WORDS = "ash birch cedar elm fir hazel larch maple oak pine rowan spruce willow yew".split()
@@ -150,3 +150,17 @@ def test_line_classes_match_brute_force(spark):
     assert all((rows[a].class_id == rows[b].class_id) == (least[a] == least[b]) for a in range(len(lines)) for b in range(a))
     assert rows[1].copies == 3 and rows[1].first_doc_id == 1
     assert line_classes(documents(spark, [None])).count() == 0
+
+
+def test_every_line_of_every_document_has_its_class(spark):
+    common, near = "a line that stands in many documents", "a line that stands in many document"
+    texts = [None, ""] + [f"{common}\nonly in document {i * 1111}\n{common}" for i in range(40)] + [near, common]
+    got = line_membership(documents(spark, texts)).collect()
+    lines = {(i, n): line for i, t in enumerate(texts) if t is not None for n, line in enumerate(t.split("\n"), 1)}
+    assert len(got) == len(lines)
+    assert {(r.doc_id, r.line_no): r.line_sha256 for r in got} == {k: hashlib.sha256(x.encode()).hexdigest() for k, x in lines.items()}
+    of_class = {r.class_id for r in got if lines[r.doc_id, r.line_no] in (common, near)}
+    assert len(of_class) == 1
+    assert {(r.doc_id, r.n_links) for r in got if r.class_id in of_class} == {(i, 1) for i in range(2, len(texts))}
+    assert {r.copies for r in got if lines[r.doc_id, r.line_no] == common} == {81}
+    assert line_membership(documents(spark, [None])).count() == 0
