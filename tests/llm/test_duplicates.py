@@ -134,6 +134,9 @@ def test_line_classes_match_brute_force(spark):
                 at = rng.randrange(len(chars))
                 chars[at : at + rng.randint(0, 1)] = rng.choice(["", "q", "😀"])
             lines.append("".join(chars))
+    for length in (1, 2, 3, 4, 5, 8, 13, 21, 22, 23, 24, 25):
+        base = "".join(rng.choices("abcdefgh", k=length))
+        lines += [base, base[1:], base[:-2], base + "é", "z" + base[:-1], base[: length // 2] + "yy" + base[length // 2 :]]
     lines = list(dict.fromkeys(lines))
     texts = [None, "\n".join(lines), "\n".join(lines[:10]), "short"]
     got = {r.line_sha256: r for r in line_classes(documents(spark, texts)).collect()}
@@ -143,7 +146,7 @@ def test_line_classes_match_brute_force(spark):
         (a, b)
         for a in range(len(lines))
         for b in range(a)
-        if min(len(lines[a]), len(lines[b])) >= 24 and abs(len(lines[a]) - len(lines[b])) <= 2 and edit_distance(lines[a], lines[b]) <= 2
+        if abs(len(lines[a]) - len(lines[b])) <= 2 and edit_distance(lines[a], lines[b]) <= 2
     ]
     assert [r.n_links for r in rows] == [sum(i in pair for pair in near) for i in range(len(lines))]
     least = components(len(lines), near)
