@@ -23,8 +23,9 @@ def code_points(text: str) -> np.ndarray:
 class TermAutomaton:
     """Deterministic automaton for terms and words within one edit of the longer ones.
 
-    Terms of fewer than ``fuzzy_from`` characters, and stems, match only as written.
-    One edit is a character inserted, left out, replaced, or swapped with the next.
+    Terms of fewer than ``fuzzy_from`` characters match only as written. One edit is
+    a character inserted, left out, replaced, or swapped with the next. In a word
+    that begins with a stem, the edit is within the stem; any ending may follow.
     """
 
     def __init__(self, terms: list[str], fuzzy_from: int = 5):
@@ -35,7 +36,7 @@ class TermAutomaton:
             self.classes[ord(char)] = number
         spelled = [t.removesuffix(STEM) for t in terms]
         stems = [t.endswith(STEM) for t in terms]
-        edits = [int(len(t) >= fuzzy_from and not s) for t, s in zip(spelled, stems)]
+        edits = [int(len(t) >= fuzzy_from) for t in spelled]
 
         def step(state: frozenset, char: str) -> frozenset:
             """Items are a term, the characters read of it, edits left, and the character a swap still owes."""
@@ -48,7 +49,8 @@ class TermAutomaton:
                     continue
                 if at == len(word) and stems[term]:
                     after.add((term, at, left, ""))
-                elif at < len(word) and word[at] == char:
+                    continue
+                if at < len(word) and word[at] == char:
                     after.add((term, at + 1, left, ""))
                 if left:
                     after.add((term, at, left - 1, ""))  # inserted

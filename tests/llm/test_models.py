@@ -42,6 +42,35 @@ def test_automaton_finds_terms_within_one_edit():
     assert dict(zip(found.tolist(), misspelled.tolist())) == expected
 
 
+def test_automaton_finds_stems_within_one_edit():
+    rng = random.Random(4)
+    words = ["".join(rng.choices("abcd", k=rng.randint(1, 9))) for _ in range(3000)]
+    for at in range(5):
+        words += ["abcad"[:at] + change + "abcad"[at + 1 :] + ending for change in ("", "x", "x" + "abcad"[at]) for ending in ("", "b", "bcd")]
+    chars = code_points(" ".join(words))
+    ends = np.cumsum([len(w) + 1 for w in words]) - 1
+    found, _, misspelled = TermAutomaton(["abcad*"]).find(chars, np.concatenate(([0], ends[:-1] + 1)), ends)
+    least = [min(edits_between(w[:n], "abcad") for n in range(len(w) + 1)) for w in words]
+    assert dict(zip(found.tolist(), misspelled.tolist())) == {i: n > 0 for i, n in enumerate(least) if n <= 1}
+
+
+def test_toxicity_of_a_misspelled_inflected_term(spark):
+    # Made-up insults with many endings in otherwise harmless text.
+    rng = random.Random(6)
+    filler, endings = [f"word{chr(97 + i)}" for i in range(26)], ["a", "em", "ik", "os", "ur"]
+    rows = []
+    for i in range(800):
+        text = rng.choices(filler, k=40)
+        if i % 4 == 0:
+            text.insert(rng.randrange(40), "grumblef" + rng.choice(endings))
+        rows.append((i, " ".join(text), int(i % 4 == 0)))
+    docs = spark.createDataFrame([r[:2] for r in rows], "doc_id long, text string")
+    model = toxicity.fit(docs, spark.createDataFrame([(r[0], r[2]) for r in rows], "doc_id long, toxic int"))
+    plain = "worda wordb wordc"
+    assert model.automaton.terms == ["grumblef*"]
+    assert model.score(f"{plain} grmublefos {plain}") > model.score(plain)
+
+
 def test_toxicity_on_unseen_rows(spark):
     # Made-up insults in otherwise harmless text.
     rng = random.Random(2)
