@@ -40,9 +40,11 @@ def reply_paths(messages: DataFrame) -> DataFrame:
     ``parent_id``. Returns ``tree_id``, ``leaf_id``, ``message_id`` and ``height``,
     the number of replies between the message and the leaf. A message whose
     parent is null or missing is a root. Messages that answer each other in a
-    circle, or hang below one, have no root and are on no path.
+    circle, or hang below one, have no root and are on no path. Messages with a
+    null ``tree_id`` are one tree.
     """
-    nodes = store(messages.select("tree_id", "message_id", "parent_id"), "reply_links")
+    # Joins do not match null, but they match a struct that holds null.
+    nodes = store(messages.select(F.struct("tree_id").alias("tree_id"), "message_id", "parent_id"), "reply_links")
     known = nodes.select("tree_id", F.col("message_id").alias("parent_id"))
     jumps = nodes.join(known, ["tree_id", "parent_id"]).select("tree_id", F.col("message_id").alias("below"), F.col("parent_id").alias("above"))
     first = jumps
@@ -59,7 +61,7 @@ def reply_paths(messages: DataFrame) -> DataFrame:
         reach *= 2
     roots = nodes.join(first.select("tree_id", F.col("below").alias("message_id")), ["tree_id", "message_id"], "left_anti")
     rooted = paths.join(roots, ["tree_id", "message_id"], "left_semi").select("tree_id", "leaf_id")
-    return paths.join(rooted, ["tree_id", "leaf_id"], "left_semi").select("tree_id", "leaf_id", "message_id", "height")
+    return paths.join(rooted, ["tree_id", "leaf_id"], "left_semi").select("tree_id.tree_id", "leaf_id", "message_id", "height")
 
 
 def format_trees(messages: DataFrame, paths_per_tree: int = 1) -> DataFrame:
@@ -71,7 +73,9 @@ def format_trees(messages: DataFrame, paths_per_tree: int = 1) -> DataFrame:
     leaf. Returns ``tree_id``, ``leaf_id``, ``rank``, ``formatted`` and
     ``loss_spans``: start and length, in characters of ``formatted``, of each
     assistant message, even if empty. Null roles and texts count as empty.
+    Messages with a null ``tree_id`` are one tree.
     """
+    messages = messages.withColumn("tree_id", F.struct("tree_id"))
     score = messages.select("tree_id", "message_id", F.coalesce(F.col("score").cast("double"), F.lit(0.0)).alias("score"))
     paths = store(reply_paths(messages), "rooted_paths")
     ranked = paths.join(score, ["tree_id", "message_id"]).groupBy("tree_id", "leaf_id").agg(F.avg("score").alias("score"), F.max("height").alias("height"))
@@ -91,7 +95,7 @@ def format_trees(messages: DataFrame, paths_per_tree: int = 1) -> DataFrame:
         F.sort_array(F.collect_list(F.struct((-F.col("height")).alias("at"), "turn", "span"))).alias("turns")
     )
     spans = F.filter(F.col("turns.span"), lambda s: s.isNotNull())
-    return gathered.select("tree_id", "leaf_id", "rank", F.array_join("turns.turn", "").alias("formatted"), spans.alias("loss_spans"))
+    return gathered.select("tree_id.tree_id", "leaf_id", "rank", F.array_join("turns.turn", "").alias("formatted"), spans.alias("loss_spans"))
 
 
 def read_turns(formatted: Column) -> Column:
@@ -110,7 +114,7 @@ def format_conversations(conversations: DataFrame) -> DataFrame:
 
     ``conversations`` needs ``conv_id``, ``turn``, ``role`` and ``text``. Each turn
     answers the one before it; rows with the same turn are ordered by role and
-    text. Returns ``conv_id``, ``n_turns``, ``turns_sha256`` (role and text, each
+    text. Turns with a null ``conv_id`` are one conversation. Returns ``conv_id``, ``n_turns``, ``turns_sha256`` (role and text, each
     followed by a line feed), ``loss_chars``, ``loss_sha256`` and
     ``formatted_chars``.
     """

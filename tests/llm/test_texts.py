@@ -143,6 +143,12 @@ def test_reply_trees_give_their_best_paths(spark):
     }
 
 
+def test_conversation_without_an_id_is_kept(spark):
+    rows = [(None, 0, "user", "hi"), (None, 1, "assistant", "hello"), (3, 0, "user", "yes")]  # made-up turns
+    got = format_conversations(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()
+    assert {(r.conv_id, r.n_turns, r.loss_chars) for r in got} == {(None, 2, 5), (3, 1, 0)}
+
+
 def test_long_conversation_keeps_its_order(spark):
     rows = [(1, i, "user" if i % 2 else "assistant", f"m{i}") for i in range(100)]  # made-up turns
     got = format_conversations(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()
