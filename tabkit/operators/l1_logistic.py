@@ -50,15 +50,19 @@ class L1LogisticModel:
     threshold: float = 0.5
     deviations: np.ndarray | None = None
 
-    def margin(self, features: str = "features") -> Column:
+    def margin(self, features: str | Column = "features") -> Column:
         """The margin ``c + b . x`` of an ``array<double>`` feature column, as a native expression."""
-        f = col(features)
+        f = col(features) if isinstance(features, str) else features
         terms = [F.lit(float(v)) * f[j] for j, v in enumerate(self.coefficients) if v != 0.0]
         total = F.lit(float(self.intercept))
         for t in terms:
             total = total + t
         return total
 
+    def probability(self, features: str | Column = "features") -> Column:
+        """The probability of label 1.0."""
+        return F.lit(1.0) / (F.lit(1.0) + F.exp(-self.margin(features)))
+
     def transform(self, df: DataFrame, features: str = "features") -> DataFrame:
         """Add ``margin``, ``probability`` (of label 1.0) and ``prediction`` (1.0 above the threshold)."""
         m = self.margin(features)

@@ -68,6 +68,11 @@ def export_ingest_report(spark: SparkSession, table_dir: str) -> DataFrame:
     return exports.ingest_report(classified)
 
 
+def export_inferred_types(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The type that each column of each export file has by its values, to find files that do not fit the schema."""
+    return exports.infer_types(export_lines(spark, table_dir), [n for n, _ in EXPORT_COLUMNS])
+
+
 def round_trip_csv(df: DataFrame, folder: str) -> DataFrame:
     """Write ``df`` as CSV with a header into ``folder`` (replacing it) and read it back with its schema.
 
@@ -102,13 +107,18 @@ def _export_fields_sql() -> str:
     )
 
 
+_IS_NUMBER = (
+    "regexp_full_match({}, '\\s*([+-]?(\\d+\\.?\\d*|\\.\\d+)(e[+-]?\\d+)?|nan|[+-]?inf(inity)?)\\s*', 'i')"
+)
+
+
 def _typed_sql(i: int, dtype: str) -> str:
     v = f"v[{i + 1}]"
     if dtype == "string":
         return v
     if dtype == "date":
         return f"TRY_CAST(try_strptime({v}, '%Y-%m-%d') AS DATE)"
-    return f"TRY_CAST({v} AS {'BIGINT' if dtype == 'bigint' else 'DOUBLE'})"
+    return f"CASE WHEN {_IS_NUMBER.format(v)} THEN TRY_CAST({v} AS {'BIGINT' if dtype == 'bigint' else 'DOUBLE'}) END"
 
 
 _TYPED = ", ".join(f"{_typed_sql(i, t)} AS {n}" for i, (n, t) in enumerate(EXPORT_COLUMNS))
@@ -125,3 +135,16 @@ EXPORT_INGEST_REPORT_SQL = (
     "count(*) FILTER (WHERE kind = 'row') AS n_rows, count(*) FILTER (WHERE kind = 'malformed') AS n_malformed "
     "FROM k GROUP BY path"
 )
+
+_WHOLE = "regexp_full_match(x, '\\s*[+-]?\\d+\\s*')"
+EXPORT_INFERRED_TYPES_SQL = (
+    f"{_export_fields_sql()}, names AS (SELECT unnest({[n for n, _ in EXPORT_COLUMNS]}) AS column_name, "
+    "unnest(range(13)) AS position), "
+    "cells AS (SELECT path, position, column_name, CASE WHEN NOT skipped THEN v[position + 1] END AS x FROM f, names) "
+    "SELECT path, CAST(position AS INTEGER) AS position, column_name, CASE WHEN count(x) = 0 THEN 'string' "
+    f"WHEN bool_and({_WHOLE} AND TRY_CAST(x AS INTEGER) IS NOT NULL) FILTER (WHERE x IS NOT NULL) THEN 'int' "
+    f"WHEN bool_and({_WHOLE} AND TRY_CAST(x AS BIGINT) IS NOT NULL) FILTER (WHERE x IS NOT NULL) THEN 'bigint' "
+    f"WHEN bool_and({_IS_NUMBER.format('x')}) FILTER (WHERE x IS NOT NULL) THEN 'double' "
+    "WHEN bool_and(try_strptime(x, '%Y-%m-%d') IS NOT NULL) FILTER (WHERE x IS NOT NULL) THEN 'date' "
+    "ELSE 'string' END AS data_type FROM cells GROUP BY path, position, column_name"
+)

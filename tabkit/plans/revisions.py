@@ -10,7 +10,9 @@ per task, and a redelivered revision (an identical row) changes nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabkit.functions import col
@@ -129,6 +131,49 @@ APPLY_LATEST_REVISIONS_SQL = (
 )
 
 
+def class_periods(cat: DataFrame, revs: DataFrame) -> DataFrame:
+    """The periods in which each catalogue row held each class and score.
+
+    A row holds its stored class from the beginning (``valid_from`` is NULL) up to
+    its first revision, and each revision's class up to the next one; the last
+    period has no end. Of revisions of one moment only the greatest id counts, and
+    revisions of unknown rows are left out. Both inputs meet in one shuffle by row,
+    in which the stored class, if there is one, stands first.
+    """
+    stored = table.dedup_on_key(cat.select(col(KEY), col(CLASS), col(SCORE)), KEY)
+    last = F.max(F.struct(col(REVISION), col(CLASS), col(SCORE))).alias("last")
+    revised = revs.groupBy(col(KEY), col("revised_at")).agg(last)
+    periods = stored.select(col(KEY), col(CLASS), col(SCORE), F.lit(None).cast("timestamp").alias("valid_from")).union(
+        revised.select(col(KEY), F.col(f"last.{CLASS}"), F.col(f"last.{SCORE}"), col("revised_at"))
+    )
+    by_time = Window.partitionBy(col(KEY)).orderBy(F.asc_nulls_first("valid_from"))
+    known = F.first(F.col("valid_from").isNull()).over(by_time)
+    dated = periods.withColumns({"valid_to": F.lead("valid_from").over(by_time), "_known": known})
+    return dated.where("_known").drop("_known")
+
+
+def classes_as_of(periods: DataFrame, moment: datetime) -> DataFrame:
+    """The class and score that each row had at ``moment``, a time with its zone or in the session's."""
+    at = F.lit(moment)
+    begun = F.col("valid_from").isNull() | (F.col("valid_from") <= at)
+    return periods.where(begun & (F.col("valid_to").isNull() | (F.col("valid_to") > at))).drop("valid_from", "valid_to")
+
+
+def class_history(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The class and score of every stored catalogue row over time."""
+    return class_periods(catalogue(spark, table_dir), revisions(spark, table_dir))
+
+
+CLASS_HISTORY_SQL = (
+    "WITH cat AS (SELECT DISTINCT rowid, koi_disposition, koi_score FROM koi_cumulative), "
+    "revs AS (SELECT rowid, koi_disposition, koi_score, revised_at FROM koi_revisions "
+    "WHERE rowid IN (SELECT rowid FROM cat) "
+    "QUALIFY row_number() OVER (PARTITION BY rowid, revised_at ORDER BY revision_id DESC) = 1), "
+    "periods AS (SELECT *, NULL::TIMESTAMPTZ AS valid_from FROM cat UNION ALL SELECT * FROM revs) "
+    "SELECT *, lead(valid_from) OVER (PARTITION BY rowid ORDER BY valid_from NULLS FIRST) AS valid_to FROM periods"
+)
+
+
 def revision_rule_violations(revs: DataFrame, cat: DataFrame) -> DataFrame:
     """``(revision_id, rule)`` for every distinct revision and rule it breaks.
 

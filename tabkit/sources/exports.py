@@ -31,40 +31,28 @@ from tabkit.functions import col, strip_line_end
 _QUOTED = r'"(?:[^"]++|"")*+"'
 
 
+# Numbers as they are written in data. A cast alone also takes suffixes such as 2f or 1.5d.
+_NUMBER = r"(?i)\s*([+-]?(\d+\.?\d*|\.\d+)(e[+-]?\d+)?|nan|[+-]?inf(inity)?)\s*"
+
+# The types that cells are tried for, the narrowest first.
+INFERRED_TYPES = ("int", "bigint", "double", "date")
+
+
 def _convert(text: Column, dtype: str) -> Column:
     if dtype == "string":
         return text
     if dtype == "date":
         return F.try_to_date(text, "yyyy-MM-dd")
-    return text.try_cast(dtype)
+    return F.when(text.rlike(f"^{_NUMBER}$"), text.try_cast(dtype))
 
 
-def classify_lines(
-    df: DataFrame,
-    columns: Sequence[tuple[str, str]],
-    path: str = "path",
-    line_no: str = "line_no",
-    line: str = "line",
-) -> DataFrame:
-    """Add ``kind`` (skipped, row or malformed) and the typed fields to each line.
-
-    Output: ``path, line_no, line, kind`` and one column per declared field,
-    meaningful only where ``kind`` is ``row``.
-    """
-    header = ",".join(n for n, _ in columns)
+def _split_lines(df: DataFrame, names: Sequence[str], path: str, line_no: str, line: str) -> DataFrame:
+    """``path, line_no, line``, the line without its end as ``_text``, whether it is skipped, and its fields ``_f``."""
     text = strip_line_end(col(line))
     text = F.when(col(line_no) == 1, F.regexp_replace(text, "^﻿", "")).otherwise(text)
-    skipped = text.startswith("#") | (text == "") | (text == header)
-
-    unquoted = F.regexp_replace(text, _QUOTED, "")
-    n_fields = F.size(F.split(unquoted, ",", -1))
-    balanced = F.instr(unquoted, '"') == 0
-    shape_ok = balanced & (n_fields == len(columns))
-
-    raw_schema = ", ".join(f"f{i} string" for i in range(len(columns)))
     parsed = F.from_csv(
         text,
-        raw_schema,
+        ", ".join(f"f{i} string" for i in range(len(names))),
         {
             "sep": ",",
             "quote": '"',
@@ -74,14 +62,70 @@ def classify_lines(
             "ignoreTrailingWhiteSpace": "false",
         },
     )
-    staged = df.select(
+    return df.select(
         col(path).alias("path"),
         col(line_no).alias("line_no"),
         col(line).alias("line"),
-        skipped.alias("_skip"),
-        shape_ok.alias("_shape"),
+        text.alias("_text"),
+        (text.startswith("#") | (text == "") | (text == ",".join(names))).alias("_skip"),
         parsed.alias("_f"),
     )
+
+
+def infer_types(df: DataFrame, names: Sequence[str], path: str = "path", line_no: str = "line_no", line: str = "line") -> DataFrame:
+    """The narrowest type that all values of each column of each file fit.
+
+    A cell gives the set of types it fits as bits, and the sets of a column's cells
+    are intersected. That needs one pass, merges in any order, and keeps a few
+    bytes per file and column. Malformed lines count too: missing fields are NULL and
+    fields beyond ``names`` are ignored. Columns without values are strings.
+    Returns ``path, position, column_name, data_type``.
+    """
+    lines = _split_lines(df, names, path, line_no, line)
+
+    def fitted(cell: Column) -> Column:
+        value = F.when(~F.col("_skip") & (cell != ""), cell)
+        bits = [F.when(_convert(value, t).isNotNull(), 1 << i).otherwise(0) for i, t in enumerate(INFERRED_TYPES)]
+        return F.when(value.isNotNull(), sum(bits[1:], bits[0]))
+
+    files = lines.groupBy("path").agg(*(F.bit_and(fitted(F.col(f"_f.f{i}"))).alias(f"c{i}") for i in range(len(names))))
+
+    def narrowest(bits: Column) -> Column:
+        chosen = F.lit("string")
+        for i, t in reversed(list(enumerate(INFERRED_TYPES))):
+            chosen = F.when(bits.bitwiseAND(F.lit(1 << i)) != 0, t).otherwise(chosen)
+        return chosen
+
+    return files.select(
+        "path",
+        F.inline(
+            F.array(
+                *(
+                    F.struct(F.lit(i).alias("position"), F.lit(n).alias("column_name"), narrowest(F.col(f"c{i}")).alias("data_type"))
+                    for i, n in enumerate(names)
+                )
+            )
+        ),
+    )
+
+
+def classify_lines(
+    df: DataFrame,
+    columns: Sequence[tuple[str, str]],
+    path: str = "path",
+    line_no: str = "line_no",
+    line: str = "line",
+) -> DataFrame:
+    """Add ``kind`` (skipped, row or malformed) and the typed fields to each line.
+
+    Output: ``path, line_no, line, kind`` and one column per declared field,
+    meaningful only where ``kind`` is ``row``.
+    """
+    split = _split_lines(df, [n for n, _ in columns], path, line_no, line)
+    unquoted = F.regexp_replace("_text", _QUOTED, "")
+    n_fields = F.size(F.split(unquoted, ",", -1))
+    balanced = F.instr(unquoted, '"') == 0
+    staged = split.withColumn("_shape", balanced & (n_fields == len(columns)))
     fields, bad = [], []
     for i, (n, t) in enumerate(columns):
         cell = F.col(f"_f.f{i}")

@@ -48,6 +48,7 @@ ORACLES = [
     (words.text_files_round_trip, words.TEXT_FILES_ROUND_TRIP_SQL),
     (exports.csv_export_ingest, exports.CSV_EXPORT_INGEST_SQL),
     (exports.export_ingest_report, exports.EXPORT_INGEST_REPORT_SQL),
+    (exports.export_inferred_types, exports.EXPORT_INFERRED_TYPES_SQL),
     (exports.csv_round_trip, exports.CSV_ROUND_TRIP_SQL),
     (revisions.dedup_revisions, revisions.DEDUP_REVISIONS_SQL),
     (revisions.latest_disposition, revisions.LATEST_DISPOSITION_SQL),
@@ -55,6 +56,7 @@ ORACLES = [
     (revisions.revision_checks, revisions.REVISION_CHECKS_SQL),
     (revisions.revision_history, revisions.REVISION_HISTORY_SQL),
     (revisions.class_counts_after_revisions, revisions.CLASS_COUNTS_AFTER_REVISIONS_SQL),
+    (revisions.class_history, revisions.CLASS_HISTORY_SQL),
     (revisions.class_transitions, revisions.CLASS_TRANSITIONS_SQL),
     (model.index_labels, model.INDEX_LABELS_SQL),
     (model.train_test_split, model.TRAIN_TEST_SPLIT_SQL),
