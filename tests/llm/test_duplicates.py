@@ -11,10 +11,12 @@ import numpy as np
 import pytest
 import xxhash
 
+from tabkit.llm import line_dedup
 from tabkit.llm.components import connected_components
 from tabkit.llm.exact_dedup import exact_duplicates, frequent_digests
 from tabkit.llm.line_dedup import line_classes, line_membership
 from tabkit.llm.simhash import near_duplicates, spanning_links
+from tabkit.llm.storage import store
 
 WORDS = "ash birch cedar elm fir hazel larch maple oak pine rowan spruce willow yew".split()
 DOCS = "doc_id long, text string, n long, digest string, component_id long, line string"
@@ -122,7 +124,9 @@ def edit_distance(a, b):
     return row[-1]
 
 
-def test_line_classes_match_brute_force(spark):
+@pytest.mark.parametrize("crowd", [1, 32])
+def test_line_classes_match_brute_force(spark, monkeypatch, crowd):
+    monkeypatch.setattr(line_dedup, "CROWD", crowd)
     rng = random.Random(9)
     lines = ["", "short", "shorn", "é" * 30, "é" * 31, "x" * 5000, "x" * 5002, "x" * 5003]
     for _ in range(15):
@@ -148,13 +152,26 @@ def test_line_classes_match_brute_force(spark):
         for b in range(a)
         if abs(len(lines[a]) - len(lines[b])) <= 2 and edit_distance(lines[a], lines[b]) <= 2
     ]
-    assert [r.n_links for r in rows] == [sum(i in pair for pair in near) for i in range(len(lines))]
+    place = {r.line_id: i for i, r in enumerate(rows)}
+    linked = [None if r.near_line_id is None else (max(i, place[r.near_line_id]), min(i, place[r.near_line_id])) for i, r in enumerate(rows)]
+    assert {i for i, link in enumerate(linked) if link} == {i for pair in near for i in pair} and set(linked) <= {None, *near}
     least = components(len(lines), near)
     assert all((rows[a].class_id == rows[b].class_id) == (least[a] == least[b]) for a in range(len(lines)) for b in range(a))
     assert rows[1].copies == 3 and rows[1].first_doc_id == 1
     assert line_classes(documents(spark, [None])).count() == 0
 
 
+def test_near_copies_are_not_compared_in_all_pairs(spark, monkeypatch):
+    candidates = []
+    monkeypatch.setattr(line_dedup, "store", lambda df, name: candidates.append((name, store(df, name))) or candidates[-1][1])
+    rng = random.Random(2)
+    base = "a line of which very many documents hold a slightly changed copy"
+    lines = {base[:at] + rng.choice("xyz") + base[at + 1 :] for at in rng.choices(range(len(base)), k=400)} | {str(i) for i in range(400)}
+    found = line_classes(documents(spark, ["\n".join(lines)])).collect()
+    assert len({r.class_id for r in found}) == 2 and len(found) == len(lines)
+    assert sum(df.count() for name, df in candidates if name.endswith("candidates")) < 40 * len(lines)
+
+
 def test_every_line_of_every_document_has_its_class(spark):
     common, near = "a line that stands in many documents", "a line that stands in many document"
     texts = [None, ""] + [f"{common}\nonly in document {i * 1111}\n{common}" for i in range(40)] + [near, common]
@@ -164,6 +181,8 @@ def test_every_line_of_every_document_has_its_class(spark):
     assert {(r.doc_id, r.line_no): r.line_sha256 for r in got} == {k: hashlib.sha256(x.encode()).hexdigest() for k, x in lines.items()}
     of_class = {r.class_id for r in got if lines[r.doc_id, r.line_no] in (common, near)}
     assert len(of_class) == 1
-    assert {(r.doc_id, r.n_links) for r in got if r.class_id in of_class} == {(i, 1) for i in range(2, len(texts))}
+    ids = {r.line_id for r in got if r.class_id in of_class}
+    assert len(ids) == 2 and all({r.line_id, r.near_line_id} == ids for r in got if r.line_id in ids)
+    assert {r.doc_id for r in got if r.line_id in ids} == set(range(2, len(texts)))
     assert {r.copies for r in got if lines[r.doc_id, r.line_no] == common} == {81}
     assert line_membership(documents(spark, [None])).count() == 0
