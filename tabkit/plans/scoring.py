@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabkit.functions import col
-from tabkit.operators import evaluate
-from tabkit.plans.catalogue import CLASS, DELIVERY, SCORE, catalogue, learnable_rows
+from tabkit.operators import bootstrap, evaluate
+from tabkit.plans.catalogue import CLASS, DELIVERY, KEY, SCORE, catalogue, learnable_rows
 
 # The cut-off that turns a score into a predicted class (class 1 strictly above it).
 CUT = 0.5
@@ -84,6 +84,11 @@ def _auc_sql(scored: str, groups: str = "") -> str:
 ROC_AUC_SQL = f"SELECT auc FROM ({_auc_sql(_SCORED_SQL)})"
 
 
+def roc_auc_interval(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The ROC area of the vetting score with its 95% interval, by resampling the catalogue's row keys."""
+    return bootstrap.roc_auc_interval(scored_rows(spark, table_dir, [KEY]), "score", "label", KEY)
+
+
 def hard_label_auc(spark: SparkSession, table_dir: str) -> DataFrame:
     """ROC area of the 0/1 predictions at the 0.5 cut: balanced accuracy."""
     scored = scored_rows(spark, table_dir).withColumn("prediction", evaluate.predict_at(F.col("score"), CUT))
