@@ -49,6 +49,12 @@ def value_counts(df: DataFrame, cols: str | Sequence[str]) -> DataFrame:
     return df.groupBy(*[col(c) for c in keys]).count()
 
 
+def _for_every_column(df: DataFrame, names: Sequence[str], counts: DataFrame) -> DataFrame:
+    """``counts`` with a 0 for each of the columns ``names`` that it lacks, as it does without rows."""
+    listed = df.sparkSession.range(1).select(F.explode(F.array(*(F.lit(c) for c in names)).cast("array<string>")).alias("column_name"))
+    return listed.join(counts, "column_name", "left").select("column_name", F.coalesce("n_distinct", F.lit(0)).cast("bigint").alias("n_distinct"))
+
+
 def distinct_counts(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     """Exact distinct values per column, NULL counting as one value when present.
 
@@ -65,7 +71,7 @@ def distinct_counts(df: DataFrame, cols: Sequence[str] | None = None) -> DataFra
         return value.cast("string")
 
     cells = df.select(F.inline(F.array(*(F.struct(F.lit(c).alias("column_name"), text(c).alias("value")) for c in names))))
-    return cells.distinct().groupBy("column_name").agg(F.count("*").alias("n_distinct"))
+    return _for_every_column(df, names, cells.distinct().groupBy("column_name").agg(F.count("*").alias("n_distinct")))
 
 
 def approx_distinct_counts(df: DataFrame, cols: Sequence[str] | None = None, rsd: float = 0.01) -> DataFrame:
@@ -99,7 +105,7 @@ def approx_distinct_counts(df: DataFrame, cols: Sequence[str] | None = None, rsd
         .otherwise(F.greatest(F.col("est"), F.lit(2)))
     )
     name_of = F.element_at(F.array(*[F.lit(c) for c in names]), F.col("c") + 1)
-    return per_column.select(name_of.alias("column_name"), estimate.cast("bigint").alias("n_distinct"))
+    return _for_every_column(df, names, per_column.select(name_of.alias("column_name"), estimate.alias("n_distinct")))
 
 
 def _valid(df: DataFrame, name: str) -> Column:
@@ -111,6 +117,21 @@ def _valid(df: DataFrame, name: str) -> Column:
     return c
 
 
+def profile_by_class(df: DataFrame, class_col: str, ranged: Sequence[str], described: str) -> DataFrame:
+    """Everything that a table's reports need, per class and from one scan.
+
+    ``rows``; per column its cells that are not NULL, as ``n<position>``; for the columns
+    ``ranged`` the least and greatest value, as ``lo<position>`` and ``hi<position>``; and
+    ``mean`` and ``variance`` of the column ``described``, which must be among them.
+    """
+    place = {c: i for i, c in enumerate(df.columns)}
+    figures = [F.count(col(c)).alias(f"n{i}") for c, i in place.items()]
+    for c in ranged:
+        figures += [F.min(col(c)).alias(f"lo{place[c]}"), F.max(col(c)).alias(f"hi{place[c]}")]
+    spread = (F.avg(col(described)).cast("double").alias("mean"), F.var_pop(col(described)).cast("double").alias("variance"))
+    return df.groupBy(col(class_col)).agg(F.count("*").alias("rows"), *figures, *spread)
+
+
 def describe_column(df: DataFrame, name: str) -> DataFrame:
     """One row over the non-NULL cells of ``name``: n, mean, stddev (n - 1), min, max.
 

@@ -62,10 +62,11 @@ def _heavy_hitters(capacity: int):
             counts = batch["word"].value_counts()
             summary = summary.add(counts, fill_value=0)
             if len(summary) > capacity:
-                # Subtract the (capacity + 1)-th largest count from all and drop
-                # what falls to zero or below: the Misra-Gries decrement step.
-                cut = summary.nlargest(capacity + 1).iloc[-1]
-                summary = summary[summary > cut] - cut
+                # Subtract the (capacity + 1)-th largest count from all: the
+                # Misra-Gries decrement step. Words that fall to zero stay while
+                # there is room, so a text of rare words leaves some too.
+                largest = summary.nlargest(capacity + 1)
+                summary = largest.iloc[:-1] - largest.iloc[-1]
         yield pd.DataFrame({"word": summary.index.astype(object), "count": summary.values.astype("int64")})
 
     return summarize
@@ -82,7 +83,7 @@ def approx_top_words(df: DataFrame, k: int = 20, line: str = "line", capacity: i
     from tabkit.operators.table import rank_top_k
 
     summaries = words(df, line).mapInPandas(_heavy_hitters(capacity), "word string, count bigint")
-    merged = summaries.groupBy("word").agg(F.sum("count").cast("bigint").alias("count"))
+    merged = summaries.groupBy("word").agg(F.greatest(F.sum("count"), F.lit(1)).cast("bigint").alias("count"))
     return rank_top_k(merged, "count", k, ["word"])
 
 

@@ -23,7 +23,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabkit.functions import col
+from tabkit.functions import col, sql_type
 from tabkit.operators import clean, profile, table
 from tabkit.plans.catalogue import (
     CLASS,
@@ -40,6 +40,10 @@ from tabkit.sources import files
 from tabkit.sources.versions import publish
 
 
+# The measurement that the reports summarise before gaps are filled.
+DESCRIBED = "koi_time0_err1"
+
+
 def clean_table(
     df: DataFrame,
     key: str,
@@ -47,37 +51,72 @@ def clean_table(
     keep: Sequence[str],
     drop: Sequence[str],
     bounds: tuple[str, str, str],
+    constant: Sequence[str] | None = None,
 ) -> DataFrame:
     """Raw table to model-ready table: class filter, drop list, constants, fill, bounds.
 
     ``bounds`` is ``(value, lower_error, upper_error)``; the output adds
     ``<value>_min`` and ``<value>_max``. Columns come out as: key, surviving
-    columns in input order, class, the two bounds.
+    columns in input order, class, the two bounds. The names of ``constant``
+    columns, if they are known already, save the pass that finds them.
     """
     value, err_low, err_high = bounds
     kept = table.filter_classes(df, class_col, keep)
     narrowed = table.drop_columns(kept, drop)
     protected = (key, class_col, value, err_low, err_high)
-    varying = clean.drop_constant_columns(narrowed, protect=protected)
+    varying = clean.drop_constant_columns(narrowed, protect=protected) if constant is None else narrowed.drop(*constant)
     filled = clean.fill_missing(varying, 0)
     middle = [c for c in filled.columns if c not in (key, class_col)]
     ordered = filled.select(col(key), *[col(c) for c in middle], col(class_col))
     return clean.add_error_bounds(ordered, value, err_low, err_high)
 
 
-def clean_catalogue(df: DataFrame) -> DataFrame:
+def clean_catalogue(df: DataFrame, constant: Sequence[str] | None = None) -> DataFrame:
     """``clean_table`` with the catalogue's key, classes, drop list and radius ratio."""
-    return clean_table(df, KEY, CLASS, LEARNABLE, NOT_FEATURES, (RATIO, RATIO_ERR_LOW, RATIO_ERR_HIGH))
-
-
-def profile_reports(df: DataFrame) -> dict[str, DataFrame]:
-    """The reports printed before cleaning: shape, rows per class, schema, koi_time0_err1 summary."""
-    learnable = table.filter_classes(df, CLASS, LEARNABLE)
+    return clean_table(df, KEY, CLASS, LEARNABLE, NOT_FEATURES, (RATIO, RATIO_ERR_LOW, RATIO_ERR_HIGH), constant)
+
+
+def profile_catalogue(df: DataFrame) -> DataFrame:
+    """One scan's figures per class, from which the reports and the constant columns follow."""
+    protected = (CLASS, KEY, RATIO, RATIO_ERR_LOW, RATIO_ERR_HIGH)
+    tested = [c for c in df.columns if c not in NOT_FEATURES and c not in protected]
+    return profile.profile_by_class(df, CLASS, tested, DESCRIBED)
+
+
+def constant_in_profile(profiled: DataFrame, columns: Sequence[str]) -> list[str]:
+    """Columns that hold one distinct value over the learnable rows, NULL counting as a value."""
+    learnable = table.filter_classes(profiled, CLASS, LEARNABLE)
+    tested = [(i, c) for i, c in enumerate(columns) if f"lo{i}" in profiled.columns]
+    rows = F.sum("rows")
+    same = [(rows > 0) & ((F.sum(f"n{i}") == 0) | ((F.sum(f"n{i}") == rows) & (F.min(f"lo{i}") == F.max(f"hi{i}")))) for i, _ in tested]
+    return [c for (_, c), constant in zip(tested, learnable.agg(*same).first()) if constant]
+
+
+def profile_reports(profiled: DataFrame, df: DataFrame) -> dict[str, DataFrame]:
+    """The reports on the raw table ``df``, from its profile: shape, rows per class, schema, and a summary of koi_time0_err1."""
+    fields = df.schema.fields
+    schema = (
+        F.struct(
+            F.lit(i).alias("position"), F.lit(f.name).alias("column_name"), F.lit(sql_type(f.dataType)).alias("data_type"),
+            F.coalesce(F.sum("rows") - F.sum(f"n{i}"), F.lit(0)).alias("n_null"),
+        )
+        for i, f in enumerate(fields)
+    )
+    at = df.columns.index(DESCRIBED)
+    n = F.sum(f"n{at}")
+    mean = F.sum(F.col(f"n{at}") * F.col("mean")) / n
+    # The squares around each class's own mean, and those of the means around the common one.
+    squares = F.sum(F.col(f"n{at}") * (F.col("variance") + F.pow(F.col("mean") - F.col("middle"), 2)))
+    learnable = table.filter_classes(profiled, CLASS, LEARNABLE)
+    centred = learnable.crossJoin(learnable.agg(mean.alias("middle")))
     return {
-        "shape": profile.table_shape(df),
-        "class_counts": profile.value_counts(df, CLASS),
-        "schema": profile.profile_columns(df),
-        "time0_err1": profile.describe_column(learnable, "koi_time0_err1"),
+        "shape": profiled.agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("n_rows"), F.lit(len(fields)).alias("n_cols")),
+        "class_counts": profiled.select(col(CLASS), F.col("rows").alias("count")),
+        "schema": profiled.agg(F.array(*schema).alias("columns")).select(F.inline("columns")),
+        "time0_err1": centred.agg(
+            F.coalesce(n, F.lit(0)).alias("n"), F.first("middle").alias("mean"), F.when(n > 1, F.sqrt(squares / (n - 1))).alias("stddev"),
+            F.min(f"lo{at}").alias("min"), F.max(f"hi{at}").alias("max"),
+        ),
     }
 
 
@@ -95,16 +134,23 @@ def read_clean_csv(cleaned: DataFrame, folder: str) -> DataFrame:
 def run_clean_catalogue(raw: DataFrame, out: str) -> DataFrame:
     """The whole cleaning job on a raw catalogue: reports, cleaning and a single CSV file.
 
+    One scan profiles the table for all reports and for the constant test, a second
+    one cleans it.
+
     Everything is published as one new version of ``out``, so readers never
     see a half-written one, and a rerun after a stop gives the same output.
     """
-    cleaned = clean_catalogue(raw)
+    cleaned = []
 
     def write(folder: str) -> None:
-        write_reports(profile_reports(raw), f"{folder}/reports")
-        files.write_csv(cleaned, f"{folder}/clean", single_file=True)
+        profile_catalogue(raw).coalesce(1).write.parquet(f"{folder}/profile")
+        profiled = raw.sparkSession.read.parquet(f"{folder}/profile")
+        write_reports(profile_reports(profiled, raw), f"{folder}/reports")
+        cleaned.append(clean_catalogue(raw, constant_in_profile(profiled, raw.columns)))
+        files.write_csv(cleaned[0], f"{folder}/clean", single_file=True)
 
-    return read_clean_csv(cleaned, publish(raw.sparkSession, out, write))
+    folder = publish(raw.sparkSession, out, write)
+    return read_clean_csv(cleaned[0], folder)
 
 
 def clean_catalogue_job(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -25,7 +25,7 @@ from tabkit.operators import text
 from tabkit.plans.catalogue import CLASS, feature_candidates, learnable_rows
 from tabkit.plans.cleaning import clean_catalogue
 from tabkit.plans.exports import EXPORT_COLUMNS, stored_rows
-from tabkit.plans.revisions import latest_per_row
+from tabkit.plans.revisions import LATE_AFTER, REVISION, dedup_revision_rows, latest_per_row
 from tabkit.sources import exports, files
 from tabkit.sources.versions import publish_table
 
@@ -71,13 +71,35 @@ def latest_disposition(spark: SparkSession, landing: str, schema: T.StructType,
 
 
 def word_counts(spark: SparkSession, landing: str, out: str, path: str = "path") -> DataFrame:
-    """Occurrences of every word over all text files that arrived in ``landing``."""
+    """Occurrences of every word over all text files that arrived in ``landing``, published as the new version of the table ``out/counts``."""
 
     def count(batch: DataFrame) -> DataFrame:
         return text.words(batch.select(F.col("value").alias("line"))).groupBy("word").count()
 
     counts = run(_text_lines(spark, landing, path), count, out)
-    return counts.groupBy("word").agg(F.sum("count").alias("count"))
+    return publish_table(counts.groupBy("word").agg(F.sum("count").alias("count")), f"{out}/counts")
+
+
+def revision_windows(spark: SparkSession, landing: str, schema: T.StructType, out: str) -> DataFrame:
+    """Revisions per UTC day and class over all revision files that arrived in ``landing``, late ones counted apart.
+
+    A revision counts once, however often and in however distant batches it is
+    delivered, so batches store narrow rows by revision, not counts. The counts are
+    published as the new version of the table ``out/counts``, and the revisions that
+    came late, whole, as that of ``out/late``.
+    """
+    late = col("received_at") > col("revised_at") + F.expr(LATE_AFTER)
+    # Days since 1970 by the clock of UTC, whatever the session's time zone is.
+    day = F.date_from_unix_date(F.floor(F.unix_seconds(col("revised_at")) / 86_400).cast("int"))
+
+    def narrow(batch: DataFrame) -> DataFrame:
+        whole = F.when(late, F.struct("*")).alias("late_revision")
+        return dedup_revision_rows(batch).select(col(REVISION), day.alias("day"), col(CLASS), late.alias("late"), whole)
+
+    known = run(_rows(spark, landing, schema), narrow, out).dropDuplicates([REVISION])
+    publish_table(known.where("late").select("late_revision.*"), f"{out}/late")
+    counts = known.groupBy("day", col(CLASS)).agg(F.count_if(~F.col("late")).alias("n_on_time"), F.count_if("late").alias("n_late"))
+    return publish_table(counts, f"{out}/counts")
 
 
 def export_ingest(spark: SparkSession, landing: str, out: str, path: str = "path") -> DataFrame:

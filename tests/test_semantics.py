@@ -11,7 +11,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from table_checks import rows_of
 from tabkit.operators import clean, evaluate, features, profile, text
+from tabkit.plans import cleaning
+from tabkit.plans.catalogue import catalogue, learnable_rows
 from tabkit.sources import exports, files
 
 
@@ -155,6 +158,31 @@ def test_distinct_counts_take_null_and_nan_as_values(spark):
     rows = [(0.0, None, "a"), (-0.0, None, "A"), (float("nan"), None, "a "), (float("nan"), None, None), (None, None, "a")]
     df = spark.createDataFrame(rows, "x double, y int, s string")
     assert {r["column_name"]: r["n_distinct"] for r in profile.distinct_counts(df).collect()} == {"x": 3, "y": 1, "s": 4}
+    for counts in (profile.distinct_counts, profile.approx_distinct_counts):
+        assert {tuple(r) for r in counts(df.limit(0)).collect()} == {("x", 0), ("y", 0), ("s", 0)}
+
+
+def test_rare_words_are_reported_too(spark):
+    # More words than counters, and none of them frequent.
+    df = spark.createDataFrame([(f"w{i}",) for i in range(6000)], "line string").coalesce(1)
+    top = text.approx_top_words(df, k=20, capacity=500).collect()
+    assert [r["rank"] for r in top] == list(range(1, 21)) and {r["count"] for r in top} == {1}
+
+
+def test_one_profile_gives_all_reports(spark, small):
+    raw = catalogue(spark, small)
+    profiled = cleaning.profile_catalogue(raw)
+    assert sorted(cleaning.constant_in_profile(profiled, raw.columns)) == ["koi_eccen", "koi_ldm_coeff4"]
+    reports = cleaning.profile_reports(profiled, raw)
+    direct = {
+        "shape": profile.table_shape(raw), "class_counts": profile.value_counts(raw, "koi_disposition"), "schema": profile.profile_columns(raw),
+        "time0_err1": profile.describe_column(learnable_rows(raw), "koi_time0_err1"),
+    }
+    for name, expected in direct.items():
+        assert reports[name].columns == expected.columns
+        assert rows_of(reports[name].collect()) == rows_of(expected.collect())
+    empty = cleaning.profile_reports(cleaning.profile_catalogue(raw.limit(0)), raw)
+    assert tuple(empty["shape"].first()) == (0, 49) and empty["time0_err1"].first()["n"] == 0
 
 
 def test_running_counts_with_many_buckets_ties_and_groups(spark):

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import datetime
+
 import pytest
 
+from tabkit.sources.versions import current_folder
 from tabkit.streaming import jobs
 
 
@@ -25,8 +28,6 @@ def test_class_counts_survive_a_restart(spark, tmp_path):
 
 
 def test_latest_revision_wins_however_late(spark, tmp_path):
-    import datetime
-
     t = datetime.datetime
     schema = (
         "revision_id bigint, rowid bigint, kepoi_name string, koi_disposition string, koi_score double, "
@@ -68,3 +69,22 @@ def test_a_batch_that_stops_midway_loses_nothing(spark, tmp_path, monkeypatch):
         jobs.run(spark.readStream.schema(frame.schema).parquet(landing), fail_late, out)
     got = {r["koi_disposition"]: r["count"] for r in jobs.class_counts(spark, landing, frame.schema, out).collect()}
     assert got == {"CONFIRMED": 2, None: 2}
+
+
+def test_revisions_count_once_and_late_ones_apart_over_restarts(spark, tmp_path):
+    def at(day, hour=0):
+        return datetime.datetime(2016, 1, day, hour, tzinfo=datetime.timezone.utc)
+
+    schema = "revision_id bigint, rowid bigint, koi_disposition string, revised_at timestamp, received_at timestamp"
+    # Made-up revisions; the first is delivered again after a restart, two are late, one by a second day's hour.
+    first = [(1, 7, "CONFIRMED", at(1, 23), at(2, 5)), (2, 7, None, at(1, 1), at(5))]
+    second = [first[0], (3, 8, "CONFIRMED", at(1, 2), at(2, 3)), (4, 8, "confirmed", at(2), at(3))]
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    for rows in (first, second):
+        frame = spark.createDataFrame(rows, schema)
+        frame.coalesce(1).write.mode("append").parquet(landing)
+        jobs.revision_windows(spark, landing, frame.schema, out)
+    got = {(r.day.day, r.koi_disposition): (r.n_on_time, r.n_late) for r in jobs.revision_windows(spark, landing, frame.schema, out).collect()}
+    assert got == {(1, "CONFIRMED"): (1, 1), (1, None): (0, 1), (2, "confirmed"): (1, 0)}
+    late = spark.read.parquet(current_folder(spark, f"{out}/late"))
+    assert late.columns == frame.columns and {r.revision_id for r in late.collect()} == {2, 3}
