@@ -1,12 +1,14 @@
-"""Reports on the classifier's inputs, read before its coefficients are."""
+"""Reports on what tells the classes apart: the classifier's inputs and the notes of those who vetted."""
 
 from __future__ import annotations
 
 import math
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tabkit.operators import features
+from tabkit.functions import col
+from tabkit.operators import features, table
 from tabkit.operators.comoments import comoments
 from tabkit.plans.catalogue import CLASS, KEY, catalogue
 from tabkit.plans.cleaning import clean_catalogue
@@ -40,3 +42,27 @@ def _feature_correlations_sql() -> str:
 
 
 FEATURE_CORRELATIONS_SQL = _feature_correlations_sql()
+
+
+def comment_notes_by_class(spark: SparkSession, table_dir: str) -> DataFrame:
+    """In how many comments each vetting note stands, overall and per learnable class.
+
+    Comments are cut at every three hyphens and the notes trimmed of spaces. A note
+    counts once per comment.
+    """
+    rows = table.dedup_on_key(catalogue(spark, table_dir).select(col(KEY), col(CLASS), "koi_comment"), KEY)
+    notes = F.array_distinct(F.transform(F.split("koi_comment", "---", -1), lambda n: F.trim(n)))
+    found = rows.select(col(CLASS), F.explode(notes).alias("note")).where("note != ''")
+    return found.groupBy("note").agg(
+        F.count("*").alias("n_rows"),
+        F.count_if(col(CLASS) == "CONFIRMED").alias("n_confirmed"),
+        F.count_if(col(CLASS) == "FALSE POSITIVE").alias("n_false_positive"),
+    )
+
+
+COMMENT_NOTES_BY_CLASS_SQL = (
+    "WITH r AS (SELECT rowid, koi_disposition, koi_comment FROM koi_cumulative QUALIFY row_number() OVER (PARTITION BY rowid) = 1), "
+    "n AS (SELECT DISTINCT rowid, koi_disposition, trim(unnest(string_split(koi_comment, '---')), ' ') AS note FROM r) "
+    "SELECT note, count(*) AS n_rows, count(*) FILTER (WHERE koi_disposition = 'CONFIRMED') AS n_confirmed, "
+    "count(*) FILTER (WHERE koi_disposition = 'FALSE POSITIVE') AS n_false_positive FROM n WHERE note != '' GROUP BY note"
+)

@@ -1,16 +1,16 @@
-"""Catalogue rows that may disturb each other: shared ephemerides and stars close together on the sky."""
+"""Catalogue rows next to each other: shared ephemerides, stars close together on the sky, neighbouring planets of a star."""
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabkit.functions import col
 from tabkit.operators import table
 from tabkit.operators.cells import neighbours_in_cells
-from tabkit.plans.catalogue import KEY, STAR, catalogue
+from tabkit.plans.catalogue import CLASS, KEY, STAR, catalogue
 
 PERIOD, EPOCH, DEPTH = "koi_period", "koi_time0bk", "koi_depth"
 # Two periods match if they differ by this share of the smaller one, two epochs
@@ -123,3 +123,38 @@ SKY_NEIGHBOURS_SQL = (
     "SELECT kepid, count(*) AS n_neighbours, first(other ORDER BY round(separation, 6), other) AS nearest_kepid, "
     "min(separation) AS separation FROM m WHERE separation <= 60 GROUP BY kepid"
 )
+
+
+def neighbouring_periods(cat: DataFrame) -> DataFrame:
+    """Per planet or candidate with a wider orbit after it in its star: ``kepid, inner_rowid, outer_rowid, period_ratio``.
+
+    Orbits are put in order within bands of periods first, and the bands of a star
+    are then chained, so a star with very many rows is spread over as many tasks as there are bands.
+    """
+    rows = table.dedup_on_key(cat.select(col(KEY), col(STAR), col(CLASS), col(PERIOD).cast("double").alias("period")), KEY)
+    rows = rows.where(col(CLASS).isin("CONFIRMED", "CANDIDATE") & _finite(F.col("period")) & (F.col("period") > 0))
+    bands = int(cat.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    edges = sorted(set(rows.approxQuantile("period", [i / bands for i in range(1, bands)], 1 / (4 * bands))))
+    band = sum(((F.col("period") >= e).cast("int") for e in edges), F.lit(0))
+    orbits = rows.select(col(STAR), band.alias("band"), F.struct("period", col(KEY).alias("rowid")).alias("orbit"))
+    following = F.lead("orbit").over(Window.partitionBy(STAR, "band").orderBy("orbit"))
+    firsts = orbits.groupBy(STAR, "band").agg(F.min("orbit").alias("first"))
+    next_first = F.lead("first").over(Window.partitionBy(STAR).orderBy("band"))
+    chained = orbits.withColumn("following", following).join(firsts.select(STAR, "band", next_first.alias("next_first")), [STAR, "band"])
+    outer = F.coalesce("following", "next_first")
+    return chained.where(outer.isNotNull()).select(
+        STAR, F.col("orbit.rowid").alias("inner_rowid"), outer["rowid"].alias("outer_rowid"), (outer["period"] / F.col("orbit.period")).alias("period_ratio")
+    )
+
+
+def period_ratios(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Ratios of neighbouring orbital periods in the stored catalogue, to find systems in resonance."""
+    return neighbouring_periods(catalogue(spark, table_dir))
+
+
+PERIOD_RATIOS_SQL = (
+    "WITH r AS (SELECT kepid, rowid, koi_period AS p FROM koi_cumulative WHERE koi_disposition IN ('CONFIRMED', 'CANDIDATE') "
+    "AND koi_period > 0 AND isfinite(koi_period) QUALIFY row_number() OVER (PARTITION BY rowid) = 1) "
+    "SELECT kepid, rowid AS inner_rowid, lead(rowid) OVER w AS outer_rowid, lead(p) OVER w / p AS period_ratio FROM r "
+    "WINDOW w AS (PARTITION BY kepid ORDER BY p, rowid) QUALIFY lead(rowid) OVER w IS NOT NULL"
+)

@@ -7,7 +7,7 @@ import os
 import pytest
 
 from table_checks import assert_matches_sql
-from tabkit.plans import catalogue, cleaning, exports, model, neighbours, revisions, scoring, words
+from tabkit.plans import catalogue, cleaning, exports, feature_reports, model, neighbours, revisions, scoring, words
 
 # (query, its SQL); all of them are checked on the small tables and on the odd tables
 # (NULLs, repeated rows and keys) unless marked as depending on the stored data.
@@ -59,6 +59,8 @@ ORACLES = [
     (revisions.class_history, revisions.CLASS_HISTORY_SQL),
     (revisions.class_transitions, revisions.CLASS_TRANSITIONS_SQL),
     (neighbours.ephemeris_matches, neighbours.EPHEMERIS_MATCHES_SQL),
+    (neighbours.period_ratios, neighbours.PERIOD_RATIOS_SQL),
+    (feature_reports.comment_notes_by_class, feature_reports.COMMENT_NOTES_BY_CLASS_SQL),
     (neighbours.sky_neighbours, neighbours.SKY_NEIGHBOURS_SQL),
     (model.index_labels, model.INDEX_LABELS_SQL),
     (model.train_test_split, model.TRAIN_TEST_SPLIT_SQL),
