@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabkit.functions import col, sql_type
@@ -104,11 +104,11 @@ def profile_reports(profiled: DataFrame, df: DataFrame) -> dict[str, DataFrame]:
     )
     at = df.columns.index(DESCRIBED)
     n = F.sum(f"n{at}")
-    mean = F.sum(F.col(f"n{at}") * F.col("mean")) / n
+    classes = Window.partitionBy(F.lit(1))  # a profile has one row per class
+    middle = F.sum(F.col(f"n{at}") * F.col("mean")).over(classes) / F.sum(f"n{at}").over(classes)
     # The squares around each class's own mean, and those of the means around the common one.
     squares = F.sum(F.col(f"n{at}") * (F.col("variance") + F.pow(F.col("mean") - F.col("middle"), 2)))
-    learnable = table.filter_classes(profiled, CLASS, LEARNABLE)
-    centred = learnable.crossJoin(learnable.agg(mean.alias("middle")))
+    centred = table.filter_classes(profiled, CLASS, LEARNABLE).withColumn("middle", middle)
     return {
         "shape": profiled.agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("n_rows"), F.lit(len(fields)).alias("n_cols")),
         "class_counts": profiled.select(col(CLASS), F.col("rows").alias("count")),
@@ -144,7 +144,7 @@ def run_clean_catalogue(raw: DataFrame, out: str) -> DataFrame:
 
     def write(folder: str) -> None:
         profile_catalogue(raw).coalesce(1).write.parquet(f"{folder}/profile")
-        profiled = raw.sparkSession.read.parquet(f"{folder}/profile")
+        profiled = raw.sparkSession.read.parquet(f"{folder}/profile").coalesce(1)  # so small that no report needs a shuffle
         write_reports(profile_reports(profiled, raw), f"{folder}/reports")
         cleaned.append(clean_catalogue(raw, constant_in_profile(profiled, raw.columns)))
         files.write_csv(cleaned[0], f"{folder}/clean", single_file=True)
