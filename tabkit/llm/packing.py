@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -32,16 +33,30 @@ STEP_TOKENS = 65_536
 SHARD_CHARS = 8_000_000
 #: How the vocabulary's texts are cut before pairs of bytes are merged.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Runs of white space from this length on are encoded apart: the search for their end would take the encoder too many steps.
+LONG_RUN = 100_000
+_LONG_SPACE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{%d,}" % LONG_RUN)
 
 Piece = tuple[int, int, int]  # document, first token, number of tokens
 _PIECES = "doc_id long, start long, token_ids binary, doc_tokens long, sequence_id long, offset long, context long, step_group long"
 
 
-@lru_cache(maxsize=1)
-def encoder(ranks: bytes) -> tiktoken.Encoding:
+@lru_cache(maxsize=2)
+def encoder(ranks: bytes, split: str = SPLIT) -> tiktoken.Encoding:
     """The byte-pair encoding of a rank file's content. Names of special tokens in a text are ordinary text."""
     pairs = (line.split() for line in ranks.splitlines() if line)
-    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks={base64.b64decode(t): int(i) for t, i in pairs}, special_tokens={})
+    return tiktoken.Encoding("ranks", pat_str=split, mergeable_ranks={base64.b64decode(t): int(i) for t, i in pairs}, special_tokens={})
+
+
+def encode(text: str, ranks: bytes) -> list[int]:
+    """The token ids of a text, however long its runs of white space are."""
+    ids, at = [], 0
+    for run in _LONG_SPACE.finditer(text) if len(text) >= LONG_RUN else ():
+        end = run.end() - (run.end() < len(text))  # the last space goes with the word after it
+        ids += encoder(ranks).encode_ordinary(text[at : run.start()])
+        ids += encoder(ranks, r"\s+").encode_ordinary(text[run.start() : end])
+        at = end
+    return ids + encoder(ranks).encode_ordinary(text[at:])
 
 
 def pack_lengths(lengths: list[int], contexts: tuple[int, ...] = CONTEXTS) -> list[tuple[int, list[Piece]]]:
@@ -113,8 +128,7 @@ def pack(docs: DataFrame, ranks: bytes, contexts: tuple[int, ...] = CONTEXTS, en
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
     def pack_shard(ids: list, texts: list[str | None], first: int) -> tuple[pa.RecordBatch, int]:
-        encode = encoder(shared.value).encode_ordinary
-        tokens = [np.array([*encode(t or ""), end_id], "<u4") for t in texts]
+        tokens = [np.array([*encode(t or "", shared.value), end_id], "<u4") for t in texts]
         sequences = sorted(pack_lengths([len(t) for t in tokens], contexts), key=lambda s: -s[0])
         steps = (np.cumsum([size for size, _ in sequences]) - 1) // STEP_TOKENS
         rows = []

@@ -15,7 +15,7 @@ from tabkit.llm.bloom_cascade import build_cascade
 from tabkit.llm.chat import escape, format_conversations, format_trees, read_loss_text, read_turns, reply_paths, unescape
 from tabkit.llm.decontaminate import contamination, remove_passages
 from tabkit.llm.fm_index import PhraseIndex
-from tabkit.llm.packing import encoder, pack, pack_lengths
+from tabkit.llm.packing import encode, encoder, pack, pack_lengths, rank_file
 from tabkit.llm.url_filter import judge_urls
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -189,11 +189,12 @@ def test_rank_file_matches_the_published_vocabulary():
         pytest.skip("TOKENIZER_DIR is not set")
     from tokenizers import Tokenizer
 
-    from tabkit.llm.packing import rank_file
-
     published = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
     rng = random.Random(4)
     parts = ["don't", "'LL", " ", "  ", "\n", "\t", "é", "٣", "½", "😀", "!?", "ab", "\u00a0", "\u200b", "\u0301"]
     for _ in range(500):
         text = "".join(rng.choices(parts, k=12))
         assert encoder(rank_file(folder)).encode_ordinary(text) == published.encode(text, add_special_tokens=False).ids
+    for space in (" ", "\n", "\u3000"):
+        for text in (space * 2_000_000, "a" + space * 1_200_000 + "b" + space * 100_000 + " c", "." + space * 99_999 + "x"):
+            assert encode(text, rank_file(folder)) == published.encode(text, add_special_tokens=False).ids
