@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from tabkit.llm import html_extract, language_id, toxicity
-from tabkit.llm.dom import match_trees, parse
+from tabkit.llm.dom import match_trees, measure, parse
 from tabkit.llm.fuzzy_terms import TermAutomaton, code_points
 
 
@@ -156,7 +156,41 @@ def test_main_text_of_odd_pages(html, text):
 
 def test_trees_match_around_an_inserted_element():
     a, b = parse("<div><p>x</p><ul><li>1</ul></div>"), parse("<div><p>x</p><table></table><ul><li>2<li>3</ul></div>")
-    assert match_trees(a, b)[0] == 5
+    assert len(list(match_trees(measure(a), measure(b)))) == 5
+
+
+def most_matches(a, b):
+    """Simple tree matching as it is defined."""
+    if a.tag != b.tag:
+        return 0
+    x, y = a.elements, b.elements
+    best = [[0] * (len(y) + 1) for _ in range(len(x) + 1)]
+    for i, j in itertools.product(range(len(x)), range(len(y))):
+        best[i + 1][j + 1] = max(best[i][j + 1], best[i + 1][j], best[i][j] + most_matches(x[i], y[j]))
+    return 1 + best[-1][-1]
+
+
+def test_tree_matching_equals_its_definition():
+    rng = random.Random(8)
+
+    def tree(depth):
+        tag = rng.choice(["div", "ul", "section"])
+        return f"<{tag}>{rng.choice('ab')}{''.join(tree(depth - 1) for _ in range(rng.randint(0, 4) if depth else 0))}</{tag}>"
+
+    for _ in range(150):
+        a, b = (measure(parse(tree(3) + tree(3))) for _ in range(2))
+        pairs = list(match_trees(a, b))
+        assert len(pairs) == most_matches(a, b)
+        assert len({id(x) for x, _ in pairs}) == len({id(y) for _, y in pairs}) == len(pairs)
+        assert all(x.tag == y.tag for x, y in pairs)
+
+
+def test_articles_at_any_depth_lose_menus_and_comments():
+    deep = "<div>" * 1000
+    page = f"<body>{deep}<article><p>Text</p>{deep}<nav>menu</nav>{'</div>' * 1000}<div class='related-work'><p>Others</p></div>"
+    page += "<div class='related-posts'>more</div><article class='comment'>nice<article class='comment'>no</article></article></article>"
+    page += f"{'</div>' * 1000}<article class='comment'>late</article>"
+    assert html_extract.extract_text(page) == "Text\n\nOthers"
 
 
 def test_template_of_a_host_is_left_out(spark):
@@ -171,3 +205,27 @@ def test_template_of_a_host_is_left_out(spark):
         50: "Powered by tea\n\nonly\n\npage 50", 51: "Powered by tea\n\nnone\n\npage 51", 52: "",
     }
     assert html_extract.extract_pages(pages.limit(0)).count() == 0
+
+
+def test_template_without_any_mark_is_learned_from_all_pages(spark):
+    rng = random.Random(6)
+
+    def page(number, article):
+        words = ["".join(rng.choices("abcdefgh", k=6)) for _ in range(60)]
+        own = [" ".join(words[i : i + 10]) for i in range(0, 10 * rng.randint(2, 6), 10)]
+        text = article or own
+        extra = "<p>Now with maps</p>" if number % 3 == 0 else ""
+        return text, f"<body><article><p>All about rivers</p>{extra}{''.join(f'<p>{t}</p>' for t in text)}<div>Write to us</div></article>"
+
+    copied = [f"a{i} b{i} c{i} d{i} e{i} f{i} g{i} h{i}" for i in range(5)]
+    rows, expected = [], {}
+    for number in range(120):
+        host = "rivers.org" if number < 80 else "copies.org"  # the second host has one article in many versions
+        text, html = page(number, [*copied[:4], f"{copied[4]} {number}"] if number >= 80 else None)
+        rows.append((number, f"http://{host}/{number}", html))
+        if number < 80:
+            expected[number] = "\n\n".join(["Now with maps"] * (number % 3 == 0) + text)
+        else:
+            expected[number] = "\n\n".join(["All about rivers"] + ["Now with maps"] * (number % 3 == 0) + text + ["Write to us"])
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(5)
+    assert {r.page_id: r.text for r in html_extract.extract_pages(pages).collect()} == expected
