@@ -20,17 +20,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabkit.llm.fm_index import PhraseIndex
+from tabkit.llm.storage import store
 from tabkit.session import table
 
 WINDOW_WORDS = 10
 #: Characters of benchmark text that executors hold at a time; a larger benchmark is looked up in several passes.
-BLOCK_CHARS = 32_000_000
+BLOCK_CHARS = 4_000_000
 #: Characters of the documents that share an index.
 SHARD_CHARS = 4_000_000
 
 WORD = re.compile(r"[^\x00-\x2f\x3a-\x40\x5b-\x60\x7b-\x7f]+")
 _BLANKED = bytes(b if b > 0x7F or chr(b).isalnum() else 0x20 for b in range(256))
-_FOUND = "n_words long, spans array<struct<start: long, end: long>>, item_ids array<long>, rest string"
+_FOUND = "n_words long, starts array<long>, ends array<long>, item_ids array<long>"
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -53,8 +54,11 @@ class Windows:
             self.by_length.setdefault(len(phrase), []).append(phrase)
         self.by_length = {n: (np.array(p), [owners[x] for x in p]) for n, p in self.by_length.items()}
 
-    def find(self, texts: list[str | None]) -> Iterator[tuple[int, list, list, str | None]]:
-        """Per text: its number of words, covered spans (first word, word after the last), items found, and the text without the spans."""
+    def find(self, texts: list[str | None], starts: list[np.ndarray], ends_before: list[np.ndarray]) -> Iterator[tuple[int, np.ndarray, np.ndarray, list]]:
+        """Per text: its number of words, where covered spans start and end (the word after the last), and the items found.
+
+        Spans that are known before are given by their starts and ends, and merged with the new ones.
+        """
         # A separator follows each text, so that no window crosses from one to the next.
         coded = [np.fromiter((*map(self.ids.get, words_of(t), repeat(1)), 1), np.int64) for t in texts]
         sizes = [len(c) - 1 for c in coded]
@@ -77,95 +81,105 @@ class Windows:
                 np.add.at(covered, at + length, -1)
                 for pair in np.unique(text * len(phrases) + which).tolist():
                     items[pair // len(phrases)] |= owners[pair % len(phrases)]
+        for size, end, first, after in zip(sizes, ends.tolist(), starts, ends_before):
+            np.add.at(covered, end - size + np.asarray(first, np.int64), 1)
+            np.add.at(covered, end - size + np.asarray(after, np.int64), -1)
         hit = np.cumsum(covered[:-1]) > 0
-        for text, size, end, own in zip(texts, sizes, ends.tolist(), items):
-            if not own:
-                yield size, [], [], text
-                continue
+        for size, end, own in zip(sizes, ends.tolist(), items):
             edge = np.flatnonzero(np.diff(hit[end - size : end].astype(np.int8), prepend=0, append=0))
-            spans = edge.reshape(-1, 2).tolist()
-            yield size, spans, sorted(x for x in own if x is not None), _cut(text, spans)
+            yield size, edge[::2], edge[1::2], sorted(x for x in own if x is not None)
 
 
-def _cut(text: str, spans: list[list[int]]) -> str:
-    """``text`` without the words in ``spans`` and what stands between them."""
+def cut_words(text: str, starts: np.ndarray, ends: np.ndarray) -> str:
+    """``text`` without the words of the given spans and what stands between them."""
     places = [m.span() for m in WORD.finditer(text)]
     kept, at = [], 0
-    for first, after in spans:
+    for first, after in zip(starts, ends):
         kept.append(text[at : places[first][0]])
         at = places[after - 1][1]
     return "".join([*kept, text[at:]])
 
 
-def _finder(windows: Broadcast) -> Callable[[str], Column]:
-    """A function from a text column to what is found in it; every batch of texts is a shard or several."""
+def _finder(windows: Broadcast) -> Callable[[str, str, str], Column]:
+    """A function from a text and its known spans to all that is found in it; every batch of texts is a shard or several."""
 
     @F.pandas_udf(_FOUND)
-    def find(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    def find(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            shard = batch.str.len().fillna(0).cumsum() // SHARD_CHARS
-            found = [row for _, texts in batch.groupby(shard.to_numpy()) for row in windows.value.find(list(texts))]
-            frame = pd.DataFrame(found, columns=["n_words", "spans", "item_ids", "rest"])
-            frame["spans"] = [[{"start": a, "end": b} for a, b in x] for x in frame["spans"]]
-            yield frame
+            shard = (batch[0].str.len().fillna(0).cumsum() // SHARD_CHARS).to_numpy()
+            shards = zip(*((list(rows) for _, rows in column.groupby(shard)) for column in batch))
+            found = [row for columns in shards for row in windows.value.find(*columns)]
+            yield pd.DataFrame(found, columns=["n_words", "starts", "ends", "item_ids"])
 
     return find
 
 
-def _finders(items: DataFrame, width: int) -> Iterator[Callable[[str], Column]]:
-    """A finder for each block of the benchmark."""
-    chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
-    blocks = chars // BLOCK_CHARS + 1
+def _find_spans(docs: DataFrame, benchmark: DataFrame, width: int, block_chars: int) -> DataFrame:
+    """``docs`` with ``n_words``, ``starts``, ``ends`` and ``item_ids`` of what stands in ``text``.
+
+    The benchmark is looked up block by block in the whole texts; what is found
+    is stored before the next block, so that a worker holds one block at a time.
+    """
+    chars = benchmark.agg(F.sum(F.length("text"))).first()[0] or 0
+    blocks = chars // block_chars + 1
+    none = F.array().cast("array<long>")
+    found = docs.select("*", *(none.alias(c) for c in ("starts", "ends", "item_ids")))
     for block in range(blocks):
-        part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
+        if block:
+            found = store(found, "benchmark_spans")
+        part = benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
         windows = Windows([tuple(r) for r in part.select("item_id", "text").collect()], width)
-        yield _finder(items.sparkSession.sparkContext.broadcast(windows))
+        find = _finder(docs.sparkSession.sparkContext.broadcast(windows))
+        items = F.array_union("item_ids", "new.item_ids").alias("item_ids")
+        found = found.withColumn("new", find("text", "starts", "ends")).select(*docs.columns, "new.n_words", "new.starts", "new.ends", items)
+    return found
 
 
-def contamination(docs: DataFrame, benchmark: DataFrame, width: int = WINDOW_WORDS) -> DataFrame:
+def contamination(docs: DataFrame, benchmark: DataFrame, width: int = WINDOW_WORDS, block_chars: int = BLOCK_CHARS) -> DataFrame:
     """Where benchmark passages stand in each document.
 
     A passage is ``width`` consecutive words of one item, or the whole item if
     it is shorter; items without a word match nothing. ``docs`` needs ``doc_id``
     and ``text``, ``benchmark`` needs ``item_id`` and ``text``; other columns are
     not read. Returns one row per document: ``doc_id``, ``n_words``, ``spans``
-    (numbers of the first word and of the word after the last; spans of
-    different passes over a very large benchmark may overlap) and ``item_ids``
-    (without null). Null and empty texts have no words and no spans.
+    (numbers of the first word and of the word after the last, without overlaps)
+    and ``item_ids`` (without null). Null and empty texts have no words and no spans.
     """
-    found = docs.select("doc_id", F.array(*(find("text") for find in _finders(benchmark, width))).alias("found"))
-    return found.select(
-        "doc_id",
-        F.col("found")[0]["n_words"].alias("n_words"),
-        F.flatten("found.spans").alias("spans"),
-        F.array_distinct(F.flatten("found.item_ids")).alias("item_ids"),
-    )
+    found = _find_spans(docs.select("doc_id", "text"), benchmark, width, block_chars)
+    spans = F.arrays_zip(F.col("starts").alias("start"), F.col("ends").alias("end"))
+    return found.select("doc_id", "n_words", spans.alias("spans"), "item_ids")
 
 
-def remove_passages(docs: DataFrame, benchmark: DataFrame, width: int = WINDOW_WORDS) -> DataFrame:
+def remove_passages(docs: DataFrame, benchmark: DataFrame, width: int = WINDOW_WORDS, block_chars: int = BLOCK_CHARS) -> DataFrame:
     """``docs`` with every benchmark passage cut out of ``text``.
 
     Documents of which no word is left are dropped if they held a passage; all
     others stay, and those without a passage stay as they are. Other columns
     are kept unchanged.
     """
-    columns = docs.columns
-    for find in _finders(benchmark, width):
-        docs = docs.withColumn("_found", find("text"))
-        left = (F.size("_found.spans") == 0) | F.col("_found.rest").rlike(WORD.pattern)
-        docs = docs.where(left).withColumn("text", F.col("_found.rest")).select(*columns)
-    return docs
+
+    @F.pandas_udf("string")
+    def cut(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+        for batch in batches:
+            yield pd.Series([t if t is None else cut_words(t, a, b) for t, a, b in zip(*batch)], dtype="object")
+
+    found = _find_spans(docs.select(F.struct("*").alias("doc"), "text"), benchmark, width, block_chars)
+    held = F.size("starts") > 0
+    found = found.select("doc", held.alias("held"), cut(F.when(held, F.col("text")), "starts", "ends").alias("rest"))
+    found = found.where(~F.col("held") | F.col("rest").rlike(WORD.pattern))
+    text = F.when(F.col("held"), F.col("rest")).otherwise(F.col("doc.text"))
+    return found.select(*(text.alias(c) if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns))
 
 
 def document_contamination(spark: SparkSession, table_dir: str) -> DataFrame:
     """How much of each document is benchmark text, and from how many items."""
     found = contamination(table(spark, table_dir, "documents"), table(spark, table_dir, "benchmark"))
-    hit = F.array_distinct(F.flatten(F.transform("spans", lambda s: F.sequence(s["start"], s["end"] - 1))))
+    n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
     names = F.array_join(F.array_sort(F.col("item_ids").cast("array<string>")), ",")
     return found.select(
         "doc_id",
         "n_words",
-        F.size(hit).cast("long").alias("n_hit"),
+        n_hit.alias("n_hit"),
         F.size("item_ids").cast("long").alias("n_items"),
         F.sha2(names, 256).alias("items_sha256"),
         (F.size("spans") > 0).alias("contaminated"),

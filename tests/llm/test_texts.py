@@ -71,6 +71,18 @@ def test_contamination_matches_brute_force(spark):
         assert hit or cleaned[i] == texts[i]
 
 
+def test_contamination_is_the_same_in_small_blocks(spark):
+    rng = random.Random(9)
+    items = [(i, " ".join(rng.choices("abcd", k=14))) for i in range(12)]
+    texts = [" ".join(rng.choices("xyz", k=5)) + " " + items[i % 12][1][: rng.randint(19, 27)] + " " + items[(i * 5) % 12][1] + " end" for i in range(40)] + [None, ""]
+    docs = spark.createDataFrame([(i, t, [i]) for i, t in enumerate(texts)], "doc_id long, text string, starts array<int>")
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    whole, parts = ({r.doc_id: (r.n_words, r.spans, sorted(r.item_ids)) for r in contamination(docs, benchmark, block_chars=n).collect()} for n in (10**6, 120))
+    assert whole == parts and any(spans for _, spans, _ in whole.values())
+    whole, parts = ({r.doc_id: tuple(r) for r in remove_passages(docs, benchmark, block_chars=n).collect()} for n in (10**6, 120))
+    assert whole == parts and len(whole) == len(texts)
+
+
 def test_contamination_of_and_with_nothing(spark):
     docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     none = spark.createDataFrame([], "item_id long, text string")
