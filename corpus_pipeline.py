@@ -7,6 +7,8 @@ repeats an earlier one.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,19 +20,28 @@ from tabkit.session import table
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model fitted on the labelled ones scores as toxic."""
     model = toxicity.fit(docs, table(spark, sf_dir, "labels"))
-    return toxicity.score(docs, model).where("toxicity < 0.5").select(*docs.columns)
+    return toxicity.score(docs.select(F.struct("*").alias("doc"), "text"), model).where("toxicity < 0.5").select("doc.*")
+
+
+def _keep_first(docs: DataFrame, copies: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``docs`` without the rows whose ``doc_id`` is in ``copies``.
+
+    For that, each row gets an id of its own, which sorts by ``doc_id``: ids may
+    repeat or be null without a row being taken for another.
+    """
+    rows = store(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")), "numbered_documents")
+    gone = copies(rows.select(F.struct("doc.doc_id", "row").alias("doc_id"), "doc.text")).select("doc_id.row")
+    return rows.join(gone, "row", "left_anti").select("doc.*")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep, of equal texts, the document with the smallest id."""
-    copies = exact_dedup.exact_duplicates(docs).where("not kept").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    return _keep_first(docs, lambda rows: exact_dedup.exact_duplicates(rows).where("not kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep, of each group of near copies, the document with the smallest id."""
-    copies = simhash.near_duplicates(docs).where("doc_id != component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    return _keep_first(docs, lambda rows: simhash.near_duplicates(rows).where("doc_id != component_id"))
 
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
