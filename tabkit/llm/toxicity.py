@@ -23,8 +23,6 @@ from tabkit.session import table
 
 #: About so many labelled documents are used to fit a model, chosen by a hash of their id.
 TRAINING_DOCS = 20_000
-#: Terms of a lexicon, the most telling first.
-MAX_TERMS = 400
 STEM_CHARS = range(3, 11)
 END = "$"
 #: Characters around a term that are searched for quotation marks.
@@ -127,13 +125,15 @@ def fit(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Learn the lexicon and the weights from labelled documents.
 
     ``docs`` needs ``doc_id`` and ``text``, ``labels`` needs ``doc_id`` and
-    ``toxic``; rows with a null label are left out, as are equal texts after the
-    first. Without any toxic document every text scores near zero.
+    ``toxic``; rows with a null label are left out. Equal texts count once, as
+    toxic if at least half of their labels say so. Without any toxic document
+    every text scores near zero.
     """
     known = labels.where("toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int"))
     share = min(1.0, TRAINING_DOCS / max(known.count(), 1))
     chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
-    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").dropDuplicates(["text"]).persist()
+    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    sample = sample.groupBy("text").agg((F.avg("toxic") >= 0.5).cast("int").alias("toxic")).persist()
     totals = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
     toxic, clean = totals.get(1, 0), totals.get(0, 0)
 
@@ -142,9 +142,8 @@ def fit(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     n = F.col("toxic") + F.col("clean")
     surely = (share + 2 / n - 2 * F.sqrt(share * (1 - share) / n + 1 / (n * n))) / (1 + 4 / n)  # lower end of Wilson's interval
     telling = _count_parts(sample).withColumn("odds", F.log(rate_toxic / rate_clean)).where((surely > 0.5) & (F.col("toxic") >= 5))
-    rows = telling.orderBy(F.desc("toxic"), "part").limit(20 * MAX_TERMS).collect()
+    rows = telling.orderBy(F.desc("toxic"), "part").collect()  # few: each stands in several documents of the sample
     terms = choose_terms({r["part"]: (r["odds"], r["toxic"], r["clean"]) for r in rows})
-    terms = dict(list(terms.items())[:MAX_TERMS])
 
     model = ToxicityModel(TermAutomaton(list(terms)), np.array([*terms.values()], float), np.zeros(5))
     shared = docs.sparkSession.sparkContext.broadcast(model)
