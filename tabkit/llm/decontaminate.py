@@ -31,7 +31,7 @@ SHARD_CHARS = 4_000_000
 
 WORD = re.compile(r"[^\x00-\x2f\x3a-\x40\x5b-\x60\x7b-\x7f]+")
 _BLANKED = bytes(b if b > 0x7F or chr(b).isalnum() else 0x20 for b in range(256))
-_FOUND = "n_words long, starts array<long>, ends array<long>, item_ids array<long>"
+_FOUND = "n_words long, starts array<long>, ends array<long>, item_ids array<long>, rest string"
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -100,8 +100,11 @@ def cut_words(text: str, starts: np.ndarray, ends: np.ndarray) -> str:
     return "".join([*kept, text[at:]])
 
 
-def _finder(windows: Broadcast) -> Callable[[str, str, str], Column]:
-    """A function from a text and its known spans to all that is found in it; every batch of texts is a shard or several."""
+def _finder(windows: Broadcast, cut: bool) -> Callable[[str, str, str], Column]:
+    """A function from a text and its known spans to all that is found in it; every batch of texts is a shard or several.
+
+    With ``cut``, texts with spans come back without them, as ``rest``.
+    """
 
     @F.pandas_udf(_FOUND)
     def find(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
@@ -109,13 +112,15 @@ def _finder(windows: Broadcast) -> Callable[[str, str, str], Column]:
             shard = (batch[0].str.len().fillna(0).cumsum() // SHARD_CHARS).to_numpy()
             shards = zip(*((list(rows) for _, rows in column.groupby(shard)) for column in batch))
             found = [row for columns in shards for row in windows.value.find(*columns)]
-            yield pd.DataFrame(found, columns=["n_words", "starts", "ends", "item_ids"])
+            frame = pd.DataFrame(found, columns=["n_words", "starts", "ends", "item_ids"])
+            spans = zip(batch[0], frame["starts"], frame["ends"])
+            yield frame.assign(rest=pd.Series([cut_words(t, a, b) if cut and len(a) else None for t, a, b in spans], dtype="object"))
 
     return find
 
 
-def _find_spans(docs: DataFrame, benchmark: DataFrame, width: int, block_chars: int) -> DataFrame:
-    """``docs`` with ``n_words``, ``starts``, ``ends`` and ``item_ids`` of what stands in ``text``.
+def _find_spans(docs: DataFrame, benchmark: DataFrame, width: int, block_chars: int, cut: bool = False) -> DataFrame:
+    """``docs`` with ``n_words``, ``starts``, ``ends`` and ``item_ids`` of what stands in ``text``, and the ``rest`` if it is to be ``cut``.
 
     The benchmark is looked up block by block in the whole texts; what is found
     is stored before the next block, so that a worker holds one block at a time.
@@ -126,12 +131,12 @@ def _find_spans(docs: DataFrame, benchmark: DataFrame, width: int, block_chars:
     found = docs.select("*", *(none.alias(c) for c in ("starts", "ends", "item_ids")))
     for block in range(blocks):
         if block:
-            found = store(found, "benchmark_spans")
+            found = store(found.drop("rest"), "benchmark_spans")
         part = benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
         windows = Windows([tuple(r) for r in part.select("item_id", "text").collect()], width)
-        find = _finder(docs.sparkSession.sparkContext.broadcast(windows))
+        find = _finder(docs.sparkSession.sparkContext.broadcast(windows), cut and block == blocks - 1)
         items = F.array_union("item_ids", "new.item_ids").alias("item_ids")
-        found = found.withColumn("new", find("text", "starts", "ends")).select(*docs.columns, "new.n_words", "new.starts", "new.ends", items)
+        found = found.withColumn("new", find("text", "starts", "ends")).select(*docs.columns, "new.n_words", "new.starts", "new.ends", items, "new.rest")
     return found
 
 
@@ -157,17 +162,9 @@ def remove_passages(docs: DataFrame, benchmark: DataFrame, width: int = WINDOW_W
     others stay, and those without a passage stay as they are. Other columns
     are kept unchanged.
     """
-
-    @F.pandas_udf("string")
-    def cut(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-        for batch in batches:
-            yield pd.Series([t if t is None else cut_words(t, a, b) for t, a, b in zip(*batch)], dtype="object")
-
-    found = _find_spans(docs.select(F.struct("*").alias("doc"), "text"), benchmark, width, block_chars)
-    held = F.size("starts") > 0
-    found = found.select("doc", held.alias("held"), cut(F.when(held, F.col("text")), "starts", "ends").alias("rest"))
-    found = found.where(~F.col("held") | F.col("rest").rlike(WORD.pattern))
-    text = F.when(F.col("held"), F.col("rest")).otherwise(F.col("doc.text"))
+    found = _find_spans(docs.select(F.struct("*").alias("doc"), "text"), benchmark, width, block_chars, cut=True)
+    found = found.where(F.col("rest").isNull() | F.col("rest").rlike(WORD.pattern))
+    text = F.coalesce("rest", "doc.text")
     return found.select(*(text.alias(c) if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns))
 
 
