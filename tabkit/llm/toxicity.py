@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabkit.llm.fuzzy_terms import STEM, TermAutomaton, code_points
@@ -68,6 +68,12 @@ def _parts(text: str) -> set[str]:
     return {w[:n] for w in words for n in STEM_CHARS if n <= len(w)} | {w + END for w in words}
 
 
+def _sketch(text: Column) -> Column:
+    """The smallest hash of five words in a row, which near copies nearly always share."""
+    words = F.split(text, r"\s+")
+    return F.array_min(F.transform(F.sequence(F.lit(1), F.greatest(F.size(words) - 4, F.lit(1))), lambda i: F.xxhash64(F.slice(words, i, 5))))
+
+
 def _count_parts(labelled: DataFrame) -> DataFrame:
     """In how many toxic and how many clean documents each beginning and word occurs."""
 
@@ -126,14 +132,16 @@ def fit(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
 
     ``docs`` needs ``doc_id`` and ``text``, ``labels`` needs ``doc_id`` and
     ``toxic``; rows with a null label are left out. Equal texts count once, as
-    toxic if at least half of their labels say so. Without any toxic document
-    every text scores near zero.
+    toxic if at least half of their labels say so. Near copies with one label
+    count once too, or any word that they share would look telling. Without any
+    toxic document every text scores near zero.
     """
     known = labels.where("toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int"))
     share = min(1.0, TRAINING_DOCS / max(known.count(), 1))
     chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
     sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    sample = sample.groupBy("text").agg((F.avg("toxic") >= 0.5).cast("int").alias("toxic")).persist()
+    sample = sample.groupBy("text").agg((F.avg("toxic") >= 0.5).cast("int").alias("toxic"))
+    sample = sample.groupBy(_sketch(F.col("text")), "toxic").agg(F.min("text").alias("text")).persist()
     totals = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
     toxic, clean = totals.get(1, 0), totals.get(0, 0)
 
