@@ -70,8 +70,13 @@ def _parts(text: str) -> set[str]:
 
 def _sketch(text: Column) -> Column:
     """The smallest hash of five words in a row, which near copies nearly always share."""
-    words = F.split(text, r"\s+")
-    return F.array_min(F.transform(F.sequence(F.lit(1), F.greatest(F.size(words) - 4, F.lit(1))), lambda i: F.xxhash64(F.slice(words, i, 5))))
+
+    def least(words: Column) -> Column:
+        starts = F.sequence(F.lit(0), F.greatest(F.size(words) - 5, F.lit(0)))
+        return F.array_min(F.transform(starts, lambda i: F.xxhash64(*(F.get(words, i + k) for k in range(5)))))
+
+    # As a variable of an outer function the text is split once, not once for each of its words.
+    return F.transform(F.array(F.split(text, r"\s+")), least)[0]
 
 
 def _count_parts(labelled: DataFrame) -> DataFrame:
