@@ -145,12 +145,16 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int =
             yield pd.Series([fingerprint(t, words) for t in batch], dtype="int64")
 
     prints = store(docs.select("doc_id", hashed("text").alias("fingerprint")), "fingerprints")
-    values = store(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct_fingerprints")
-    linked = connected_components(_fingerprint_links(values.select("fingerprint"), max_bits))
-    linked = values.join(linked.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-    linked = linked.withColumn("component", F.coalesce("component", "fingerprint"))
-    least = linked.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    classes = linked.join(least, "component").select("fingerprint", "component_id")
+    # Nodes sort by their smallest doc_id, so the search for components finds that of each component too.
+    node = F.struct(F.min("doc_id").isNull().alias("no_id"), F.min("doc_id").alias("first_id"), "fingerprint")
+    values = store(prints.groupBy("fingerprint").agg(node.alias("node")), "distinct_fingerprints")
+    links = _fingerprint_links(values.select("fingerprint"), max_bits)
+    for end in ("a", "b"):
+        links = links.join(values.select(F.col("fingerprint").alias(end), F.col("node").alias(f"{end}_node")), end)
+    linked = connected_components(links.select("a_node", "b_node"))
+    linked = linked.select("node.fingerprint", F.col("component.first_id").alias("component_id"))
+    alone = values.join(linked, "fingerprint", "left_anti").select("fingerprint", F.col("node.first_id").alias("component_id"))
+    classes = linked.union(alone)
     return prints.join(classes, "fingerprint").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )
