@@ -22,3 +22,16 @@ def test_one_csv_file_is_written_by_many_tasks(spark, tmp_path):
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, df.collect()))
     files.write_csv(df.limit(0), out, single_file=True)
     assert files.read_csv(spark, out).columns == ["id", "text"] and files.read_csv(spark, out).count() == 0
+
+
+def test_no_task_takes_all_rows_of_a_single_csv_file(spark, tmp_path):
+    df = spark.range(0, 4000, 1, 8)
+    group = "single-csv-file"
+    spark.sparkContext.setJobGroup(group, group)
+    try:
+        files.write_csv(df, str(tmp_path / "out"), single_file=True)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    status = spark.sparkContext.statusTracker()
+    stages = [status.getStageInfo(s) for j in status.getJobIdsForGroup(group) for s in status.getJobInfo(j).stageIds]
+    assert sum(s.numTasks == 8 for s in stages) == 2  # one writes the parts, one puts them in place
