@@ -35,3 +35,15 @@ def test_no_task_takes_all_rows_of_a_single_csv_file(spark, tmp_path):
     status = spark.sparkContext.statusTracker()
     stages = [status.getStageInfo(s) for j in status.getJobIdsForGroup(group) for s in status.getJobInfo(j).stageIds]
     assert sum(s.numTasks == 8 for s in stages) == 2  # one writes the parts, one puts them in place
+
+
+def test_text_files_keep_odd_names_and_lines(spark, tmp_path):
+    # Made-up names and lines: folders, signs with a meaning in paths, an accent, a name like a hidden file, blank lines.
+    names = ["docs/a b.md", "x=1%2F#?.txt", "é:[1]{2}^'*\"\\.md", ".hidden", "_name", "12"]
+    rows = [(n, i + 1, line) for n in names for i, line in enumerate(["", "  é ", "b\tc", "last"])]
+    df = spark.createDataFrame(rows, "path string, line_no long, line string")
+    out = str(tmp_path / "out")
+    files.write_text_files(df.repartition(5), out)
+    assert sorted(map(tuple, files.read_numbered_lines(spark, out).collect())) == sorted(rows)
+    files.write_text_files(df.where("path = '12'"), out, mode="overwrite")
+    assert files.read_numbered_lines(spark, out).count() == 4
