@@ -16,7 +16,9 @@ CELL_POINTS = 2000
 def neighbours_in_cells(points: DataFrame, cell: Column, looked_into: Column, key: str) -> DataFrame:
     """Every two points ``a`` and ``b`` of which ``a`` looks into the cell of ``b``, as structs of all columns.
 
-    ``looked_into`` is an array of distinct cells. A point also meets itself.
+    ``looked_into`` is an array of distinct cells. A point also meets itself. The list
+    of crowded cells, at most one for ``CELL_POINTS`` points, goes to every task, so
+    that the points are shuffled once only.
     """
     placed = points.select(F.struct("*").alias("b"), cell.alias("cell"))
     looking = points.select(F.struct("*").alias("a"), F.explode(looked_into).alias("cell"))
@@ -24,7 +26,7 @@ def neighbours_in_cells(points: DataFrame, cell: Column, looked_into: Column, ke
     crowded = placed.groupBy("cell").agg(parts.alias("parts")).where("parts > 1")
 
     def dealt(rows: DataFrame, part: Column) -> DataFrame:
-        return rows.join(crowded, "cell", "left").withColumn("parts", F.coalesce("parts", F.lit(1))).withColumn("part", part).drop("parts")
+        return rows.join(F.broadcast(crowded), "cell", "left").withColumn("parts", F.coalesce("parts", F.lit(1))).withColumn("part", part).drop("parts")
 
     own = F.pmod(F.xxhash64(f"b.{key}"), F.col("parts")).cast("int")
     every = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))

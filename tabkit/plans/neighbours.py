@@ -17,6 +17,8 @@ PERIOD, EPOCH, DEPTH = "koi_period", "koi_time0bk", "koi_depth"
 # if they are this many days off a whole number of periods.
 PERIOD_SHARE, EPOCH_DAYS = 1e-4, 0.02
 NEIGHBOUR_ARCSEC = 60.0
+# Width of a band of periods, in the greatest difference of two that match.
+BAND_SHARES = 4
 
 
 def _finite(c: Column) -> Column:
@@ -29,35 +31,42 @@ def matching_ephemerides(cat: DataFrame) -> DataFrame:
     Rows of different stars match if their periods are nearly the same and their
     epochs lie a whole number of periods apart. Cells are bands of periods, parted by
     the epoch's phase. Over many periods, the small difference between two
-    periods adds up to a shift of phase, so a phase cell is as wide as that shift can
-    be over the time between the first and the last epoch.
+    periods adds up to a shift of phase. A phase cell is twice as wide as that shift can
+    be over the time between the first and the last epoch, so a row looks into two at most,
+    and most rows look into one band.
     """
     rows = table.dedup_on_key(cat.select(col(KEY), col(STAR), *(col(c).cast("double").alias(c) for c in (PERIOD, EPOCH, DEPTH))), KEY)
     rows = rows.where(_finite(col(PERIOD)) & (col(PERIOD) > 0) & _finite(col(EPOCH)))
-    first, last = rows.agg(F.min(EPOCH), F.max(EPOCH)).first()
-    width = 1.01 * math.log1p(PERIOD_SHARE)
+    epoch = col(EPOCH).cast("double")
+    first, last = cat.where(_finite(epoch)).agg(F.min(epoch), F.max(epoch)).first()
+    width = BAND_SHARES * math.log1p(PERIOD_SHARE)
     shift = EPOCH_DAYS + ((last or 0.0) - (first or 0.0) + EPOCH_DAYS) * 1.1 * width
-    band = F.floor(F.log(col(PERIOD)) / width)
 
-    def phase_cells(band: Column, steps: tuple[int, ...]) -> Column:
-        """Cells of the phases around the row's own one, if time is counted in the band's shortest period."""
+    def cells(longest: Column, *offsets: float) -> list[Column]:
+        """Cells of the row's phase, moved by each offset, if time is counted in the shortest period of the band of ``longest``."""
+        band = F.floor(F.log(longest) / width)
         period = F.exp(band * width)
-        number = F.greatest(F.floor(period / shift), F.lit(1))
-        own = F.least(F.floor(F.pmod(col(EPOCH) - (first or 0.0), period) / period * number), number - 1)
-        return F.array_distinct(F.array(*(F.struct(band.alias("band"), F.pmod(own + s, number).alias("phase")) for s in steps)))
+        number = F.greatest(F.floor(period / (2 * shift)), F.lit(1))
+        phases = (F.pmod(col(EPOCH) - (first or 0.0) + o, period) / period for o in offsets)
+        return [F.struct(band.alias("band"), F.least(F.floor(phase * number), number - 1).alias("phase")) for phase in phases]
 
-    looked_into = F.concat(phase_cells(band, (-1, 0, 1)), phase_cells(band + 1, (-1, 0, 1)))
-    met = neighbours_in_cells(rows, phase_cells(band, (0,))[0], looked_into, KEY)
-    p, q = F.col(f"a.{PERIOD}"), F.col(f"b.{PERIOD}")
     # The row with the smaller period looks for the other one, so a pair is found once.
+    reach = col(PERIOD) * (1 + PERIOD_SHARE) * (1 + 1e-9)
+    looked_into = F.array_distinct(F.array(*cells(col(PERIOD), -shift, shift), *cells(reach, -shift, shift)))
+    met = neighbours_in_cells(rows, cells(col(PERIOD), 0.0)[0], looked_into, KEY)
+    p, q = F.col(f"a.{PERIOD}"), F.col(f"b.{PERIOD}")
     ordered = (p < q) | ((p == q) & (F.col(f"a.{KEY}") < F.col(f"b.{KEY}")))
     apart = F.abs(F.col(f"a.{EPOCH}") - F.col(f"b.{EPOCH}"))
     off = F.abs(apart - F.round(apart / p) * p)
     pairs = met.where(ordered & (F.col(f"a.{STAR}") != F.col(f"b.{STAR}")) & (q - p <= PERIOD_SHARE * p) & (off <= EPOCH_DAYS))
-    both = pairs.select(F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("m"))
-    depth = F.coalesce(F.nanvl(F.col(f"m.b.{DEPTH}"), F.lit(-math.inf)), F.lit(-math.inf))
-    deepest = F.max(F.struct(depth, -F.col(f"m.b.{KEY}")))
-    return both.groupBy(F.col(f"m.a.{KEY}").alias(KEY)).agg(F.count("*").alias("n_matches"), (-deepest["col2"]).alias("deepest_rowid"))
+
+    def side(own: str, other: str) -> Column:
+        """What a pair tells one of its rows; narrow, since a row can have very many matches and all are sorted."""
+        depth = F.coalesce(F.nanvl(F.col(f"{other}.{DEPTH}"), F.lit(-math.inf)), F.lit(-math.inf))
+        return F.struct(F.col(f"{own}.{KEY}").alias(KEY), F.struct(depth.alias("depth"), (-F.col(f"{other}.{KEY}")).alias("key")).alias("match"))
+
+    both = pairs.select(F.inline(F.array(side("a", "b"), side("b", "a"))))
+    return both.groupBy(KEY).agg(F.count("*").alias("n_matches"), (-F.max("match")["key"]).alias("deepest_rowid"))
 
 
 def ephemeris_matches(spark: SparkSession, table_dir: str) -> DataFrame:
