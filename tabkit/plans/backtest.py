@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabkit.functions import col
-from tabkit.operators import evaluate
+from tabkit.operators import evaluate, table
 from tabkit.plans import model
-from tabkit.plans.catalogue import CLASS, KEY, LEARNABLE, catalogue
+from tabkit.plans.catalogue import CLASS, KEY, LEARNABLE, SCORE, catalogue, feature_candidates
 from tabkit.plans.cleaning import clean_catalogue
 from tabkit.plans.retraining import POSITIVE, positive_probability
-from tabkit.plans.revisions import class_periods, classes_as_of, merge_latest, revisions
+from tabkit.plans.revisions import class_periods, classes_at_dates, revisions
 from tabkit.session import run_dir
 
 DATES = tuple(datetime(year, 1, 1, tzinfo=timezone.utc) for year in (2016, 2017, 2018))
@@ -27,21 +27,29 @@ def later_decisions(known: DataFrame, periods: DataFrame) -> DataFrame:
     return undecided.join(decided.select(col(KEY), (col(CLASS) == POSITIVE).cast("double").alias("label")), KEY)
 
 
+def known_at(stored: DataFrame, number: int) -> DataFrame:
+    """The catalogue with the classes and scores of one date, from rows that hold those of all dates."""
+    at = F.col(f"at_{number}")
+    then = {c: F.when(at.isNotNull(), at[c]).otherwise(col(c)) for c in (CLASS, SCORE)}
+    return stored.select(*(then.get(c, col(c)).alias(c) for c in stored.columns if not c.startswith("at_")))
+
+
 def backtest(cat: DataFrame, revs: DataFrame, dates: Sequence[datetime], out: str) -> DataFrame:
     """Per date ``as_of, n_train, n_test, auc`` of a model fitted on the rows decided by then.
 
     Classes, scores and the choice of columns are those of the date, so nothing that
-    became known later enters the model. Intermediate tables and the result are
+    became known later enters the model. The measurements are stored once, beside the
+    classes of every date. Intermediate tables and the result are
     written below ``out``. The area is NULL if the tested or the training rows lack a class.
     """
     spark = cat.sparkSession
     class_periods(cat, revs).write.parquet(f"{out}/periods")
     periods = spark.read.parquet(f"{out}/periods")
-    found = []
-    for date in dates:
-        folder = f"{out}/known/{date:%Y-%m-%d}"
-        merge_latest(cat, classes_as_of(periods, date)).write.parquet(folder)
-        known = spark.read.parquet(folder)
+    rows = table.dedup_on_key(feature_candidates(cat), KEY)
+    rows.join(classes_at_dates(periods, dates), KEY, "left").write.parquet(f"{out}/known")
+    stored, found = spark.read.parquet(f"{out}/known"), []
+    for number, date in enumerate(dates):
+        known = known_at(stored, number)
         cleaned = clean_catalogue(known)
         prep = model.prepare(cleaned)
         try:

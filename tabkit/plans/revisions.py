@@ -10,9 +10,10 @@ per task, and a redelivered revision (an identical row) changes nothing.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabkit.functions import col
@@ -152,11 +153,21 @@ def class_periods(cat: DataFrame, revs: DataFrame) -> DataFrame:
     return dated.where("_known").drop("_known")
 
 
-def classes_as_of(periods: DataFrame, moment: datetime) -> DataFrame:
-    """The class and score that each row had at ``moment``, a time with its zone or in the session's."""
+def _holds_at(moment: datetime) -> Column:
     at = F.lit(moment)
     begun = F.col("valid_from").isNull() | (F.col("valid_from") <= at)
-    return periods.where(begun & (F.col("valid_to").isNull() | (F.col("valid_to") > at))).drop("valid_from", "valid_to")
+    return begun & (F.col("valid_to").isNull() | (F.col("valid_to") > at))
+
+
+def classes_as_of(periods: DataFrame, moment: datetime) -> DataFrame:
+    """The class and score that each row had at ``moment``, a time with its zone or in the session's."""
+    return periods.where(_holds_at(moment)).drop("valid_from", "valid_to")
+
+
+def classes_at_dates(periods: DataFrame, moments: Sequence[datetime]) -> DataFrame:
+    """One row per key: ``at_0``, ``at_1`` and so on, the class and score that it had at each moment."""
+    held = [F.max(F.when(_holds_at(m), F.struct(col(CLASS), col(SCORE)))).alias(f"at_{i}") for i, m in enumerate(moments)]
+    return periods.groupBy(col(KEY)).agg(*held)
 
 
 def class_history(spark: SparkSession, table_dir: str) -> DataFrame:
