@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabkit.functions import col
+from tabkit.operators import table
 from tabkit.plans import model
-from tabkit.plans.catalogue import CLASS, KEY, RATIO, RATIO_ERR_HIGH, RATIO_ERR_LOW, STAR, catalogue
+from tabkit.plans.catalogue import CLASS, KEY, NOT_FEATURES, RATIO, RATIO_ERR_HIGH, RATIO_ERR_LOW, STAR, catalogue
 from tabkit.plans.cleaning import clean_catalogue
 from tabkit.plans.model_store import load_model
 from tabkit.plans.neighbours import close_stars, matching_ephemerides
@@ -38,7 +39,8 @@ def candidate_evidence(cat: DataFrame, current: DataFrame, tuned: model.TunedMod
 def vet_candidates_job(spark: SparkSession, table_dir: str) -> DataFrame:
     """Train on current classes, gather the evidence on every stored candidate and publish it, replacing earlier lists."""
     cat, folder = catalogue(spark, table_dir), run_dir(spark, "current_catalogue")
-    merge_latest_revisions(cat, revisions(spark, table_dir)).write.parquet(folder)
+    needed = table.drop_columns(cat, [c for c in NOT_FEATURES if c != STAR])  # the rest neither trains nor is evidence
+    merge_latest_revisions(needed, revisions(spark, table_dir)).write.parquet(folder)
     current = spark.read.parquet(folder)
     store = output_dir(spark, "models")
     train_and_save(clean_catalogue(current), store, REVISED)
