@@ -16,10 +16,11 @@ with native column expressions.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -131,10 +132,32 @@ def fit(rows: DataFrame, reg_param: float, names: Sequence[str], start: L1Logist
 
 def held_out_aucs(rows: DataFrame, models: dict[int, list[L1LogisticModel]]) -> list[list[float | None]]:
     """ROC AUC per grid point and fold: each fold's rows scored by the models that left it out."""
-    margins = F.coalesce(*(F.when(F.col("fold") == f, F.array(*(m.margin() for m in fits))) for f, fits in models.items()))
-    scored = rows.where(F.col("fold").isin(list(models))).select("fold", "label", F.posexplode(margins).alias("grid_index", "margin"))
+    size = len(next(iter(models.values())))
+    intercepts = {f: np.array([float(m.intercept) for m in fits]) for f, fits in models.items()}
+    terms = {f: np.array([m.coefficients for m in fits]) for f, fits in models.items()}
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            x = batch.column("features").flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, -1)
+            fold, label = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("fold", "label"))
+            margins = np.empty((len(x), size))
+            for f, weights in terms.items():
+                own = x[fold == f]
+                total = np.tile(intercepts[f], (len(own), 1))
+                for j in range(own.shape[1]):  # term by term, so that equal rows get equal margins
+                    used = np.flatnonzero(weights[:, j])
+                    total[:, used] += own[:, j, None] * weights[used, j]
+                margins[fold == f] = total
+            columns = np.repeat(fold, size), np.repeat(label, size), np.tile(np.arange(size), len(x)), margins.ravel()
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds)], ["fold", "label", "grid_index", "margin"])
+
+    kinds = pa.int32(), pa.float64(), pa.int32(), pa.float64()
+    held = rows.where(F.col("fold").isin(list(models))).select(F.col("fold").cast("int"), F.col("label").cast("double"), "features")
+    scored = held.mapInArrow(score, "fold int, label double, grid_index int, margin double")
     found = {(r["grid_index"], r["fold"]): r["auc"] for r in evaluate.auc_by_group(scored, "margin", "label", "grid_index", "fold").collect()}
-    return [[found.get((i, f)) for f in models] for i in range(len(next(iter(models.values()))))]
+    return [[found.get((i, f)) for f in models] for i in range(size)]
 
 
 def tune(prep: Prepared, grid: Sequence[float] = REG_GRID) -> TunedModel:
