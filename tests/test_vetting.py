@@ -9,9 +9,9 @@ import numpy as np
 import pytest
 
 from tabkit.operators.l1_logistic import L1LogisticModel
-from tabkit.plans.backtest import later_decisions
+from tabkit.plans.backtest import known_at, later_decisions
 from tabkit.plans.model import TunedModel
-from tabkit.plans.revisions import class_periods, classes_as_of
+from tabkit.plans.revisions import class_periods, classes_as_of, classes_at_dates
 from tabkit.plans.vetting import candidate_evidence
 
 ROWS = "rowid long, kepid long, koi_disposition string, koi_score double"
@@ -24,6 +24,12 @@ def test_only_rows_decided_after_the_date_are_tested(spark):
     periods = class_periods(cat, spark.createDataFrame(revs, "revision_id long, rowid long, koi_disposition string, koi_score double, revised_at timestamp"))
     tested = [{tuple(r) for r in later_decisions(classes_as_of(periods, m), periods).collect()} for m in moments]
     assert tested == [{(1, 1.0), (2, 0.0)}, {(2, 0.0)}, set()]
+    # Stored once for all dates, the catalogue shows the classes and scores of each.
+    stored = cat.join(classes_at_dates(periods, moments), "rowid", "left")
+    for i, moment in enumerate(moments):
+        known = known_at(stored, i)
+        assert known.columns == cat.columns
+        assert {(r.rowid, r.koi_disposition, r.koi_score) for r in known.collect()} == {tuple(r) for r in classes_as_of(periods, moment).collect()}
 
 
 def test_every_candidate_is_listed_with_its_evidence(spark):
