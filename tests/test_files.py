@@ -47,3 +47,31 @@ def test_text_files_keep_odd_names_and_lines(spark, tmp_path):
     assert sorted(map(tuple, files.read_numbered_lines(spark, out).collect())) == sorted(rows)
     files.write_text_files(df.where("path = '12'"), out, mode="overwrite")
     assert files.read_numbered_lines(spark, out).count() == 4
+
+
+def test_small_and_large_text_files_are_read_alike(spark, tmp_path, monkeypatch):
+    # Made-up lines: carriage returns, blank lines, a name with a plus sign and one that looks like a number.
+    rows = [(n, i + 1, line) for n, k in (("a+b.md", 3), ("007", 400)) for i, line in enumerate(["", "x  y\r", "é\r\r", " "] * k)]
+    out = str(tmp_path / "out")
+    files.write_text_files(spark.createDataFrame(rows, "path string, line_no long, line string"), out)
+    expected = sorted((n, i, line.removesuffix("\r")) for n, i, line in rows)
+    for limit in (0, 100, 1 << 20):  # all files as lines, only the larger one, none
+        monkeypatch.setattr(files, "WHOLE_FILE_BYTES", limit)
+        assert sorted(map(tuple, files.read_numbered_lines(spark, out).collect())) == expected
+        assert sorted(r.line for r in files.read_lines(spark, out).collect()) == sorted(line for _, _, line in rows)
+
+
+def test_listing_many_folders_takes_few_tasks(spark, tmp_path):
+    out = str(tmp_path / "out")
+    files.write_text_files(spark.range(300).selectExpr("concat('f', id) AS path", "1L AS line_no", "'x' AS line"), out)
+    before, group = spark.conf.get(files._LISTING_TASKS), "listing"
+    for read in (files.read_numbered_lines,):
+        spark.sparkContext.setJobGroup(group, group)
+        try:
+            df = read(spark, out)
+        finally:
+            spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        assert df.count() == 300
+    status = spark.sparkContext.statusTracker()
+    stages = [status.getStageInfo(s) for j in status.getJobIdsForGroup(group) for s in status.getJobInfo(j).stageIds]
+    assert stages and all(s.numTasks <= 64 for s in stages) and spark.conf.get(files._LISTING_TASKS) == before
