@@ -39,8 +39,9 @@ def run(stream: DataFrame, partial: Callable[[DataFrame], DataFrame], out: str,
     def sink(batch: DataFrame, batch_id: int) -> None:
         partial(batch).write.mode("overwrite").partitionBy(*partition_by).parquet(f"{out}/batches/batch={batch_id}")
 
-    query = stream.writeStream.foreachBatch(sink).option("checkpointLocation", f"{out}/checkpoint").trigger(availableNow=True).start()
-    query.awaitTermination()
+    with files.few_listing_tasks(stream.sparkSession):
+        query = stream.writeStream.foreachBatch(sink).option("checkpointLocation", f"{out}/checkpoint").trigger(availableNow=True).start()
+        query.awaitTermination()
     return stream.sparkSession.read.parquet(f"{out}/batches").drop("batch")
 
 
@@ -51,7 +52,8 @@ def _rows(spark: SparkSession, landing: str, schema: T.StructType) -> DataFrame:
 def _text_lines(spark: SparkSession, landing: str, path: str) -> DataFrame:
     """Lines of text files under ``<path>=<name>`` folders, as ``tabkit.sources.files.write_text_files`` writes them."""
     schema = T.StructType([T.StructField("value", T.StringType()), T.StructField(path, T.StringType())])
-    return spark.readStream.schema(schema).option("maxBytesPerTrigger", BATCH_BYTES).option("lineSep", "\n").text(landing)
+    with files.few_listing_tasks(spark):
+        return spark.readStream.schema(schema).option("maxBytesPerTrigger", BATCH_BYTES).option("lineSep", "\n").text(landing)
 
 
 def class_counts(spark: SparkSession, landing: str, schema: T.StructType, out: str) -> DataFrame:

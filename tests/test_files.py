@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import os
 
 from pyspark.sql import functions as F
@@ -61,11 +62,18 @@ def test_small_and_large_text_files_are_read_alike(spark, tmp_path, monkeypatch)
         assert sorted(r.line for r in files.read_lines(spark, out).collect()) == sorted(line for _, _, line in rows)
 
 
+def test_lines_of_plain_and_compressed_files(spark, tmp_path):
+    # Made-up files: no newline at the end, nothing at all, a byte order mark, compressed text.
+    for name, content in (("a.txt", b"one\n\ntwo"), ("b.txt", b""), ("c.txt", "\ufeffthree\n\n".encode()), ("d.txt.gz", gzip.compress(b"four\n"))):
+        (tmp_path / name).write_bytes(content)
+    assert sorted(r.line for r in files.read_lines(spark, str(tmp_path)).collect()) == ["", "", "four", "one", "three", "two"]
+
+
 def test_listing_many_folders_takes_few_tasks(spark, tmp_path):
     out = str(tmp_path / "out")
     files.write_text_files(spark.range(300).selectExpr("concat('f', id) AS path", "1L AS line_no", "'x' AS line"), out)
     before, group = spark.conf.get(files._LISTING_TASKS), "listing"
-    for read in (files.read_numbered_lines,):
+    for read in (files.read_lines, files.read_numbered_lines):
         spark.sparkContext.setJobGroup(group, group)
         try:
             df = read(spark, out)
