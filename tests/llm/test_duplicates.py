@@ -10,11 +10,12 @@ from collections import Counter
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from tabkit.llm import line_dedup
 from tabkit.llm.components import connected_components
 from tabkit.llm.exact_dedup import exact_duplicates, frequent_digests
-from tabkit.llm.line_dedup import line_classes, line_membership
+from tabkit.llm.line_dedup import line_classes, line_membership, segment_keys
 from tabkit.llm.simhash import near_duplicates, spanning_links
 from tabkit.llm.storage import store
 
@@ -172,6 +173,42 @@ def test_near_copies_are_not_compared_in_all_pairs(spark, monkeypatch):
     assert sum(df.count() for name, df in candidates if name.endswith("candidates")) < 40 * len(lines)
 
 
+def test_only_keys_that_lines_share_are_kept(spark, monkeypatch):
+    kept = []
+
+    def noted(df, name):
+        stored = store(df, name)
+        if "key" in df.columns:
+            kept.append(stored.select("line_id").distinct().count())
+        return stored
+
+    monkeypatch.setattr(line_dedup, "store", noted)
+    lines = [hashlib.sha256(str(i).encode()).hexdigest() for i in range(400)]
+    found = line_classes(documents(spark, ["\n".join([*lines, lines[0][1:]])])).collect()
+    assert len({r.class_id for r in found}) == 400 and len(found) == 401
+    assert max(kept) == 2
+
+
+@pytest.mark.parametrize("edits", [1, 2, 3, 5])
+def test_lines_within_some_edits_share_a_key(spark, edits):
+    rng = random.Random(edits)
+    pairs = []
+    for _ in range(3000):
+        a = rng.choices("abc", k=rng.randint(24, 60))
+        b = list(a)
+        for _ in range(edits):
+            at = rng.randrange(len(b))
+            b[at : at + rng.randint(0, 1)] = rng.choice(["", "x", "y"])
+        pairs.append(("".join(a), "".join(b)))
+    keys = {}
+    for name in ("a", "b"):
+        found, looks = segment_keys(F.col(name), edits)
+        keys |= {f"{name}_found": F.array(*found), f"{name}_all": F.array_compact(F.array(*found, *looks))}
+    got = spark.createDataFrame(pairs, "a string, b string").where(F.least(F.length("a"), F.length("b")) >= 24 - edits).withColumns(keys)
+    assert got.count() > 2900
+    assert got.where(~F.arrays_overlap("a_found", "b_all") & ~F.arrays_overlap("b_found", "a_all")).count() == 0
+
+
 def test_every_line_of_every_document_has_its_class(spark):
     common, near = "a line that stands in many documents", "a line that stands in many document"
     texts = [None, ""] + [f"{common}\nonly in document {i * 1111}\n{common}" for i in range(40)] + [near, common]
