@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +12,9 @@ from pyspark.sql import types as T
 
 from tabkit.functions import col
 
+# So many rows of a stored table are looked at to find columns that vary.
+FIRST_ROWS = 1000
+
 
 def _is_constant(c: Column, n_rows: Column) -> Column:
     # One distinct value, NULL counting as a value: all NULL, or no NULL and min = max.
@@ -18,25 +23,52 @@ def _is_constant(c: Column, n_rows: Column) -> Column:
     return (n_rows > 0) & ((n == 0) | ((n == n_rows) & (F.min(c) == F.max(c))))
 
 
-def constant_columns(df: DataFrame, cols: Sequence[str] | None = None) -> list[str]:
+def constant_columns(df: DataFrame, cols: Sequence[str] | None = None, stored: bool = False) -> list[str]:
     """Names of the columns holding exactly one distinct value, NULL counting.
 
     All columns are tested in a single aggregation (one scan, partial
     aggregates per task), instead of one distinct count per column. The
-    answer is a list of column names, the size of the schema.
+    answer is a list of column names, the size of the schema. Of a ``stored``
+    table, which is cheap to open twice, fewer columns and rows are read.
     """
     names = list(df.columns if cols is None else cols)
-    if not names:
+    plain = [f.name for f in df.schema.fields if f.name in names and _is_plain(f.dataType)] if stored else []
+    constant = _stored_constant_columns(df, plain) if plain else []
+    rest = [c for c in names if c not in plain]
+    if rest:
+        n_rows = F.count(F.lit(1))
+        row = df.agg(*[_is_constant(col(c), n_rows).alias(f"c{i}") for i, c in enumerate(rest)]).first()
+        constant += [c for i, c in enumerate(rest) if row[f"c{i}"]]
+    return [c for c in names if c in constant]
+
+
+def _is_plain(dtype: T.DataType) -> bool:
+    """Whether values of this type are equal in Python when they are in Spark, NaN aside."""
+    return isinstance(dtype, T.NumericType) or dtype in (T.BooleanType(), T.DateType(), T.StringType())
+
+
+def _stored_constant_columns(df: DataFrame, names: Sequence[str]) -> list[str]:
+    """The constant ones of these columns of a stored table.
+
+    The first rows show that most columns vary. Each other column is constant if no
+    row differs from the first one in it. Parquet skips the blocks without such a row.
+    """
+    rows = df.select(*[col(c) for c in names]).head(FIRST_ROWS)
+    differs = {}
+    for c, values in zip(names, zip(*rows)):
+        first = values[0]
+        if all(v == first or (v != v and first != first) for v in values):  # NaN is one value
+            differs[c] = ~col(c).eqNullSafe(F.lit(first))
+    if not differs:
         return []
-    n_rows = F.count(F.lit(1))
-    row = df.agg(*[_is_constant(col(c), n_rows).alias(f"c{i}") for i, c in enumerate(names)]).first()
-    return [c for i, c in enumerate(names) if row[f"c{i}"]]
+    found = df.where(reduce(or_, differs.values())).agg(*[F.max(d) for d in differs.values()]).first()
+    return [c for c, varies in zip(differs, found) if not varies]
 
 
-def drop_constant_columns(df: DataFrame, protect: Sequence[str] = ()) -> DataFrame:
+def drop_constant_columns(df: DataFrame, protect: Sequence[str] = (), stored: bool = False) -> DataFrame:
     """Remove every column with one distinct value except the protected ones."""
     keep = set(protect)
-    const = constant_columns(df, [c for c in df.columns if c not in keep])
+    const = constant_columns(df, [c for c in df.columns if c not in keep], stored)
     return df.drop(*const)
 
 

@@ -52,28 +52,30 @@ def clean_table(
     drop: Sequence[str],
     bounds: tuple[str, str, str],
     constant: Sequence[str] | None = None,
+    stored: bool = False,
 ) -> DataFrame:
     """Raw table to model-ready table: class filter, drop list, constants, fill, bounds.
 
     ``bounds`` is ``(value, lower_error, upper_error)``; the output adds
     ``<value>_min`` and ``<value>_max``. Columns come out as: key, surviving
     columns in input order, class, the two bounds. The names of ``constant``
-    columns, if they are known already, save the pass that finds them.
+    columns, if they are known already, save the pass that finds them; if ``df``
+    is a ``stored`` table, that pass reads only what it needs.
     """
     value, err_low, err_high = bounds
     kept = table.filter_classes(df, class_col, keep)
     narrowed = table.drop_columns(kept, drop)
     protected = (key, class_col, value, err_low, err_high)
-    varying = clean.drop_constant_columns(narrowed, protect=protected) if constant is None else narrowed.drop(*constant)
+    varying = clean.drop_constant_columns(narrowed, protected, stored) if constant is None else narrowed.drop(*constant)
     filled = clean.fill_missing(varying, 0)
     middle = [c for c in filled.columns if c not in (key, class_col)]
     ordered = filled.select(col(key), *[col(c) for c in middle], col(class_col))
     return clean.add_error_bounds(ordered, value, err_low, err_high)
 
 
-def clean_catalogue(df: DataFrame, constant: Sequence[str] | None = None) -> DataFrame:
+def clean_catalogue(df: DataFrame, constant: Sequence[str] | None = None, stored: bool = False) -> DataFrame:
     """``clean_table`` with the catalogue's key, classes, drop list and radius ratio."""
-    return clean_table(df, KEY, CLASS, LEARNABLE, NOT_FEATURES, (RATIO, RATIO_ERR_LOW, RATIO_ERR_HIGH), constant)
+    return clean_table(df, KEY, CLASS, LEARNABLE, NOT_FEATURES, (RATIO, RATIO_ERR_LOW, RATIO_ERR_HIGH), constant, stored)
 
 
 def profile_catalogue(df: DataFrame) -> DataFrame:
@@ -204,7 +206,7 @@ def _publish_cleaned(spark: SparkSession, out: str, prepare: Callable[[str], Dat
     cleaned = []
 
     def write(folder: str) -> None:
-        cleaned.append(clean_catalogue(prepare(folder)))
+        cleaned.append(clean_catalogue(prepare(folder), stored=True))
         files.write_csv(cleaned[0], f"{folder}/clean", single_file=True)
 
     folder = publish(spark, out, write)

@@ -44,6 +44,24 @@ def test_constant_columns_count_null_as_a_value(spark):
     assert clean.constant_columns(df.limit(0)) == []
 
 
+def test_constant_columns_of_a_stored_table(spark, tmp_path):
+    late = F.col("id") == clean.FIRST_ROWS + 500  # one row beyond those that are looked at first
+    nan, nothing, day = F.lit(float("nan")), F.lit(None), F.lit("2012-01-31")
+    table = spark.range(0, clean.FIRST_ROWS + 1000, 1, 3).select(
+        nan.alias("nan"), nothing.cast("int").alias("null"), F.lit(1 << 40).alias("long"), day.cast("date").alias("date"), day.cast("timestamp").alias("time"),
+        F.when(F.col("id") % 2 == 0, 0.0).otherwise(-0.0).alias("zero.s"), F.lit("").alias("text"), F.array(F.lit(1)).alias("list"),
+        F.when(late, nothing).otherwise(nan).alias("late null"), F.when(late, 1.0).alias("late value"), F.when(late, nan).otherwise(0.0).alias("late nan"),
+        F.when(late, "a ").otherwise("a").alias("late space"), F.when(late, F.array()).otherwise(F.array(F.lit(1))).alias("late list"), "id",
+    )
+    table.write.parquet(str(tmp_path / "table"))
+    stored = spark.read.parquet(str(tmp_path / "table"))
+    constant = ["nan", "null", "long", "date", "time", "zero.s", "text", "list"]
+    assert clean.constant_columns(stored, stored=True) == clean.constant_columns(stored) == constant
+    assert clean.constant_columns(stored.select("id", "late nan"), stored=True) == clean.constant_columns(stored, [], stored=True) == []
+    assert clean.constant_columns(stored.where("id < 0"), stored=True) == []
+    assert clean.drop_constant_columns(stored, ["text"], stored=True).columns == ["text", *stored.columns[len(constant):]]
+
+
 def test_fill_is_typed_and_idempotent(spark):
     day = datetime.date(2010, 1, 2)
     rows = [(None, None, float("nan"), None, None), (3, "  ", 1.5, "x", day)]
