export_inferred_types: convert only cells that look like the type

Symptom: finding the types of 121,986 export lines took 36 CPU seconds, about 0.3 ms a line.
Evidence: thread dumps showed most of the time in exceptions, since Spark throws one for each real number that is tried as a whole number. After that was mended, the time lay in generated code that repeated the making of a cell's value in every test.
Fix: text is converted only if it has the form of a whole number, a number or a date; int is told from bigint by range, and each cell's value is made once, in a step before the tests.
Effect: at 1 GB of input CPU 580 -> 161 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 47 -> 9 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 2744 -> 390 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 171 -> 21 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 583 -> 155 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 47 -> 9 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -34,6 +34,11 @@ _QUOTED = r'"(?:[^"]++|"")*+"'
 # Numbers as they are written in data. A cast alone also takes suffixes such as 2f or 1.5d.
 _NUMBER = r"(?i)\s*([+-]?(\d+\.?\d*|\.\d+)(e[+-]?\d+)?|nan|[+-]?inf(inity)?)\s*"
 
+# What every whole number and every date looks like. A failed conversion costs Spark as much as reading
+# several lines, so text of another form is not converted.
+_WHOLE = r"\s*[+-]?\d+\s*"
+_DATE = r"\d-.*\d-.*\d"
+
 # The types that cells are tried for, the narrowest first.
 INFERRED_TYPES = ("int", "bigint", "double", "date")
 
@@ -42,8 +47,15 @@ def _convert(text: Column, dtype: str) -> Column:
     if dtype == "string":
         return text
     if dtype == "date":
-        return F.try_to_date(text, "yyyy-MM-dd")
-    return F.when(text.rlike(f"^{_NUMBER}$"), text.try_cast(dtype))
+        return F.when(text.rlike(_DATE), F.try_to_date(text, "yyyy-MM-dd"))
+    form = _WHOLE if dtype in ("int", "bigint") else _NUMBER
+    return F.when(text.rlike(f"^{form}$"), text.try_cast(dtype))
+
+
+def _fits(text: Column, dtype: str) -> Column:
+    if dtype == "int":  # by its range, since most whole numbers beyond it fit a bigint
+        return _convert(text, "bigint").between(-(1 << 31), (1 << 31) - 1)
+    return _convert(text, dtype).isNotNull()
 
 
 def _split_lines(df: DataFrame, names: Sequence[str], path: str, line_no: str, line: str) -> DataFrame:
@@ -81,14 +93,17 @@ def infer_types(df: DataFrame, names: Sequence[str], path: str = "path", line_no
     fields beyond ``names`` are ignored. Columns without values are strings.
     Returns ``path, position, column_name, data_type``.
     """
-    lines = _split_lines(df, names, path, line_no, line)
+    cells = {f"v{i}": F.col(f"_f.f{i}") for i in range(len(names))}
+    # Values come from a step of their own: repeated in each test, they make code too long for Java to compile.
+    values = _split_lines(df, names, path, line_no, line).select(
+        "path", *(F.when(~F.col("_skip") & (cell != ""), cell).alias(v) for v, cell in cells.items())
+    )
 
-    def fitted(cell: Column) -> Column:
-        value = F.when(~F.col("_skip") & (cell != ""), cell)
-        bits = [F.when(_convert(value, t).isNotNull(), 1 << i).otherwise(0) for i, t in enumerate(INFERRED_TYPES)]
+    def fitted(value: Column) -> Column:
+        bits = [F.when(_fits(value, t), 1 << i).otherwise(0) for i, t in enumerate(INFERRED_TYPES)]
         return F.when(value.isNotNull(), sum(bits[1:], bits[0]))
 
-    files = lines.groupBy("path").agg(*(F.bit_and(fitted(F.col(f"_f.f{i}"))).alias(f"c{i}") for i in range(len(names))))
+    files = values.groupBy("path").agg(*(F.bit_and(fitted(F.col(v))).alias(f"c{i}") for i, v in enumerate(cells)))
 
     def narrowest(bits: Column) -> Column:
         chosen = F.lit("string")

@@ -34,3 +34,26 @@ def test_numbers_with_a_type_suffix_are_text(spark):
     kinds = {r.line: r.kind for r in classify_lines(df, [("x", "double")]).collect()}
     assert [c for c in cells if kinds[c] == "row"] == ["1e5", ".5", "-inf", "nan", " 7 "]
     assert types(spark, {"a": cells}, ["x"]) == {"a": ["string"]} and types(spark, {"a": ["1", "1e5"]}, ["x"]) == {"a": ["double"]}
+
+
+def test_types_at_their_bounds(spark):
+    cells = {
+        "int": ["2147483647", " -2147483648 ", "+007"], "bigint": ["2147483648", "-2147483649", "9223372036854775807"],
+        "double": ["9223372036854775808", "5.", "-1e-5", "1e400"], "date": ["2012-02-29", "+12012-01-31", "-2012-01-31"],
+        "string": ["2012-02-30", "2012-1-31", "2012-01-31 ", " 2012-01-31", "2012-01", "1-2-3", "7 7", "+", "-"],
+    }
+    found = types(spark, {c: [c] for of in cells.values() for c in of}, ["x"])
+    assert found == {c: [t] for t, of in cells.items() for c in of}
+
+
+def test_files_without_values_and_lines_without_text_or_path(spark):
+    rows = [(None, 1, "1"), (None, 2, "1"), ("a", 1, None), ("b", 1, "# exported"), ("c", 2, "1.5"), ("c", None, None)]
+    found = infer_types(spark.createDataFrame(rows, "path string, line_no long, line string"), ["x"]).collect()
+    assert {r.path: r.data_type for r in found} == {None: "int", "a": "string", "b": "string", "c": "double"}
+
+
+def test_each_value_is_made_once_for_all_types(spark):
+    lines = spark.createDataFrame([("a", 1, "1")], "path string, line_no long, line string")
+    plan = infer_types(lines, ["x"])._jdf.queryExecution().optimizedPlan().toString()
+    (aggregate,) = (line for line in plan.splitlines() if "Aggregate [path" in line)
+    assert "_skip" not in aggregate and "from_csv" not in aggregate
