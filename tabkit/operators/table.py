@@ -75,9 +75,17 @@ def rank_top_k_per_group(
     return ranked.where(F.col(rank_col) <= k)
 
 
-def dedup_on_key(df: DataFrame, key: str) -> DataFrame:
+def dedup_on_key(df: DataFrame, key: str, wide: bool = False) -> DataFrame:
     """One row per distinct ``key``, for tables where equal keys mean identical rows.
 
-    Shuffles on the key only; columns keep their stored order.
+    Shuffles on the key only; columns keep their stored order. Rows of ``wide``
+    tables are numbered within each key and not aggregated, since Spark
+    aggregates them column by column. Either way each task sends one row per
+    key, so a very common key stays small.
     """
-    return df.dropDuplicates([key])
+    from pyspark.sql import Window
+
+    if not wide:
+        return df.dropDuplicates([key])
+    copy = F.row_number().over(Window.partitionBy(col(key)).orderBy(col(key)))
+    return df.withColumn("_copy", copy).where(F.col("_copy") == 1).drop("_copy")

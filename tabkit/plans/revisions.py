@@ -86,7 +86,7 @@ def merge_latest(cat: DataFrame, latest: DataFrame) -> DataFrame:
     the join reuses their hash partitioning; AQE may broadcast the revision
     side when it measures it small.
     """
-    rows = table.dedup_on_key(cat, KEY)
+    rows = table.dedup_on_key(cat, KEY, wide=True)
     updates = latest.select(
         col(KEY), F.lit(True).alias("_revised"), col(CLASS).alias("_class"), col(SCORE).alias("_score")
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import defaultdict
 from datetime import datetime, timedelta, timezone
 
+from tabkit.operators.table import dedup_on_key
 from tabkit.plans.revisions import class_history, class_periods, classes_as_of, latest_per_row, merge_latest_revisions
 from tabkit.plans.catalogue import catalogue
 from tabkit.plans.revisions import revisions
@@ -39,3 +40,13 @@ def test_stored_periods_join_up_and_end_in_the_current_class(spark, small):
     merged = merge_latest_revisions(catalogue(spark, small), revisions(spark, small)).select("rowid", "koi_disposition", "koi_score")
     assert {tuple(r[:3]) for rows in periods.values() for r in rows if r.valid_to is None} == {tuple(r) for r in merged.collect()}
     assert latest_per_row(revisions(spark, small)).count() >= sum(len(rows) > 1 for rows in periods.values())
+
+
+def test_copies_of_wide_rows_are_dropped_before_the_shuffle(spark):
+    rows = [(k, f"row {k}", None if k == 2 else 0.5) for k in (1, 2, 3, None) for _ in range(1 if k == 3 else 40)]
+    df = spark.createDataFrame(rows, "`a.key` long, text string, x double").repartition(4)
+    once = dedup_on_key(df, "a.key", wide=True)
+    assert once.columns == df.columns and sorted(map(str, once.collect())) == sorted(map(str, df.distinct().collect()))
+    assert dedup_on_key(df.limit(0), "a.key", wide=True).count() == 0
+    shuffled = once._jdf.queryExecution().sparkPlan().toString()
+    assert "Partial" in shuffled and "Aggregate" not in shuffled
